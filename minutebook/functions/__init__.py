@@ -17,6 +17,7 @@ from minutebook.functions.timeparse import (
     period_file_name,
     period_of_file_name,
     timestamp_text,
+    whole_second,
 )
 
 __all__ = [
@@ -24,4 +25,5 @@ __all__ = [
     "parse_decimal", "parse_decimal_comma", "parse_iso_date",
     "parse_work_timestamp", "period_file_name", "period_of_file_name",
     "refresh_action", "refresh_load", "round_half_away", "timestamp_text",
+    "whole_second",
 ]

@@ -25,7 +25,8 @@ def parse_work_timestamp(c) -> Column:
     """
     c = _col(c)
     y, mo, d, h, mi, s = (F.regexp_extract(c, _WORK_TS, i).cast("int") for i in range(1, 7))
-    return F.when(c.rlike(_WORK_TS), F.try_make_timestamp_ntz(y, mo, d, h, mi, s))
+    # Spark would read second 60 as the next minute; an export never means that.
+    return F.when(c.rlike(_WORK_TS) & (s < 60), F.try_make_timestamp_ntz(y, mo, d, h, mi, s))
 
 
 def timestamp_text(c) -> Column:
@@ -74,3 +75,8 @@ def period_of_file_name(c) -> Column:
 def period_start(period) -> Column:
     """First day (DATE) of a ``MM-YYYY`` period."""
     return F.try_to_date(_col(period), "MM-yyyy")
+
+
+def whole_second(c) -> Column:
+    """A timestamp with its fraction of a second dropped (never rounded up)."""
+    return F.date_trunc("second", _col(c)).cast("timestamp_ntz")
