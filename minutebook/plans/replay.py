@@ -15,10 +15,14 @@ logged is published from its staged result instead of being applied twice.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
+from minutebook.functions.timeparse import month_key
+from minutebook.operators.normalize import filter_required, stage_snapshot
 from minutebook.operators.reports import report_current_month
 from minutebook.plans.inputs import export_summary, period_first_day
 from minutebook.plans.sync import (
@@ -27,42 +31,82 @@ from minutebook.plans.sync import (
     apply_export,
     pick_export,
 )
-from minutebook.schemas import DEFAULT_CATEGORY, KIND_CATALOG, KIND_WORK_LOG
+from minutebook.schemas import DEFAULT_CATEGORY, KIND_CATALOG, KIND_WORK_LOG, LEDGER
+from minutebook.sources import fs
 from minutebook.sources.tables import Store
 
+# Staged rows as written by stage_exports (export_id is the partition folder).
+STAGED_SCHEMA = T.StructType([T.StructField("src_file", T.StringType()),
+                              T.StructField("src_row", T.LongType()),
+                              T.StructField("seq", T.LongType())] + LEDGER.fields)
+
 
 def pending_exports(store: Store, summary: DataFrame, kind: str) -> list:
     """Exports of ``kind`` not yet logged in ``store``, in export order.
 
     The list has one entry per export (a listing-sized result)."""
-    done = store.load_log().where(F.col("kind") == kind).select("export_id")
-    return (summary.where(F.col("kind") == kind)
-            .join(done, "export_id", "left_anti")
+    done = store.logged_exports(kind)
+    rows = (summary.where(F.col("kind") == kind)
             .orderBy("exported_at", "export_id")
             .select("export_id", "period", "n_offences").collect())
+    return [r for r in rows if int(r["export_id"]) not in done]
 
 
-def replay_work_log(store: Store, files: DataFrame, work_rows: DataFrame,
-                    catalog_rows: DataFrame, null_keys: str = "distinct",
-                    after_each=None) -> list[tuple[int, str]]:
-    """Apply every not yet applied work-log export to the stored ledger.
+def stage_exports(store: Store, files: DataFrame, work_rows: DataFrame,
+                  export_ids: list[int]) -> tuple[str, dict[int, list[str]]]:
+    """Stage the rows of many work-log exports in one pass.
 
-    ``as_of`` of each export is the first day of the month its file name
-    names.  An export with offences, or whose name names no month, is
-    skipped and logged as such.  ``after_each(export_id, as_of)`` runs after
-    each applied export.  Returns ``(export_id, status)`` per export.
+    The staged rows are written once, partitioned by ``export_id``, to a
+    new folder of the store, and each export's sync then reads only its own
+    partition.  Returns that folder and, per export, the months its loadable
+    rows fall in (one small aggregate: exports x months).
     """
-    summary = export_summary(files, work_rows, catalog_rows)
+    path = store.staging_dir(f"staged-{uuid.uuid4().hex[:12]}")
+    listing = files.where(F.col("export_id").isin(export_ids))
+    ids = [r[0] for r in listing.select("file_id").collect()]
+    rows = work_rows.where(F.col("file_id").isin(ids))
+    (stage_snapshot(listing, rows, keep_export_id=True)
+     .write.mode("overwrite").partitionBy("export_id").parquet(path))
+    staged = read_staged(store, path)
+    months: dict[int, list[str]] = {int(e): [] for e in export_ids}
+    for r in (filter_required(staged).groupBy("export_id")
+              .agg(F.collect_set(month_key("worked_at")).alias("m")).collect()):
+        months[int(r["export_id"])] = sorted(r["m"])
+    return path, months
+
+
+def read_staged(store: Store, path: str, export_id: int | None = None) -> DataFrame:
+    """Staged rows written by :func:`stage_exports` (one export's partition
+    when ``export_id`` is given)."""
+    reader = store.spark.read.schema(STAGED_SCHEMA)
+    if export_id is None:
+        return store.spark.read.parquet(path)
+    part = f"{path}/export_id={int(export_id)}"
+    if not fs.exists(store.spark, part):
+        return store.spark.createDataFrame([], STAGED_SCHEMA)
+    return reader.parquet(part)
+
+
+def apply_work_log_exports(store: Store, files: DataFrame, work_rows: DataFrame,
+                           pending: list, null_keys: str = "distinct",
+                           after_each=None) -> list[tuple[int, str]]:
+    """Apply the listed exports (rows of :func:`export_summary`, in export
+    order) to the stored ledger, skipping and logging invalid ones."""
+    valid = [int(r["export_id"]) for r in pending
+             if not r["n_offences"] and r["period"] is not None]
+    path, months = stage_exports(store, files, work_rows, valid) if valid else (None, {})
     done = []
-    for row in pending_exports(store, summary, KIND_WORK_LOG):
+    for row in pending:
         export_id = int(row["export_id"])
-        if row["n_offences"] or row["period"] is None:
+        if export_id not in months:
             store.log_load(export_id, KIND_WORK_LOG, "skipped",
                            f"{row['n_offences']} offences")
             done.append((export_id, "skipped"))
             continue
         as_of = period_first_day(row["period"])
-        apply_export(store, files, work_rows, export_id, as_of, null_keys, validated=True)
+        touched = sorted(set(months[export_id]) | {as_of.strftime("%Y-%m")})
+        apply_export(store, files, work_rows, export_id, as_of, null_keys, validated=True,
+                     staged=read_staged(store, path, export_id), months=touched)
         store.log_load(export_id, KIND_WORK_LOG, "applied", as_of.isoformat())
         done.append((export_id, "applied"))
         if after_each is not None:
@@ -70,6 +114,22 @@ def replay_work_log(store: Store, files: DataFrame, work_rows: DataFrame,
     return done
 
 
+def replay_work_log(store: Store, files: DataFrame, work_rows: DataFrame,
+                    catalog_rows: DataFrame, null_keys: str = "distinct",
+                    after_each=None) -> list[tuple[int, str]]:
+    """Apply every not yet applied work-log export to the stored ledger.
+
+    ``as_of`` of each export is the first day of the month its file name
+    names.  An export with offences, or whose name names no month, is
+    skipped and logged as such.  ``after_each(export_id, as_of)`` runs after
+    each applied export.  Returns ``(export_id, status)`` per export.
+    """
+    summary = export_summary(files, work_rows, catalog_rows)
+    return apply_work_log_exports(store, files, work_rows,
+                                  pending_exports(store, summary, KIND_WORK_LOG),
+                                  null_keys, after_each)
+
+
 def replay_catalog(store: Store, files: DataFrame, work_rows: DataFrame,
                    catalog_rows: DataFrame, category: str = DEFAULT_CATEGORY,
                    after_each=None) -> list[tuple[int, str]]:

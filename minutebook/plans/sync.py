@@ -126,12 +126,17 @@ def sync_export(stored: DataFrame, files: DataFrame, rows: DataFrame, export_id:
 
 def apply_export(store: Store, files: DataFrame, rows: DataFrame, export_id: int,
                  as_of, null_keys: str = "distinct", label: str | None = None,
-                 validated: bool = False) -> list[str]:
+                 validated: bool = False, staged: DataFrame | None = None,
+                 months: list[str] | None = None) -> list[str]:
     """Sync one work-log export into the stored ledger; returns the months
     rewritten.  An invalid export raises :class:`RefusedExport` before any
     write (``validated=True`` skips the check for an export already known
     to be valid).
 
+    ``staged`` may carry the export's rows already staged (as by
+    :func:`stage_snapshot`) and ``months`` the months they touch, when a
+    caller staged many exports in one pass.
+
     The result is staged under ``label`` before it is published.  When a
     complete staged result of that label already exists (a run stopped
     after staging), it is published again instead of being recomputed, so
@@ -141,17 +146,21 @@ def apply_export(store: Store, files: DataFrame, rows: DataFrame, export_id: int
     staged_dir = store.staging_dir(label)
     if store.staged_complete(staged_dir):
         return store.publish_staged(staged_dir, store.staged_months(staged_dir))
-    listing, erows = export_rows(files, rows, export_id)
-    if not validated:
-        check_export(listing, erows, export_id)
-    staged = stage_snapshot(listing, erows).persist()
+    own = staged is None
+    if own:
+        listing, erows = export_rows(files, rows, export_id)
+        if not validated:
+            check_export(listing, erows, export_id)
+        staged = stage_snapshot(listing, erows).persist()
     try:
-        months = touched_months(staged, as_of)
+        if months is None:
+            months = touched_months(staged, as_of)
         stored = store.ledger_months(months).select(*LEDGER_COLUMNS)
         result = sync(stored, staged, as_of, null_keys)
         store.publish_months(result, months, label)
     finally:
-        staged.unpersist()
+        if own:
+            staged.unpersist()
     return months
 
 

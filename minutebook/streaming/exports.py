@@ -27,8 +27,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from minutebook.functions.timeparse import period_of_file_name
 from minutebook.operators.reports import report_current_month
-from minutebook.plans.inputs import export_summary, period_first_day
-from minutebook.plans.sync import apply_catalog_export, apply_export
+from minutebook.plans.inputs import export_summary
+from minutebook.plans.replay import apply_work_log_exports
+from minutebook.plans.sync import apply_catalog_export
 from minutebook.schemas import DEFAULT_CATEGORY, EXPORT_FILES, KIND_CATALOG, KIND_WORK_LOG
 from minutebook.sources.tables import Store
 
@@ -95,10 +96,10 @@ def arrivals_query(listing: DataFrame, out_path: str, checkpoint: str,
 def _new_exports(batch: DataFrame, store: Store, kind: str) -> list[int]:
     """Export ids of ``kind`` in the micro-batch that the store has not logged
     yet (one row per export reaches the Spark driver)."""
-    done = store.load_log().where(F.col("kind") == kind).select("export_id")
-    return [int(r[0]) for r in (batch.where(F.col("kind") == kind)
-                                .select("export_id").distinct()
-                                .join(done, "export_id", "left_anti").collect())]
+    done = store.logged_exports(kind)
+    ids = [int(r[0]) for r in batch.where(F.col("kind") == kind)
+           .select("export_id").distinct().collect()]
+    return [e for e in ids if e not in done]
 
 
 def write_report(store: Store, reports_path: str, export_id: int, as_of) -> None:
@@ -124,22 +125,14 @@ def apply_work_log_batch(store: Store, batch: DataFrame, files: DataFrame,
     listing = files.where(F.col("export_id").isin(new))
     ids = [r[0] for r in listing.select("file_id").collect()]
     rows = work_rows.where(F.col("file_id").isin(ids))
-    summary = (export_summary(listing, rows, catalog_rows.limit(0))
+    pending = (export_summary(listing, rows, catalog_rows.limit(0))
                .orderBy("exported_at", "export_id").collect())
-    done = []
-    for row in summary:
-        export_id = int(row["export_id"])
-        if row["n_offences"] or row["period"] is None:
-            store.log_load(export_id, KIND_WORK_LOG, "skipped", f"{row['n_offences']} offences")
-            done.append((export_id, "skipped"))
-            continue
-        as_of = period_first_day(row["period"])
-        apply_export(store, files, work_rows, export_id, as_of, null_keys, validated=True)
-        store.log_load(export_id, KIND_WORK_LOG, "applied", as_of.isoformat())
+
+    def report(export_id: int, as_of) -> None:
         if reports_path:
             write_report(store, reports_path, export_id, as_of)
-        done.append((export_id, "applied"))
-    return done
+
+    return apply_work_log_exports(store, files, work_rows, pending, null_keys, report)
 
 
 def apply_catalog_batch(store: Store, batch: DataFrame, files: DataFrame,
