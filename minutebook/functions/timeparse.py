@@ -21,12 +21,12 @@ def parse_work_timestamp(c) -> Column:
     """Export date-time text -> whole-second TIMESTAMP_NTZ, NULL if unreadable.
 
     The fraction of a second is dropped, never rounded up, before any key is
-    compared; impossible calendar values (Feb 30, hour 24, month 13) are NULL.
+    compared; impossible calendar values (Feb 30, hour 24, second 60,
+    month 13) are NULL.  One pattern test, then a zone-free cast of the
+    first 19 characters, so no time zone or daylight-saving gap applies.
     """
     c = _col(c)
-    y, mo, d, h, mi, s = (F.regexp_extract(c, _WORK_TS, i).cast("int") for i in range(1, 7))
-    # Spark would read second 60 as the next minute; an export never means that.
-    return F.when(c.rlike(_WORK_TS) & (s < 60), F.try_make_timestamp_ntz(y, mo, d, h, mi, s))
+    return F.when(c.rlike(_WORK_TS), F.substr(c, F.lit(1), F.lit(19)).try_cast("timestamp_ntz"))
 
 
 def timestamp_text(c) -> Column:

@@ -67,14 +67,28 @@ def period_first_day(period: str) -> dt.date:
 
 def sample_work_log_export(t: Tables) -> tuple[int, dt.date]:
     """The first loadable, non-empty work-log export in export order, with
-    ``as_of`` = the first day of the month its file name names."""
-    s = export_summary(t.export_files, t.work_log_rows, t.catalog_rows)
-    row = (s.where((F.col("kind") == KIND_WORK_LOG) & (F.col("n_rows") > 0)
-                   & (F.col("n_offences") == 0) & F.col("period").isNotNull())
-           .orderBy("exported_at", "export_id").select("export_id", "period").first())
-    if row is None:
-        raise ValueError("no loadable work-log export")
-    return int(row[0]), period_first_day(row[1])
+    ``as_of`` = the first day of the month its file name names.
+
+    Candidates come from the listing and a per-file row count (only
+    ``file_id`` is read); they are validated one at a time, in order, so
+    usually only the first export's rows are checked.
+    """
+    counts = t.work_log_rows.groupBy("file_id").agg(F.count(F.lit(1)).alias("n"))
+    listing = t.export_files.where(F.col("kind") == KIND_WORK_LOG)
+    candidates = (listing.join(counts, "file_id", "left")
+                  .groupBy("export_id")
+                  .agg(F.max("exported_at").alias("exported_at"),
+                       F.min(period_of_file_name("file_name")).alias("period"),
+                       F.coalesce(F.sum("n"), F.lit(0)).alias("n_rows"))
+                  .where((F.col("n_rows") > 0) & F.col("period").isNotNull())
+                  .orderBy("exported_at", "export_id").collect())
+    for row in candidates:
+        export_id = int(row["export_id"])
+        files = listing.where(F.col("export_id") == export_id)
+        ids = [r[0] for r in files.select("file_id").collect()]
+        if validate_batch(files, t.work_log_rows.where(F.col("file_id").isin(ids))).isEmpty():
+            return export_id, period_first_day(row["period"])
+    raise ValueError("no loadable work-log export")
 
 
 def sample_catalog_export(t: Tables) -> int:

@@ -130,14 +130,24 @@ def replay_work_log(store: Store, files: DataFrame, work_rows: DataFrame,
                                   null_keys, after_each)
 
 
+def catalog_exports(files: DataFrame) -> DataFrame:
+    """One row per catalog export, ``export_id, exported_at`` (listing only)."""
+    return (files.where(F.col("kind") == KIND_CATALOG)
+            .groupBy("export_id").agg(F.max("exported_at").alias("exported_at")))
+
+
 def replay_catalog(store: Store, files: DataFrame, work_rows: DataFrame,
                    catalog_rows: DataFrame, category: str = DEFAULT_CATEGORY,
                    after_each=None) -> list[tuple[int, str]]:
-    """Upsert every not yet applied catalog export into the stored catalog."""
-    summary = export_summary(files, work_rows, catalog_rows)
+    """Upsert every not yet applied catalog export into the stored catalog,
+    in export order.  The order comes from the file listing alone."""
+    done_before = store.logged_exports(KIND_CATALOG)
+    order = catalog_exports(files).orderBy("exported_at", "export_id").collect()
     done = []
-    for row in pending_exports(store, summary, KIND_CATALOG):
+    for row in order:
         export_id = int(row["export_id"])
+        if export_id in done_before:
+            continue
         lost = apply_catalog_export(store, files, catalog_rows, export_id, category)
         store.log_load(export_id, KIND_CATALOG, "applied", f"{lost} rows lost after a blank")
         done.append((export_id, "applied"))

@@ -176,13 +176,15 @@ def export_catalog_rows(files: DataFrame, catalog_rows: DataFrame, export_id: in
 
 def upsert_catalog_export(stored: DataFrame, files: DataFrame, catalog_rows: DataFrame,
                           export_id: int, category: str = DEFAULT_CATEGORY,
-                          on_blank: str = "prefix") -> DataFrame:
+                          on_blank: str = "prefix", rows: DataFrame | None = None) -> DataFrame:
     """The catalog after upserting one export (no writing).
 
     ``on_blank="prefix"`` keeps the category rows before the first blank or
     unreadable duration; ``on_blank="fail"`` refuses the export instead.
+    ``rows`` may carry the export's rows as :func:`export_catalog_rows` gives them.
     """
-    rows = export_catalog_rows(files, catalog_rows, export_id)
+    if rows is None:
+        rows = export_catalog_rows(files, catalog_rows, export_id)
     if on_blank == "fail":
         bad = blank_durations(rows, category)
         if not bad.isEmpty():
@@ -196,12 +198,19 @@ def apply_catalog_export(store: Store, files: DataFrame, catalog_rows: DataFrame
                          export_id: int, category: str = DEFAULT_CATEGORY,
                          on_blank: str = "prefix") -> int:
     """Upsert one catalog export into the stored catalog; returns the number
-    of category rows lost at and after a blank duration."""
-    new = upsert_catalog_export(store.catalog(), files, catalog_rows, export_id,
-                                category, on_blank)
-    store.publish_catalog(new, f"catalog-{export_id}")
-    lost = lost_after_blank(export_catalog_rows(files, catalog_rows, export_id), category)
-    row = lost.agg(F.sum("n_lost")).first()
+    of category rows lost at and after a blank duration.
+
+    The export's rows (one catalog's worth, bounded by the number of
+    services) are kept in memory for the upsert and the loss count.
+    """
+    rows = export_catalog_rows(files, catalog_rows, export_id).persist()
+    try:
+        new = upsert_catalog_export(store.catalog(), files, catalog_rows, export_id,
+                                    category, on_blank, rows=rows)
+        store.publish_catalog(new, f"catalog-{export_id}")
+        row = lost_after_blank(rows, category).agg(F.sum("n_lost")).first()
+    finally:
+        rows.unpersist()
     return int(row[0] or 0)
 
 
