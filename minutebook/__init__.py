@@ -10,8 +10,8 @@ batch DataFrame jobs and with Structured Streaming.
 Layout:
 
 * ``functions``  - column expressions (parsing, rounding, formatting).
-* ``sources``    - export listings, decoded export rows, workbook decoding,
-  and the stored ledger / catalog tables.
+* ``sources``    - export listings, decoded export rows, and the stored
+  ledger / catalog tables.
 * ``operators``  - ``DataFrame -> DataFrame`` building blocks: normalising a
   snapshot, reconciliation (delete / insert / upsert) and reports.
 * ``plans``      - whole jobs built from the operators: sync, replay,

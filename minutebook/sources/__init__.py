@@ -1,2 +1,2 @@
-"""Sources and sinks: export listings, decoded export rows, workbook decoding,
-and the stored ledger and catalog tables."""
+"""Sources and sinks: export listings, decoded export rows, the stored
+ledger and catalog tables, and small marker files on the shared store."""
