@@ -259,3 +259,208 @@ JOIN work_ledger l ON l.worked_at >= CAST(b.lo AS TIMESTAMP)
 JOIN service_catalog c ON l.work = c.work
 WHERE b.lo IS NOT NULL AND b.hi IS NOT NULL AND b.lo <= b.hi
 GROUP BY b.request_id, l.engineer"""
+
+
+# ------------------------------------------------ one work-log export, staged
+#
+# The sample export: the first work-log export (by exported_at, export_id)
+# that has rows, names a month and has no offence.  Its rows are staged with
+# seq = position after ordering files by landed_at, file_id, then src_row.
+
+_OFFENCES = f"""
+wl AS (SELECT * FROM export_files WHERE kind = 'work_log'),
+required AS (SELECT unnest(['Date and time', 'Technician', 'Ticket #', 'Service/Labor',
+                            'Quantity', 'Amount, ₴']) AS h),
+lens AS (SELECT file_id, max(src_row) AS n, count(*) AS c FROM work_log_rows GROUP BY 1),
+offsets AS (
+  SELECT wl.*, coalesce(sum(coalesce(lens.n, 0)) OVER (
+           PARTITION BY wl.export_id ORDER BY wl.landed_at, wl.file_id
+           ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) AS offset
+  FROM wl LEFT JOIN lens ON wl.file_id = lens.file_id),
+cells AS (
+  SELECT o.export_id, o.path AS src_file, r.src_row, o.offset + r.src_row AS seq,
+    CASE WHEN list_contains(o.headers, 'Date and time') THEN r.date_and_time END AS ts,
+    CASE WHEN list_contains(o.headers, 'Technician') THEN r.technician END AS engineer,
+    CASE WHEN list_contains(o.headers, 'Ticket #') THEN r.ticket_no END AS order_id,
+    CASE WHEN list_contains(o.headers, 'Service/Labor') THEN r.service_labor END AS work,
+    CASE WHEN list_contains(o.headers, 'Quantity') THEN r.quantity END AS q,
+    CASE WHEN list_contains(o.headers, 'Amount, ₴') THEN r.amount_uah END AS a
+  FROM work_log_rows r JOIN offsets o ON r.file_id = o.file_id),
+offences AS (
+  SELECT wl.export_id, wl.path AS src_file, CAST(NULL AS BIGINT) AS src_row,
+         'missing_header:' || required.h AS reason
+  FROM wl, required WHERE NOT list_contains(coalesce(wl.headers, []), required.h)
+  UNION ALL
+  SELECT export_id, src_file, src_row, 'bad_timestamp' FROM cells WHERE {_work_ts('ts')} IS NULL
+  UNION ALL
+  SELECT export_id, src_file, src_row, 'bad_quantity' FROM cells
+  WHERE q IS NOT NULL AND {_comma_decimal('q')} IS NULL)"""
+
+_SAMPLE = _OFFENCES + f""",
+exports AS (
+  SELECT wl.export_id, max(wl.exported_at) AS x, min({_period('wl.file_name')}) AS period,
+         coalesce(sum(lens.c), 0) AS n_rows
+  FROM wl LEFT JOIN lens ON wl.file_id = lens.file_id GROUP BY 1),
+sample AS (
+  SELECT export_id, period FROM exports
+  WHERE n_rows > 0 AND period IS NOT NULL
+    AND export_id NOT IN (SELECT export_id FROM offences)
+  ORDER BY x, export_id LIMIT 1),
+scope AS (
+  SELECT CAST(make_date(CAST(substr(period, 4, 4) AS INT), CAST(substr(period, 1, 2) AS INT), 1)
+              AS TIMESTAMP) AS lo FROM sample),
+staged AS (
+  SELECT src_file, src_row, seq, {_work_ts('ts')} AS worked_at, engineer, order_id, work,
+         {_comma_decimal('q')} AS quantity, {_plain_decimal('a')} AS amount
+  FROM cells WHERE export_id = (SELECT export_id FROM sample)),
+valid AS (
+  SELECT * FROM staged
+  WHERE worked_at IS NOT NULL AND engineer IS NOT NULL AND work IS NOT NULL
+    AND quantity IS NOT NULL),
+first_wins AS (
+  SELECT src_file, src_row, seq, worked_at, engineer, order_id, work, quantity, amount
+  FROM (SELECT *, row_number() OVER (PARTITION BY worked_at, engineer, order_id, work
+                                     ORDER BY seq) AS rn
+        FROM valid WHERE order_id IS NOT NULL) WHERE rn = 1
+  UNION ALL
+  SELECT * FROM valid WHERE order_id IS NULL),
+first_wins_null_equal AS (
+  SELECT src_file, src_row, seq, worked_at, engineer, order_id, work, quantity, amount
+  FROM (SELECT *, row_number() OVER (PARTITION BY worked_at, engineer, order_id, work
+                                     ORDER BY seq) AS rn
+        FROM valid) WHERE rn = 1),
+in_scope AS (
+  SELECT * FROM staged
+  WHERE worked_at >= (SELECT lo FROM scope)
+    AND worked_at < (SELECT lo + INTERVAL 1 MONTH FROM scope)),
+kept AS (
+  SELECT l.* FROM work_ledger l
+  WHERE l.worked_at < (SELECT lo FROM scope)
+     OR l.worked_at >= (SELECT lo + INTERVAL 1 MONTH FROM scope)
+     OR EXISTS (SELECT 1 FROM in_scope s
+                WHERE s.worked_at = l.worked_at
+                  AND (s.engineer IS NULL OR l.engineer IS NULL OR s.engineer = l.engineer)
+                  AND (s.order_id IS NULL OR l.order_id IS NULL OR s.order_id = l.order_id)
+                  AND (s.work IS NULL OR l.work IS NULL OR s.work = l.work)
+                  AND (s.quantity IS NULL OR l.quantity IS NULL OR s.quantity = l.quantity)))"""
+
+_STAGED_COLS = "src_file, src_row, seq, worked_at, engineer, order_id, work, quantity, amount"
+_LEDGER_ONLY = "worked_at, engineer, order_id, work, quantity, amount"
+
+STAGED_SNAPSHOT_SQL = f"WITH {_SAMPLE} SELECT {_STAGED_COLS} FROM staged"
+
+REQUIRED_ROWS_SQL = f"WITH {_SAMPLE} SELECT {_STAGED_COLS} FROM valid"
+
+FIRST_PER_KEY_SQL = f"WITH {_SAMPLE} SELECT {_STAGED_COLS} FROM first_wins"
+
+UNSTORED_KEYS_SQL = f"""WITH {_SAMPLE}
+SELECT {_STAGED_COLS} FROM staged s
+WHERE NOT EXISTS (SELECT 1 FROM work_ledger l
+                  WHERE l.worked_at = s.worked_at AND l.engineer = s.engineer
+                    AND l.order_id = s.order_id AND l.work = s.work)"""
+
+UNMATCHED_STORED_SQL = f"""WITH {_SAMPLE}
+SELECT {_LEDGER} FROM work_ledger l
+WHERE NOT EXISTS (SELECT 1 FROM staged s
+                  WHERE s.worked_at = l.worked_at
+                    AND (s.engineer IS NULL OR l.engineer IS NULL OR s.engineer = l.engineer)
+                    AND (s.order_id IS NULL OR l.order_id IS NULL OR s.order_id = l.order_id)
+                    AND (s.work IS NULL OR l.work IS NULL OR s.work = l.work)
+                    AND (s.quantity IS NULL OR l.quantity IS NULL OR s.quantity = l.quantity))"""
+
+KEPT_AFTER_DELETE_SQL = f"WITH {_SAMPLE} SELECT {_LEDGER} FROM kept"
+
+INSERTED_WITHOUT_DELETE_SQL = f"""WITH {_SAMPLE}
+SELECT {_LEDGER_ONLY} FROM work_ledger
+UNION ALL
+SELECT {_LEDGER_ONLY} FROM first_wins f
+WHERE f.order_id IS NULL
+   OR NOT EXISTS (SELECT 1 FROM work_ledger l
+                  WHERE l.worked_at = f.worked_at AND l.engineer = f.engineer
+                    AND l.order_id = f.order_id AND l.work = f.work)"""
+
+SYNCED_LEDGER_SQL = f"""WITH {_SAMPLE}
+SELECT {_LEDGER_ONLY} FROM kept
+UNION ALL
+SELECT {_LEDGER_ONLY} FROM first_wins f
+WHERE f.order_id IS NULL
+   OR NOT EXISTS (SELECT 1 FROM kept l
+                  WHERE l.worked_at = f.worked_at AND l.engineer = f.engineer
+                    AND l.order_id = f.order_id AND l.work = f.work)"""
+
+SYNCED_LEDGER_NULL_EQUAL_SQL = f"""WITH {_SAMPLE}
+SELECT {_LEDGER_ONLY} FROM kept
+UNION ALL
+SELECT {_LEDGER_ONLY} FROM first_wins_null_equal f
+WHERE NOT EXISTS (SELECT 1 FROM kept l
+                  WHERE l.worked_at = f.worked_at AND l.engineer = f.engineer
+                    AND l.order_id IS NOT DISTINCT FROM f.order_id AND l.work = f.work)"""
+
+COMMITTED_LEDGER_SQL = f"""
+SELECT {_LEDGER_ONLY}, strftime(worked_at, '%Y-%m') AS month FROM ({SYNCED_LEDGER_SQL})"""
+
+FIRST_OFFENDING_EXPORT_SQL = f"""WITH {_OFFENCES},
+first AS (
+  SELECT o.export_id FROM offences o
+  JOIN (SELECT export_id, max(exported_at) AS x FROM wl GROUP BY 1) e
+    ON o.export_id = e.export_id
+  ORDER BY e.x, o.export_id LIMIT 1)
+SELECT src_file, src_row, reason FROM offences
+WHERE export_id = (SELECT export_id FROM first)"""
+
+EMPTIED_LEDGER_SQL = f"SELECT {_LEDGER_ONLY} FROM work_ledger WHERE false"
+
+
+# ------------------------------------------------ the latest catalog export
+
+_CATALOG_SAMPLE = f"""
+cat_files AS (SELECT * FROM export_files WHERE kind = 'catalog'),
+latest AS (
+  SELECT export_id FROM cat_files GROUP BY export_id
+  ORDER BY max(exported_at) DESC, export_id DESC LIMIT 1),
+cat_lens AS (SELECT file_id, max(src_row) AS n FROM catalog_rows GROUP BY 1),
+cat_offsets AS (
+  SELECT f.*, coalesce(sum(coalesce(cat_lens.n, 0)) OVER (
+           ORDER BY f.landed_at, f.file_id
+           ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) AS offset
+  FROM cat_files f LEFT JOIN cat_lens ON f.file_id = cat_lens.file_id
+  WHERE f.export_id = (SELECT export_id FROM latest)),
+export_rows AS (
+  SELECT r.src_row, o.offset + r.src_row AS seq,
+    CASE WHEN list_contains(o.headers, 'Category') THEN r.category END AS category,
+    CASE WHEN list_contains(o.headers, 'Name') THEN r.name END AS name,
+    CASE WHEN list_contains(o.headers, 'Duration (minutes)') THEN r.duration_minutes END
+      AS duration_minutes
+  FROM catalog_rows r JOIN cat_offsets o ON r.file_id = o.file_id),
+chosen AS (
+  SELECT *, {_plain_decimal('duration_minutes')} AS minutes FROM export_rows
+  WHERE category = 'Дрони'),
+prefix AS (
+  SELECT * FROM chosen
+  WHERE seq < coalesce((SELECT min(seq) FROM chosen WHERE minutes IS NULL), 9223372036854775807)),
+updates AS (
+  SELECT name AS work, minutes FROM (
+    SELECT *, row_number() OVER (PARTITION BY name ORDER BY seq DESC) AS rn
+    FROM prefix WHERE name IS NOT NULL) WHERE rn = 1),
+upserted AS (
+  SELECT work, minutes FROM service_catalog WHERE work NOT IN (SELECT work FROM updates)
+  UNION ALL SELECT work, minutes FROM updates)"""
+
+CHOSEN_CATEGORY_ROWS_SQL = f"""WITH {_CATALOG_SAMPLE}
+SELECT src_row, category, name, duration_minutes FROM chosen"""
+
+READABLE_PREFIX_SQL = f"WITH {_CATALOG_SAMPLE} SELECT src_row, name, minutes FROM prefix"
+
+LAST_PER_NAME_SQL = f"""WITH {_CATALOG_SAMPLE}
+SELECT name, src_row, category, duration_minutes FROM (
+  SELECT *, row_number() OVER (PARTITION BY name ORDER BY seq DESC) AS rn
+  FROM export_rows WHERE name IS NOT NULL) WHERE rn = 1"""
+
+UPSERTED_CATALOG_SQL = f"WITH {_CATALOG_SAMPLE} SELECT work, minutes FROM upserted"
+
+STRICT_UPSERTED_CATALOG_SQL = f"""WITH {_CATALOG_SAMPLE}
+SELECT work, minutes FROM upserted
+WHERE NOT EXISTS (SELECT 1 FROM chosen WHERE minutes IS NULL)
+UNION ALL
+SELECT work, minutes FROM service_catalog
+WHERE EXISTS (SELECT 1 FROM chosen WHERE minutes IS NULL)"""

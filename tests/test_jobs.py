@@ -40,6 +40,23 @@ CASES = [
     (jobs.format_timestamp, sql.WHOLE_SECONDS_SQL),
     (jobs.parse_decimal_comma, sql.QUANTITY_VALUES_SQL),
     (jobs.month_key, sql.MONTH_OF_WORK_SQL),
+    (jobs.stage_snapshot, sql.STAGED_SNAPSHOT_SQL),
+    (jobs.filter_required, sql.REQUIRED_ROWS_SQL),
+    (jobs.dedup_first_wins, sql.FIRST_PER_KEY_SQL),
+    (jobs.anti_join_existing_keys, sql.UNSTORED_KEYS_SQL),
+    (jobs.anti_join_snapshot, sql.UNMATCHED_STORED_SQL),
+    (jobs.delete_vanished, sql.KEPT_AFTER_DELETE_SQL),
+    (jobs.insert_or_ignore, sql.INSERTED_WITHOUT_DELETE_SQL),
+    (jobs.sync_work_log, sql.SYNCED_LEDGER_SQL),
+    (jobs.sync_work_log_null_equal, sql.SYNCED_LEDGER_NULL_EQUAL_SQL),
+    (jobs.commit_changes, sql.COMMITTED_LEDGER_SQL),
+    (jobs.validate_batch, sql.FIRST_OFFENDING_EXPORT_SQL),
+    (jobs.truncate_ledger, sql.EMPTIED_LEDGER_SQL),
+    (jobs.filter_category, sql.CHOSEN_CATEGORY_ROWS_SQL),
+    (jobs.valid_prefix, sql.READABLE_PREFIX_SQL),
+    (jobs.dedup_last_wins, sql.LAST_PER_NAME_SQL),
+    (jobs.upsert_catalog, sql.UPSERTED_CATALOG_SQL),
+    (jobs.upsert_catalog_fail_on_blank, sql.STRICT_UPSERTED_CATALOG_SQL),
 ]
 
 
