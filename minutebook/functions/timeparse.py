@@ -80,3 +80,15 @@ def period_start(period) -> Column:
 def whole_second(c) -> Column:
     """A timestamp with its fraction of a second dropped (never rounded up)."""
     return F.date_trunc("second", _col(c)).cast("timestamp_ntz")
+
+
+def ntz_literal(value) -> Column:
+    """A Python datetime as a TIMESTAMP_NTZ literal, built from its text so
+    that no session or process time zone takes part."""
+    return F.lit(value.strftime("%Y-%m-%d %H:%M:%S")).cast("timestamp_ntz")
+
+
+def date_literal(value) -> Column:
+    """A Python date (or the date of a datetime, or ISO text) as a DATE literal."""
+    text = value.strftime("%Y-%m-%d") if hasattr(value, "strftime") else str(value)[:10]
+    return F.lit(text).cast("date")

@@ -24,7 +24,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from minutebook.functions.numbers import parse_decimal
-from minutebook.functions.timeparse import month_key
+from minutebook.functions.timeparse import date_literal, month_key
 from minutebook.operators.normalize import filter_category, filter_required
 from minutebook.schemas import DEFAULT_CATEGORY, IDENTITY_KEY, LEDGER_COLUMNS, REQUIRED
 
@@ -33,7 +33,7 @@ NULL_KEYS = ("distinct", "equal")
 
 def month_bounds(as_of) -> tuple[Column, Column]:
     """Half-open [first day, first day of next month) of ``as_of``'s month."""
-    first = F.trunc(F.lit(as_of).cast("date"), "month")
+    first = F.trunc(date_literal(as_of), "month")
     return first.cast("timestamp_ntz"), F.add_months(first, 1).cast("timestamp_ntz")
 
 

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from minutebook.functions.numbers import exact_minutes, line_minutes, round_half_away
-from minutebook.functions.timeparse import month_key, parse_iso_date
+from minutebook.functions.timeparse import month_key, ntz_literal, parse_iso_date
 
 _FORM_DATE = re.compile(r"\d{4}-\d{1,2}-\d{1,2}")
 
@@ -45,7 +45,7 @@ def _range_filter(ledger: DataFrame, lo: dt.datetime, hi: dt.datetime) -> DataFr
     """worked_at in [lo, hi): literal bounds reach the Parquet scan as pushed
     filters; on a month-partitioned ledger the same bounds on ``month``
     prune partitions."""
-    cond = (F.col("worked_at") >= F.lit(lo)) & (F.col("worked_at") < F.lit(hi))
+    cond = (F.col("worked_at") >= ntz_literal(lo)) & (F.col("worked_at") < ntz_literal(hi))
     if "month" in ledger.columns:
         last = hi - dt.timedelta(seconds=1)
         cond = cond & (F.col("month") >= F.lit(lo.strftime("%Y-%m"))) \

@@ -16,7 +16,7 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from minutebook.functions.timeparse import month_key, period_of_file_name
+from minutebook.functions.timeparse import month_key, ntz_literal, period_of_file_name
 from minutebook.operators.normalize import (
     catalog_seq,
     filter_required,
@@ -59,7 +59,7 @@ def pick_export(files: DataFrame, kind: str, which: str = "first",
     per_export = listed.groupBy("export_id").agg(
         F.max("exported_at").alias("exported_at"), F.max("landed_at").alias("landed_at"))
     if landed_by is not None:
-        per_export = per_export.where(F.col("landed_at") <= F.lit(landed_by))
+        per_export = per_export.where(F.col("landed_at") <= ntz_literal(landed_by))
     pick = F.min_by if which == "first" else F.max_by
     row = per_export.agg(pick("export_id", F.struct("exported_at", "export_id"))).first()
     return None if row is None else row[0]

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from minutebook.functions.timeparse import period_of_file_name, period_start
+from minutebook.functions.timeparse import date_literal, period_of_file_name, period_start
 from minutebook.schemas import KIND_CATALOG, KIND_WORK_LOG
 
 
@@ -61,7 +61,7 @@ def scan_period_snapshot(files: DataFrame, day) -> DataFrame:
     The period is read from the file name (``Report-MM-YYYY.xls`` or
     ``Report-MM-YYYY (n).xls``); other names never match.
     """
-    want = F.date_format(F.lit(day).cast("date"), "MM-yyyy")
+    want = F.date_format(date_literal(day), "MM-yyyy")
     return (files
             .where(F.col("kind") == KIND_WORK_LOG)
             .withColumn("period", period_of_file_name("file_name"))

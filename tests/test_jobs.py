@@ -68,3 +68,20 @@ def test_job_matches_sql(spark, small_dir, odd_dir, which, job, statement):
     res = duck(folder).sql(statement)
     assert [c.lower() for c in df.columns] == [c.lower() for c in res.columns]
     assert as_bag(df.collect()) == as_bag(res.fetchall())
+
+
+@pytest.mark.parametrize("job,statement", [
+    (jobs.report_date_range, sql.RECENT_RANGE_TOTALS_SQL),
+    (jobs.filter_current_month, sql.LATEST_MONTH_ROWS_SQL),
+    (jobs.answer_page_requests, sql.REQUEST_TOTALS_SQL),
+    (jobs.format_timestamp, sql.WHOLE_SECONDS_SQL),
+    (jobs.sync_work_log, sql.SYNCED_LEDGER_SQL),
+], ids=lambda v: getattr(v, "__name__", "sql"))
+def test_results_do_not_depend_on_session_time_zone(spark, small_dir, job, statement):
+    before = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        got = as_bag(job(spark, small_dir).collect())
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    assert got == as_bag(duck(small_dir).sql(statement).fetchall())
