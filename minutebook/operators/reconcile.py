@@ -48,22 +48,53 @@ def _match_side(staged: DataFrame) -> DataFrame:
                            ("worked_at", "engineer", "order_id", "work", "quantity")])
 
 
-def _match_on(stored: DataFrame, side: DataFrame) -> Column:
+_WIDE = ("engineer", "work", "quantity")
+
+
+def _match_on(stored: DataFrame, side: DataFrame, equi: tuple[str, ...] = ()) -> Column:
+    """worked_at equal, and every other match cell equal or NULL on a side;
+    the cells in ``equi`` are compared as plain equalities (join keys)."""
     cond = stored["worked_at"] == side["_s_worked_at"]
     for c in ("engineer", "order_id", "work", "quantity"):
-        cond = cond & F.coalesce(stored[c] == side[f"_s_{c}"], F.lit(True))
+        if c in equi:
+            cond = cond & (stored[c] == side[f"_s_{c}"])
+        else:
+            cond = cond & F.coalesce(stored[c] == side[f"_s_{c}"], F.lit(True))
     return cond
 
 
+def _split_side(staged: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Staged match rows with engineer, work and quantity all present (the
+    common case), and the rest, whose NULL cells match anything."""
+    side = _match_side(staged)
+    full = F.col("_s_engineer").isNotNull() & F.col("_s_work").isNotNull() \
+        & F.col("_s_quantity").isNotNull()
+    return side.where(full), side.where(~full)
+
+
+def _unmatched(stored: DataFrame, staged: DataFrame) -> DataFrame:
+    """Stored rows no staged row matches, in two anti joins.
+
+    A staged row with engineer, work and quantity present can only match a
+    stored row equal in those cells, so the first join is keyed on all four
+    of worked_at, engineer, work and quantity (the NULL-tolerant ticket is
+    a residual condition): a second with many lines spreads over many keys.
+    Only staged rows with a NULL there need the join on worked_at alone.
+    """
+    full, partial = _split_side(staged)
+    left = stored.join(full, _match_on(stored, full, _WIDE), "left_anti")
+    return left.join(partial, _match_on(left, partial), "left_anti")
+
+
 def anti_join_snapshot(stored: DataFrame, staged: DataFrame) -> DataFrame:
     """Stored rows that no staged row matches under three-valued comparison.
 
-    Plans as a sort-merge (or broadcast) anti join keyed on worked_at with
-    the NULL-tolerant comparisons as a residual condition; a multi-column
-    ``NOT IN`` would plan a nested-loop join instead.
+    Plans as sort-merge (or broadcast) anti joins on equality keys with the
+    NULL-tolerant comparisons as residual conditions; a multi-column
+    ``NOT IN`` would plan a nested-loop join instead.  Stored engineer,
+    work and quantity are never NULL (the ledger requires them).
     """
-    side = _match_side(staged)
-    return stored.join(side, _match_on(stored, side), "left_anti")
+    return _unmatched(stored, staged)
 
 
 def delete_vanished(stored: DataFrame, staged: DataFrame, as_of) -> DataFrame:
@@ -71,14 +102,17 @@ def delete_vanished(stored: DataFrame, staged: DataFrame, as_of) -> DataFrame:
 
     Rows outside ``as_of``'s month are all kept.  Rows inside are kept when a
     staged row (any staged row, even one later skipped for a NULL) matches
-    them; an empty snapshot keeps nothing of the month.  Duplicates kept.
+    them; an empty snapshot keeps nothing of the month.  Duplicates kept:
+    semi and anti joins keep each stored row once or drop it.
     """
     scope = in_month(as_of)
     outside = stored.where(~scope)
-    side = _match_side(staged.where(in_month(as_of)))
     inside = stored.where(scope)
-    kept = inside.join(side, _match_on(inside, side), "left_semi")
-    return outside.unionByName(kept)
+    full, partial = _split_side(staged.where(in_month(as_of)))
+    by_full = inside.join(full, _match_on(inside, full, _WIDE), "left_semi")
+    rest = inside.join(full, _match_on(inside, full, _WIDE), "left_anti")
+    by_partial = rest.join(partial, _match_on(rest, partial), "left_semi")
+    return outside.unionByName(by_full).unionByName(by_partial)
 
 
 def anti_join_existing_keys(staged: DataFrame, stored: DataFrame,
