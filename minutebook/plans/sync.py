@@ -25,7 +25,9 @@ from minutebook.operators.normalize import (
 )
 from minutebook.operators.reconcile import (
     blank_durations,
+    delete_vanished,
     in_month,
+    insert_or_ignore,
     lost_after_blank,
     sync,
     upsert_catalog,
@@ -156,8 +158,13 @@ def apply_export(store: Store, files: DataFrame, rows: DataFrame, export_id: int
         if months is None:
             months = touched_months(staged, as_of)
         stored = store.ledger_months(months).select(*LEDGER_COLUMNS)
-        result = sync(stored, staged, as_of, null_keys)
-        store.publish_months(result, months, label)
+        # The rows the delete keeps feed both the result and the insert's
+        # key check; cached once instead of computed twice.
+        kept = delete_vanished(stored, staged, as_of).persist()
+        try:
+            store.publish_months(insert_or_ignore(kept, staged, null_keys), months, label)
+        finally:
+            kept.unpersist()
     finally:
         if own:
             staged.unpersist()
