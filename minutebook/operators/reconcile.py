@@ -190,11 +190,16 @@ def load_summary(stored: DataFrame, staged: DataFrame, as_of, valid: bool = True
     Staged rows are counted once each as ``inserted``, ``ignored_existing``,
     ``ignored_duplicate`` or ``skipped_null`` (all ``rejected`` when the
     snapshot is invalid); ``deleted`` counts stored rows removed.
+
+    Every branch contributes weighted rows and one grouped sum adds them up,
+    so the whole summary is a single job.  Duplicates are counted per key
+    (rows per identity key minus one), so identical copies of a row are
+    counted like any other repeat.
     """
+    one = F.lit(1).cast("bigint")
     if not valid:
-        return (staged.groupBy().count()
-                .select(F.lit("rejected").alias("outcome"), F.col("count").alias("n"))
-                .where(F.col("n") > 0))
+        return (staged.select(F.lit("rejected").alias("outcome"), one.alias("n"))
+                .groupBy("outcome").agg(F.sum("n").alias("n")))
     stored = stored.select(*LEDGER_COLUMNS)
     kept = delete_vanished(stored, staged, as_of)
     removed = anti_join_snapshot(stored.where(in_month(as_of)), staged.where(in_month(as_of)))
@@ -202,18 +207,19 @@ def load_summary(stored: DataFrame, staged: DataFrame, as_of, valid: bool = True
     skipped = staged.where(reduce(lambda a, b: a | b, [F.col(c).isNull() for c in REQUIRED]))
     first = dedup_first_wins(valid_rows, null_keys)
     inserted = anti_join_existing_keys(first, kept, null_keys)
-    first_ids = first.select("src_file", "src_row", "seq")
-    dup = valid_rows.join(first_ids, ["src_file", "src_row", "seq"], "left_anti")
-    existing = first.join(inserted.select("src_file", "src_row", "seq"),
-                          ["src_file", "src_row", "seq"], "left_anti")
-    tagged = reduce(DataFrame.unionByName, [
-        inserted.select(F.lit("inserted").alias("outcome")),
-        existing.select(F.lit("ignored_existing").alias("outcome")),
-        dup.select(F.lit("ignored_duplicate").alias("outcome")),
-        skipped.select(F.lit("skipped_null").alias("outcome")),
-        removed.select(F.lit("deleted").alias("outcome")),
+    keyed = valid_rows if null_keys == "equal" else valid_rows.where(F.col("order_id").isNotNull())
+    dup = (keyed.groupBy(*IDENTITY_KEY).agg((F.count(F.lit(1)) - 1).alias("n"))
+           .select(F.lit("ignored_duplicate").alias("outcome"), "n"))
+    weighted = reduce(DataFrame.unionByName, [
+        inserted.select(F.lit("inserted").alias("outcome"), one.alias("n")),
+        first.select(F.lit("ignored_existing").alias("outcome"), one.alias("n")),
+        inserted.select(F.lit("ignored_existing").alias("outcome"), (-one).alias("n")),
+        dup,
+        skipped.select(F.lit("skipped_null").alias("outcome"), one.alias("n")),
+        removed.select(F.lit("deleted").alias("outcome"), one.alias("n")),
     ])
-    return tagged.groupBy("outcome").agg(F.count(F.lit(1)).alias("n"))
+    return (weighted.groupBy("outcome").agg(F.sum("n").alias("n"))
+            .where(F.col("n") > 0))
 
 
 # ---------------------------------------------------------------- catalog

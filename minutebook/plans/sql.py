@@ -464,3 +464,33 @@ WHERE NOT EXISTS (SELECT 1 FROM chosen WHERE minutes IS NULL)
 UNION ALL
 SELECT work, minutes FROM service_catalog
 WHERE EXISTS (SELECT 1 FROM chosen WHERE minutes IS NULL)"""
+
+
+# What one sync of the sample export does to each staged and stored row.
+LOAD_OUTCOMES_SQL = f"""WITH {_SAMPLE},
+tagged AS (
+  SELECT 'skipped_null' AS outcome FROM staged
+  WHERE worked_at IS NULL OR engineer IS NULL OR work IS NULL OR quantity IS NULL
+  UNION ALL
+  SELECT 'ignored_duplicate' FROM (
+    SELECT row_number() OVER (PARTITION BY worked_at, engineer, order_id, work
+                              ORDER BY seq) AS rn
+    FROM valid WHERE order_id IS NOT NULL) WHERE rn > 1
+  UNION ALL
+  SELECT CASE WHEN f.order_id IS NOT NULL AND EXISTS (
+                SELECT 1 FROM kept l
+                WHERE l.worked_at = f.worked_at AND l.engineer = f.engineer
+                  AND l.order_id = f.order_id AND l.work = f.work)
+              THEN 'ignored_existing' ELSE 'inserted' END
+  FROM first_wins f
+  UNION ALL
+  SELECT 'deleted' FROM work_ledger l
+  WHERE l.worked_at >= (SELECT lo FROM scope)
+    AND l.worked_at < (SELECT lo + INTERVAL 1 MONTH FROM scope)
+    AND NOT EXISTS (SELECT 1 FROM in_scope s
+                    WHERE s.worked_at = l.worked_at
+                      AND (s.engineer IS NULL OR s.engineer = l.engineer)
+                      AND (s.order_id IS NULL OR l.order_id IS NULL OR s.order_id = l.order_id)
+                      AND (s.work IS NULL OR s.work = l.work)
+                      AND (s.quantity IS NULL OR s.quantity = l.quantity)))
+SELECT outcome, count(*) AS n FROM tagged GROUP BY outcome"""

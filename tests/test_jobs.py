@@ -50,6 +50,7 @@ CASES = [
     (jobs.sync_work_log, sql.SYNCED_LEDGER_SQL),
     (jobs.sync_work_log_null_equal, sql.SYNCED_LEDGER_NULL_EQUAL_SQL),
     (jobs.commit_changes, sql.COMMITTED_LEDGER_SQL),
+    (jobs.load_summary, sql.LOAD_OUTCOMES_SQL),
     (jobs.validate_batch, sql.FIRST_OFFENDING_EXPORT_SQL),
     (jobs.truncate_ledger, sql.EMPTIED_LEDGER_SQL),
     (jobs.filter_category, sql.CHOSEN_CATEGORY_ROWS_SQL),

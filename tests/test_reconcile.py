@@ -215,3 +215,15 @@ def test_catalog_first_row_blank_loses_all(spark):
     cat_rows = spark.createDataFrame(rows, CAT_DDL)
     stored = spark.createDataFrame([("A", 1.0)], "work string, minutes double")
     assert dict(rc.upsert_catalog(stored, cat_rows).collect()) == {"A": 1.0}
+
+
+def test_load_summary_counts_identical_copies(spark):
+    t = dt.datetime(2025, 3, 2, 9)
+    row = ("f", 1, 1, t, "Анна", "7", "Ремонт", 1.0, 5.0)
+    staged = spark.createDataFrame([row, row, ("f", 2, 2, t, "Анна", None, "Ремонт", 1.0, None)],
+                                   STAGED_DDL)
+    stored = spark.createDataFrame([], LEDGER_DDL)
+    summary = dict(rc.load_summary(stored, staged, AS_OF).collect())
+    assert summary == {"inserted": 2, "ignored_duplicate": 1}
+    equal = dict(rc.load_summary(stored, staged, AS_OF, null_keys="equal").collect())
+    assert equal == {"inserted": 2, "ignored_duplicate": 1}
