@@ -75,7 +75,8 @@ def stage_snapshot(files: DataFrame, rows: DataFrame, keep_export_id: bool = Fal
     return out if keep_export_id else out.select(*STAGED_COLUMNS)
 
 
-def validate_batch(files: DataFrame, rows: DataFrame, keep_export_id: bool = False) -> DataFrame:
+def validate_batch(files: DataFrame, rows: DataFrame, keep_export_id: bool = False,
+                   keep_cells: bool = False) -> DataFrame:
     """Offences that make a work-log export unloadable: ``src_file, src_row, reason``.
 
     * ``missing_header:<header>`` once per file lacking a required header
@@ -84,7 +85,9 @@ def validate_batch(files: DataFrame, rows: DataFrame, keep_export_id: bool = Fal
     * ``bad_quantity`` for a row whose quantity is present but unreadable.
 
     An export is valid exactly when it has no offence.  A blank technician,
-    service, ticket or quantity is not an offence.
+    service, ticket or quantity is not an offence.  ``keep_cells`` adds the
+    offending row's raw cells (NULL for a missing header), one output row
+    per offence, copies of a row included.
     """
     wl = files.where(F.col("kind") == "work_log")
     required = F.array(*[F.lit(h) for h in WORK_LOG_HEADERS])
@@ -96,13 +99,17 @@ def validate_batch(files: DataFrame, rows: DataFrame, keep_export_id: bool = Fal
     offsets = file_offsets(wl, rows)
     ts_cell = _masked("Date and time", "date_and_time")
     q_cell = _masked("Quantity", "quantity")
+    cells = [c for c in rows.columns if c not in ("file_id", "src_row")] if keep_cells else []
     bad_rows = (rows.join(offsets, "file_id", "inner")
-                .select("export_id", "src_file", "src_row", F.array_compact(F.array(
+                .select("export_id", "src_file", "src_row", *cells, F.array_compact(F.array(
                     F.when(parse_work_timestamp(ts_cell).isNull(), F.lit("bad_timestamp")),
                     F.when(q_cell.isNotNull() & parse_decimal_comma(q_cell).isNull(),
                            F.lit("bad_quantity")))).alias("reasons"))
                 .where(F.size("reasons") > 0)
-                .select("export_id", "src_file", "src_row", F.explode("reasons").alias("reason")))
+                .select("export_id", "src_file", "src_row", F.explode("reasons").alias("reason"),
+                        *cells))
+    for c in cells:
+        missing = missing.withColumn(c, F.lit(None).cast(rows.schema[c].dataType))
     out = missing.unionByName(bad_rows)
     return out if keep_export_id else out.drop("export_id")
 

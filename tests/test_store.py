@@ -173,3 +173,16 @@ def test_catalog_replay_equals_upserts_in_order(spark, tables):
                                        int(r["export_id"]))
         cat = spark.createDataFrame(cat.collect(), "work string, minutes double")
     assert as_bag(store.catalog().collect()) == as_bag(cat.collect())
+
+
+def test_quarantine_counts_each_copy_once(spark, tables):
+    from minutebook.plans.audit import quarantine
+    from minutebook.operators.normalize import validate_batch
+    files = tables.export_files
+    rows = tables.work_log_rows
+    doubled = rows.unionByName(rows)  # every row landed twice
+    got = {(r["export_id"], r["reason"]): r["n"] for r in quarantine(files, doubled).collect()}
+    offences = validate_batch(files, doubled, keep_export_id=True)
+    want = {(r["export_id"], r["reason"]): r["count"]
+            for r in offences.groupBy("export_id", "reason").count().collect()}
+    assert got == want and got
