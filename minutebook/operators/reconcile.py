@@ -20,7 +20,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from minutebook.functions.numbers import parse_decimal
@@ -283,6 +283,59 @@ def upsert_catalog(stored: DataFrame, catalog_rows: DataFrame,
             .unionByName(new))
 
 
+def catalog_updates_by_export(catalog_rows: DataFrame,
+                              category: str = DEFAULT_CATEGORY) -> DataFrame:
+    """``export_id, work, minutes`` that each export brings, for many exports
+    at once: :func:`catalog_updates` grouped per export as well as per name."""
+    rows = valid_prefix(catalog_rows, category).where(F.col("name").isNotNull())
+    return (rows.groupBy("export_id", "name")
+            .agg(F.max(F.struct("seq", "minutes")).alias("_l"))
+            .select("export_id", F.col("name").alias("work"), F.col("_l.minutes").alias("minutes")))
+
+
+def catalog_history(updates: DataFrame, exports: DataFrame) -> DataFrame:
+    """Each export's updates with what the catalog held for the name just
+    before that export: ``export_id, exported_at, work, old_minutes, minutes``.
+
+    Upserts replace by name and never delete, so the minutes held before an
+    export are those of the latest earlier export that listed the name.  A
+    window per name over export order finds them, so every export's effect
+    is known without applying the exports one after another.  A window
+    partition holds one row per export listing that name.
+    """
+    w = Window.partitionBy("work").orderBy("exported_at", "export_id")
+    return (updates.join(exports.select("export_id", "exported_at"), "export_id", "inner")
+            .select("export_id", "exported_at", "work",
+                    F.lag("minutes").over(w).alias("old_minutes"), "minutes"))
+
+
+def catalog_changes(history: DataFrame) -> DataFrame:
+    """Per export, the names it adds and those whose minutes it changes:
+    ``export_id, exported_at, work, change, old_minutes, new_minutes, delta``.
+    Names an export repeats with the minutes already held are left out."""
+    change = (F.when(F.col("old_minutes").isNull(), F.lit("added"))
+              .when(F.col("old_minutes") != F.col("minutes"), F.lit("changed")))
+    return (history.select("export_id", "exported_at", "work", change.alias("change"),
+                           "old_minutes", F.col("minutes").alias("new_minutes"),
+                           (F.col("minutes") - F.col("old_minutes")).alias("delta"))
+            .where(F.col("change").isNotNull()))
+
+
+def fold_catalog(stored: DataFrame, updates: DataFrame, exports: DataFrame) -> DataFrame:
+    """The catalog after upserting many exports in export order, in one pass:
+    per name the minutes of the last export that lists it, plus stored names
+    that no export lists.  Equal to applying :func:`upsert_catalog` export
+    by export, and idempotent: folding the same exports again changes
+    nothing."""
+    last = (updates.join(exports.select("export_id", "exported_at"), "export_id", "inner")
+            .groupBy("work")
+            .agg(F.max(F.struct("exported_at", "export_id", "minutes")).alias("_l"))
+            .select("work", F.col("_l.minutes").alias("minutes")))
+    return (stored.select("work", "minutes")
+            .join(last.select("work"), "work", "left_anti")
+            .unionByName(last))
+
+
 def blank_durations(catalog_rows: DataFrame, category: str = DEFAULT_CATEGORY) -> DataFrame:
     """Category rows whose duration is blank or unreadable (refuse the load
     when any exist and the load is strict)."""

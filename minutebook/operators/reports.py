@@ -15,7 +15,7 @@ import re
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from minutebook.functions.numbers import exact_minutes, line_minutes, round_half_away
+from minutebook.functions.numbers import EXACT, exact_minutes, line_minutes, round_half_away
 from minutebook.functions.timeparse import month_key, ntz_literal, parse_iso_date
 
 _FORM_DATE = re.compile(r"\d{4}-\d{1,2}-\d{1,2}")
@@ -174,6 +174,56 @@ def monthly_minutes_history(ledger: DataFrame, catalog: DataFrame) -> DataFrame:
     return minutes_by_engineer(joined, "month").select("month", "engineer", "total_minutes")
 
 
+def engineer_service_mix(joined: DataFrame) -> DataFrame:
+    """Which services make up each engineer's total.
+
+    Per engineer and service: catalogued lines, quantity, standard minutes
+    (rounded once) and ``share``, the service's exact minutes over the
+    engineer's exact total, rounded to four decimals (NULL when that total
+    is zero).  The grouped sums combine map-side; the per-engineer total is
+    a window over the grouped rows, one per engineer and service.
+    """
+    w = Window.partitionBy("engineer")
+    grouped = (joined.groupBy("engineer", "work")
+               .agg(F.count(F.lit(1)).alias("n_lines"),
+                    F.sum(F.col("quantity").cast(EXACT)).alias("_q"),
+                    F.sum(exact_minutes()).alias("_m")))
+    total = F.sum("_m").over(w)
+    return grouped.select(
+        "engineer", "work", "n_lines",
+        F.col("_q").cast("double").alias("quantity"),
+        round_half_away("_m").alias("total_minutes"),
+        round_half_away(F.when(total != 0, F.col("_m").cast("double") / total.cast("double")), 4)
+        .alias("share"))
+
+
+def ticket_minutes(ledger: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Standard minutes and billed amount per ticket over all its lines.
+
+    One row per non-NULL ticket: all its lines, how many of them are not
+    catalogued, distinct engineers, first and last work time, the billed
+    amount (exact sum, two decimals) and the standard minutes of its
+    catalogued lines (exact sum rounded once; NULL when none is catalogued).
+    Lines without a ticket belong to no ticket and are left out.  The
+    catalog joins as a dimension (broadcast while small); a ticket with many
+    lines is summed map-side before the shuffle.
+    """
+    lines = (ledger.where(F.col("order_id").isNotNull())
+             .join(catalog.select("work", "minutes"), "work", "left"))
+    return (lines.groupBy("order_id")
+            .agg(F.count(F.lit(1)).alias("n_lines"),
+                 F.count_if(F.col("minutes").isNull()).alias("n_uncatalogued"),
+                 F.countDistinct("engineer").alias("n_engineers"),
+                 F.min("worked_at").alias("first_work_at"),
+                 F.max("worked_at").alias("last_work_at"),
+                 F.sum(F.col("amount").cast(EXACT)).alias("_a"),
+                 F.sum(exact_minutes()).alias("_m"))
+            .select("order_id", "n_lines", "n_uncatalogued", "n_engineers",
+                    "first_work_at", "last_work_at",
+                    round_half_away("_a", 2).alias("amount"),
+                    round_half_away("_m").alias("total_minutes")))
+
+
 # ------------------------------------------------------- many requests at once
 
 

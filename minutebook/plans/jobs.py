@@ -35,7 +35,7 @@ from minutebook.plans.inputs import (
     sample_refresh_time,
     sample_work_log_export,
 )
-from minutebook.schemas import DEFAULT_CATEGORY, KIND_WORK_LOG, LEDGER_COLUMNS
+from minutebook.schemas import DEFAULT_CATEGORY, KIND_CATALOG, KIND_WORK_LOG, LEDGER_COLUMNS
 from minutebook.sources import exports as ex
 from minutebook.sources.tables import Store
 
@@ -356,6 +356,29 @@ def monthly_minutes_history(spark: SparkSession, folder: str) -> DataFrame:
     return rp.monthly_minutes_history(_ledger(t), _catalog(t))
 
 
+def engineer_service_mix(spark: SparkSession, folder: str) -> DataFrame:
+    """Services behind each engineer's minutes over the ledger's last months."""
+    t = Tables(spark, folder)
+    start, end = ledger_recent_range(t.work_ledger)
+    joined = rp.join_standard_time(rp.filter_date_range(_ledger(t), start, end), _catalog(t))
+    return rp.engineer_service_mix(joined)
+
+
+def ticket_minutes(spark: SparkSession, folder: str) -> DataFrame:
+    """Standard minutes and billed amount of every ticket in the ledger."""
+    t = Tables(spark, folder)
+    return rp.ticket_minutes(_ledger(t), _catalog(t))
+
+
+def catalog_changes(spark: SparkSession, folder: str) -> DataFrame:
+    """Per catalog export, the services it adds and the minutes it changes."""
+    t = Tables(spark, folder)
+    rows = nz.catalog_seq(t.export_files.where(F.col("kind") == KIND_CATALOG), t.catalog_rows)
+    history = rc.catalog_history(rc.catalog_updates_by_export(rows, DEFAULT_CATEGORY),
+                                 rpl.catalog_exports(t.export_files))
+    return rc.catalog_changes(history)
+
+
 # ------------------------------------------------------------ operators
 
 

@@ -1,11 +1,12 @@
 """Applying many exports in order, and serving one refresh.
 
-Snapshots depend on each other (a sync reads the ledger the previous one
-left), so exports are applied one after another in export order
+Work-log snapshots depend on each other (a sync reads the ledger the
+previous one left), so they are applied one after another in export order
 (exported_at, then export_id).  Each step reads and rewrites only the
 months it touches through partition pruning, so a step costs the size of
 its months, not of the ledger.  Validity of all exports is decided up front
-in one pass over the decoded rows.
+in one pass over the decoded rows.  Catalog exports only replace minutes
+by name, so a catalog replay folds all of them in one pass.
 
 Every applied or skipped export is logged in the store; a replay started
 again skips logged exports, and an export whose result was staged but not
@@ -22,7 +23,12 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from minutebook.functions.timeparse import month_key
-from minutebook.operators.normalize import filter_required, stage_snapshot
+from minutebook.operators.normalize import catalog_seq, filter_required, stage_snapshot
+from minutebook.operators.reconcile import (
+    catalog_updates_by_export,
+    fold_catalog,
+    lost_after_blank,
+)
 from minutebook.operators.reports import report_current_month
 from minutebook.plans.inputs import export_summary, period_first_day
 from minutebook.plans.sync import (
@@ -140,16 +146,35 @@ def replay_catalog(store: Store, files: DataFrame, work_rows: DataFrame,
                    catalog_rows: DataFrame, category: str = DEFAULT_CATEGORY,
                    after_each=None) -> list[tuple[int, str]]:
     """Upsert every not yet applied catalog export into the stored catalog,
-    in export order.  The order comes from the file listing alone."""
+    in export order.  The order comes from the file listing alone.
+
+    Upserts replace by name and never delete, so the result of applying the
+    pending exports one after another is a fold: per name, the minutes of
+    the last export listing it.  All pending exports are read in one pass
+    and the catalog is published once; then each export is logged.  The
+    fold is idempotent, so a replay stopped before its log lines were
+    written gives the same catalog when run again.
+    """
     done_before = store.logged_exports(KIND_CATALOG)
-    order = catalog_exports(files).orderBy("exported_at", "export_id").collect()
+    exports = catalog_exports(files)
+    order = exports.orderBy("exported_at", "export_id").collect()
+    pending = [int(r["export_id"]) for r in order if int(r["export_id"]) not in done_before]
+    if not pending:
+        return []
+    listing = files.where((F.col("kind") == KIND_CATALOG) & F.col("export_id").isin(pending))
+    rows = catalog_seq(listing, catalog_rows).persist()
+    try:
+        updates = catalog_updates_by_export(rows, category)
+        store.publish_catalog(fold_catalog(store.catalog(), updates, exports),
+                              f"catalog-{pending[0]}-to-{pending[-1]}-{len(pending)}")
+        lost = {int(r["export_id"]): int(r["n_lost"])
+                for r in lost_after_blank(rows, category).collect()}
+    finally:
+        rows.unpersist()
     done = []
-    for row in order:
-        export_id = int(row["export_id"])
-        if export_id in done_before:
-            continue
-        lost = apply_catalog_export(store, files, catalog_rows, export_id, category)
-        store.log_load(export_id, KIND_CATALOG, "applied", f"{lost} rows lost after a blank")
+    for export_id in pending:
+        store.log_load(export_id, KIND_CATALOG, "applied",
+                       f"{lost.get(export_id, 0)} rows lost after a blank")
         done.append((export_id, "applied"))
         if after_each is not None:
             after_each(export_id, None)

@@ -494,3 +494,70 @@ tagged AS (
                       AND (s.work IS NULL OR s.work = l.work)
                       AND (s.quantity IS NULL OR s.quantity = l.quantity)))
 SELECT outcome, count(*) AS n FROM tagged GROUP BY outcome"""
+
+
+# Services behind each engineer's minutes over the ledger's last months.
+SERVICE_MIX_SQL = f"""
+WITH g AS (
+  SELECT l.engineer, l.work, count(*) AS n_lines,
+         sum(CAST(l.quantity AS DECIMAL(38, 10))) AS q, sum({_EXACT}) AS m
+  FROM work_ledger l JOIN service_catalog c ON l.work = c.work
+  WHERE l.worked_at >= {_RANGE_LO} AND l.worked_at < {_RANGE_HI}
+  GROUP BY l.engineer, l.work),
+t AS (SELECT *, sum(m) OVER (PARTITION BY engineer) AS em FROM g)
+SELECT engineer, work, n_lines, CAST(q AS DOUBLE) AS quantity,
+       CAST(round(m, 3) AS DOUBLE) AS total_minutes,
+       CASE WHEN em <> 0 THEN CAST(round(CAST(CAST(m AS DOUBLE) / CAST(em AS DOUBLE)
+                                          AS DECIMAL(38, 10)), 4) AS DOUBLE)
+       END AS share
+FROM t"""
+
+# Standard minutes and billed amount per ticket over all its lines.
+TICKET_TOTALS_SQL = f"""
+SELECT l.order_id, count(*) AS n_lines, count(*) FILTER (WHERE c.minutes IS NULL) AS n_uncatalogued,
+       count(DISTINCT l.engineer) AS n_engineers,
+       min(l.worked_at) AS first_work_at, max(l.worked_at) AS last_work_at,
+       CAST(round(sum(CAST(l.amount AS DECIMAL(38, 10))), 2) AS DOUBLE) AS amount,
+       CAST(round(sum({_EXACT}), 3) AS DOUBLE) AS total_minutes
+FROM work_ledger l LEFT JOIN service_catalog c ON l.work = c.work
+WHERE l.order_id IS NOT NULL
+GROUP BY l.order_id"""
+
+# Per catalog export: the services it adds and those whose minutes it changes.
+CATALOG_CHANGES_SQL = f"""
+WITH cat_files AS (SELECT * FROM export_files WHERE kind = 'catalog'),
+exports AS (SELECT export_id, max(exported_at) AS exported_at FROM cat_files GROUP BY 1),
+cat_lens AS (SELECT file_id, max(src_row) AS n FROM catalog_rows GROUP BY 1),
+cat_offsets AS (
+  SELECT f.*, coalesce(sum(coalesce(cat_lens.n, 0)) OVER (
+           PARTITION BY f.export_id ORDER BY f.landed_at, f.file_id
+           ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) AS offset
+  FROM cat_files f LEFT JOIN cat_lens ON f.file_id = cat_lens.file_id),
+export_rows AS (
+  SELECT o.export_id, o.offset + r.src_row AS seq,
+    CASE WHEN list_contains(o.headers, 'Category') THEN r.category END AS category,
+    CASE WHEN list_contains(o.headers, 'Name') THEN r.name END AS name,
+    CASE WHEN list_contains(o.headers, 'Duration (minutes)') THEN r.duration_minutes END
+      AS duration_minutes
+  FROM catalog_rows r JOIN cat_offsets o ON r.file_id = o.file_id),
+chosen AS (
+  SELECT *, {_plain_decimal('duration_minutes')} AS minutes FROM export_rows
+  WHERE category = 'Дрони'),
+cuts AS (SELECT export_id, min(seq) AS cut FROM chosen WHERE minutes IS NULL GROUP BY 1),
+prefix AS (
+  SELECT c.* FROM chosen c LEFT JOIN cuts USING (export_id)
+  WHERE cuts.cut IS NULL OR c.seq < cuts.cut),
+updates AS (
+  SELECT export_id, name AS work, minutes FROM (
+    SELECT *, row_number() OVER (PARTITION BY export_id, name ORDER BY seq DESC) AS rn
+    FROM prefix WHERE name IS NOT NULL) WHERE rn = 1),
+history AS (
+  SELECT u.export_id, e.exported_at, u.work, u.minutes,
+         lag(u.minutes) OVER (PARTITION BY u.work ORDER BY e.exported_at, u.export_id)
+           AS old_minutes
+  FROM updates u JOIN exports e USING (export_id))
+SELECT export_id, exported_at, work,
+       CASE WHEN old_minutes IS NULL THEN 'added' ELSE 'changed' END AS change,
+       old_minutes, minutes AS new_minutes, minutes - old_minutes AS delta
+FROM history
+WHERE old_minutes IS NULL OR old_minutes <> minutes"""

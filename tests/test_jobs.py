@@ -58,6 +58,9 @@ CASES = [
     (jobs.dedup_last_wins, sql.LAST_PER_NAME_SQL),
     (jobs.upsert_catalog, sql.UPSERTED_CATALOG_SQL),
     (jobs.upsert_catalog_fail_on_blank, sql.STRICT_UPSERTED_CATALOG_SQL),
+    (jobs.engineer_service_mix, sql.SERVICE_MIX_SQL),
+    (jobs.ticket_minutes, sql.TICKET_TOTALS_SQL),
+    (jobs.catalog_changes, sql.CATALOG_CHANGES_SQL),
 ]
 
 

@@ -11,6 +11,7 @@ import datetime as dt
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 from minutebook.operators import reconcile as rc
 from minutebook.schemas import LEDGER_COLUMNS
@@ -227,3 +228,43 @@ def test_load_summary_counts_identical_copies(spark):
     assert summary == {"inserted": 2, "ignored_duplicate": 1}
     equal = dict(rc.load_summary(stored, staged, AS_OF, null_keys="equal").collect())
     assert equal == {"inserted": 2, "ignored_duplicate": 1}
+
+
+def _exports(spark, order):
+    return spark.createDataFrame([(e, dt.datetime(2025, 1, 1) + dt.timedelta(days=d))
+                                  for e, d in order], "export_id bigint, exported_at timestamp_ntz")
+
+
+# Three exports listed out of id order: 30 lands first, then 10, then 20.
+_MANY = [(10, 1, 1, "Дрони", "A", "45"),
+         (10, 2, 2, "Дрони", "B", "5"),
+         (10, 3, 3, "Дрони", "B", "6"),             # last row per name wins: B = 6
+         (20, 1, 1, "Дрони", "A", "45"),            # same minutes: no change
+         (20, 2, 2, "Дрони", "C", ""),              # blank: the rest is lost
+         (20, 3, 3, "Дрони", "B", "99"),
+         (30, 1, 1, "Дрони", "A", "30"),
+         (30, 2, 2, "Телефони", "Z", "1")]
+_ORDER = [(30, 0), (10, 1), (20, 2)]
+
+
+def test_fold_equals_upserts_one_after_another(spark):
+    rows = spark.createDataFrame(_MANY, CAT_DDL)
+    stored = spark.createDataFrame([("A", 1.0), ("Y", 2.0)], "work string, minutes double")
+    want = stored
+    for export_id, _ in _ORDER:
+        want = rc.upsert_catalog(want, rows.where(F.col("export_id") == export_id))
+    updates = rc.catalog_updates_by_export(rows)
+    got = rc.fold_catalog(stored, updates, _exports(spark, _ORDER))
+    assert dict(got.collect()) == dict(want.collect()) == {"A": 45.0, "B": 6.0, "Y": 2.0}
+    again = rc.fold_catalog(got, updates, _exports(spark, _ORDER))
+    assert dict(again.collect()) == dict(got.collect())
+
+
+def test_catalog_changes_per_export(spark):
+    rows = spark.createDataFrame(_MANY, CAT_DDL)
+    history = rc.catalog_history(rc.catalog_updates_by_export(rows), _exports(spark, _ORDER))
+    got = {(r["export_id"], r["work"]): (r["change"], r["old_minutes"], r["new_minutes"])
+           for r in rc.catalog_changes(history).collect()}
+    assert got == {(30, "A"): ("added", None, 30.0),
+                   (10, "A"): ("changed", 30.0, 45.0),
+                   (10, "B"): ("added", None, 6.0)}

@@ -137,3 +137,31 @@ def test_many_requests_match_one_report_each(spark):
         for eng, tot in totals(report).items():
             want[(rid, eng)] = tot
     assert got == want
+
+
+def test_service_mix_shares_add_up(small):
+    ledger, catalog = small
+    mix = rp.engineer_service_mix(rp.join_standard_time(ledger, catalog))
+    got = {(r["engineer"], r["work"]): (r["n_lines"], r["total_minutes"], r["share"])
+           for r in mix.collect()}
+    # Анна: 2.5 lines of Ремонт x 30; Борис: 0.025 - 1 of Пайка x 12.5
+    assert got == {("Анна", "Ремонт"): (3, 75.0, 1.0),
+                   ("Анна ", "Ремонт"): (1, 30.0, 1.0),
+                   ("Борис", "Пайка"): (3, -12.188, 1.0)}
+
+
+def test_service_mix_zero_total_has_no_share(spark):
+    t = dt.datetime(2025, 3, 1)
+    ledger = spark.createDataFrame([(1, t, "Анна", "1", "A", 1.0, None),
+                                    (2, t, "Анна", "2", "B", -1.0, None)], LEDGER_DDL)
+    catalog = spark.createDataFrame([("A", 10.0), ("B", 10.0)], CATALOG_DDL)
+    mix = rp.engineer_service_mix(rp.join_standard_time(ledger, catalog))
+    assert {r["work"]: r["share"] for r in mix.collect()} == {"A": None, "B": None}
+
+
+def test_ticket_minutes_counts_uncatalogued_and_skips_ticketless(small):
+    ledger, catalog = small
+    got = {r["order_id"]: (r["n_lines"], r["n_uncatalogued"], r["amount"], r["total_minutes"])
+           for r in rp.ticket_minutes(ledger, catalog).collect()}
+    assert got == {"1": (1, 0, None, 30.0), "2": (1, 0, 10.0, 15.0), "3": (1, 0, None, 30.0),
+                   "4": (1, 0, None, 30.0), "9": (1, 1, None, None), "8": (1, 0, None, -12.5)}
