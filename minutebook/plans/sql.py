@@ -553,7 +553,8 @@ updates AS (
     FROM prefix WHERE name IS NOT NULL) WHERE rn = 1),
 history AS (
   SELECT u.export_id, e.exported_at, u.work, u.minutes,
-         lag(u.minutes) OVER (PARTITION BY u.work ORDER BY e.exported_at, u.export_id)
+         lag(u.minutes) OVER (PARTITION BY u.work
+                             ORDER BY e.exported_at NULLS FIRST, u.export_id)
            AS old_minutes
   FROM updates u JOIN exports e USING (export_id))
 SELECT export_id, exported_at, work,
