@@ -281,6 +281,13 @@ def replay_work_log_exports(spark: SparkSession, folder: str) -> DataFrame:
     return store.ledger().select(*LEDGER_COLUMNS)
 
 
+def replay_plan(spark: SparkSession, folder: str) -> DataFrame:
+    """Per work-log export: whether a replay applies or skips it, and the
+    months its sync would rewrite."""
+    t = Tables(spark, folder)
+    return rpl.replay_plan(t.export_files, t.work_log_rows, t.catalog_rows)
+
+
 def replay_catalog_exports(spark: SparkSession, folder: str) -> DataFrame:
     """The catalog after upserting every catalog export in export order."""
     t = Tables(spark, folder)

@@ -58,6 +58,39 @@ def pending_exports(store: Store, summary: DataFrame, kind: str) -> list:
     return [r for r in rows if int(r["export_id"]) not in done]
 
 
+def replay_plan(files: DataFrame, work_rows: DataFrame, catalog_rows: DataFrame) -> DataFrame:
+    """What a work-log replay would do, export by export, without doing it.
+
+    One row per work-log export: ``export_id, exported_at, period, action,
+    n_offences, n_loadable, months``.  ``action`` is ``apply`` for an export
+    with no offence whose file name names a month, else ``skip``.  For an
+    applied export, ``n_loadable`` counts its rows with every required value
+    and ``months`` lists, sorted, the months its sync would rewrite: its
+    period's month and every month a loadable row falls in.  A skipped
+    export loads nothing (0 and an empty list).  All exports are staged in
+    one pass; per export only a set of months (bounded by the calendar)
+    is gathered, never its rows.
+    """
+    summary = (export_summary(files, work_rows, catalog_rows)
+               .where(F.col("kind") == KIND_WORK_LOG))
+    listing = files.where(F.col("kind") == KIND_WORK_LOG)
+    per = (filter_required(stage_snapshot(listing, work_rows, keep_export_id=True))
+           .groupBy("export_id")
+           .agg(F.count(F.lit(1)).alias("_n"), F.collect_set(month_key("worked_at")).alias("_m")))
+    applies = (F.col("n_offences") == 0) & F.col("period").isNotNull()
+    scope = F.concat(F.substring("period", 4, 4), F.lit("-"), F.substring("period", 1, 2))
+    months = F.array_sort(F.array_distinct(F.concat(F.coalesce("_m", F.array().cast("array<string>")),
+                                                    F.array(scope))))
+    return (summary.join(per, "export_id", "left")
+            .select("export_id", "exported_at", "period",
+                    F.when(applies, F.lit("apply")).otherwise(F.lit("skip")).alias("action"),
+                    "n_offences",
+                    F.when(applies, F.coalesce("_n", F.lit(0))).otherwise(F.lit(0))
+                    .cast("bigint").alias("n_loadable"),
+                    F.when(applies, months).otherwise(F.array().cast("array<string>"))
+                    .alias("months")))
+
+
 def stage_exports(store: Store, files: DataFrame, work_rows: DataFrame,
                   export_ids: list[int]) -> tuple[str, dict[int, list[str]]]:
     """Stage the rows of many work-log exports in one pass.

@@ -562,3 +562,28 @@ SELECT export_id, exported_at, work,
        old_minutes, minutes AS new_minutes, minutes - old_minutes AS delta
 FROM history
 WHERE old_minutes IS NULL OR old_minutes <> minutes"""
+
+# Per work-log export: apply or skip, loadable rows and the months a sync rewrites.
+REPLAY_PLAN_SQL = f"""WITH {_OFFENCES},
+exports AS (
+  SELECT wl.export_id, max(wl.exported_at) AS exported_at,
+         min({_period('wl.file_name')}) AS period
+  FROM wl GROUP BY 1),
+n_off AS (SELECT export_id, count(*) AS n FROM offences GROUP BY 1),
+loadable AS (
+  SELECT export_id, strftime({_work_ts('ts')}, '%Y-%m') AS month FROM cells
+  WHERE {_work_ts('ts')} IS NOT NULL AND engineer IS NOT NULL AND work IS NOT NULL
+    AND {_comma_decimal('q')} IS NOT NULL),
+per AS (SELECT export_id, count(*) AS n, list(DISTINCT month) AS m FROM loadable GROUP BY 1),
+plan AS (
+  SELECT e.export_id, e.exported_at, e.period, coalesce(o.n, 0) AS n_offences,
+         coalesce(o.n, 0) = 0 AND e.period IS NOT NULL AS applies,
+         coalesce(p.n, 0) AS n, coalesce(p.m, []) AS m
+  FROM exports e LEFT JOIN n_off o USING (export_id) LEFT JOIN per p USING (export_id))
+SELECT export_id, exported_at, period,
+       CASE WHEN applies THEN 'apply' ELSE 'skip' END AS action, n_offences,
+       CASE WHEN applies THEN n ELSE 0 END AS n_loadable,
+       CASE WHEN applies
+            THEN list_sort(list_distinct(list_concat(m, [substr(period, 4, 4) || '-' || substr(period, 1, 2)])))
+            ELSE [] END AS months
+FROM plan"""

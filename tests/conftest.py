@@ -65,10 +65,18 @@ def duck(folder: str):
     return con
 
 
+def _norm(v):
+    if isinstance(v, float):
+        return round(v, 6)
+    if isinstance(v, (list, tuple)):
+        return tuple(_norm(x) for x in v)
+    return v
+
+
 def as_bag(rows) -> dict:
-    """Rows as a multiset, floats rounded to 6 decimals."""
+    """Rows as a multiset, floats rounded to 6 decimals, lists as tuples."""
     out: dict = {}
     for r in rows:
-        key = tuple(round(v, 6) if isinstance(v, float) else v for v in r)
+        key = tuple(_norm(v) for v in r)
         out[key] = out.get(key, 0) + 1
     return out

@@ -61,6 +61,7 @@ CASES = [
     (jobs.engineer_service_mix, sql.SERVICE_MIX_SQL),
     (jobs.ticket_minutes, sql.TICKET_TOTALS_SQL),
     (jobs.catalog_changes, sql.CATALOG_CHANGES_SQL),
+    (jobs.replay_plan, sql.REPLAY_PLAN_SQL),
 ]
 
 

@@ -186,3 +186,17 @@ def test_quarantine_counts_each_copy_once(spark, tables):
     want = {(r["export_id"], r["reason"]): r["count"]
             for r in offences.groupBy("export_id", "reason").count().collect()}
     assert got == want and got
+
+
+def test_replay_plan_predicts_the_replay(tables):
+    listing, summary = first_exports(tables)
+    plan = rpl.replay_plan(listing, tables.work_log_rows, tables.catalog_rows)
+    planned = [(int(r["export_id"]), "applied" if r["action"] == "apply" else "skipped")
+               for r in plan.orderBy("exported_at", "export_id").collect()]
+    store = store_of(tables, "plan")
+    done = rpl.replay_work_log(store, listing, tables.work_log_rows, tables.catalog_rows)
+    assert done == planned
+    for r in plan.where(F.col("action") == "apply").collect():
+        staged = sy.stage_snapshot(*sy.export_rows(listing, tables.work_log_rows,
+                                                   int(r["export_id"])))
+        assert r["months"] == sy.touched_months(staged, period_first_day(r["period"]))
