@@ -175,6 +175,29 @@ def catalog_exports(files: DataFrame) -> DataFrame:
             .groupBy("export_id").agg(F.max("exported_at").alias("exported_at")))
 
 
+def fold_catalog_exports(store: Store, files: DataFrame, catalog_rows: DataFrame,
+                         export_ids: list[int], category: str = DEFAULT_CATEGORY,
+                         exports: DataFrame | None = None) -> dict[int, int]:
+    """Upsert the listed catalog exports into the stored catalog as one fold
+    (see :func:`replay_catalog`) and publish it once.  Returns, per export,
+    the category rows lost at and after a blank duration.  Nothing is logged.
+    ``exports`` may carry :func:`catalog_exports` of ``files``.
+    """
+    if not export_ids:
+        return {}
+    exports = catalog_exports(files) if exports is None else exports
+    listing = files.where((F.col("kind") == KIND_CATALOG) & F.col("export_id").isin(export_ids))
+    rows = catalog_seq(listing, catalog_rows).persist()
+    try:
+        updates = catalog_updates_by_export(rows, category)
+        store.publish_catalog(fold_catalog(store.catalog(), updates, exports),
+                              f"catalog-{export_ids[0]}-to-{export_ids[-1]}-{len(export_ids)}")
+        return {int(r["export_id"]): int(r["n_lost"])
+                for r in lost_after_blank(rows, category).collect()}
+    finally:
+        rows.unpersist()
+
+
 def replay_catalog(store: Store, files: DataFrame, work_rows: DataFrame,
                    catalog_rows: DataFrame, category: str = DEFAULT_CATEGORY,
                    after_each=None) -> list[tuple[int, str]]:
@@ -194,16 +217,7 @@ def replay_catalog(store: Store, files: DataFrame, work_rows: DataFrame,
     pending = [int(r["export_id"]) for r in order if int(r["export_id"]) not in done_before]
     if not pending:
         return []
-    listing = files.where((F.col("kind") == KIND_CATALOG) & F.col("export_id").isin(pending))
-    rows = catalog_seq(listing, catalog_rows).persist()
-    try:
-        updates = catalog_updates_by_export(rows, category)
-        store.publish_catalog(fold_catalog(store.catalog(), updates, exports),
-                              f"catalog-{pending[0]}-to-{pending[-1]}-{len(pending)}")
-        lost = {int(r["export_id"]): int(r["n_lost"])
-                for r in lost_after_blank(rows, category).collect()}
-    finally:
-        rows.unpersist()
+    lost = fold_catalog_exports(store, files, catalog_rows, pending, category, exports)
     done = []
     for export_id in pending:
         store.log_load(export_id, KIND_CATALOG, "applied",

@@ -28,7 +28,7 @@ from pyspark.sql.streaming import StreamingQuery
 from minutebook.functions.timeparse import period_of_file_name
 from minutebook.operators.reports import report_current_month
 from minutebook.plans.inputs import export_summary
-from minutebook.plans.replay import apply_work_log_exports
+from minutebook.plans.replay import apply_work_log_exports, fold_catalog_exports
 from minutebook.plans.sync import apply_catalog_export
 from minutebook.schemas import DEFAULT_CATEGORY, EXPORT_FILES, KIND_CATALOG, KIND_WORK_LOG
 from minutebook.sources.tables import Store
@@ -140,7 +140,9 @@ def apply_catalog_batch(store: Store, batch: DataFrame, files: DataFrame,
                         as_of=None, category: str = DEFAULT_CATEGORY) -> list[tuple[int, str]]:
     """Upsert the new catalog exports of one micro-batch, in export order;
     after each, the current-month report of ``as_of`` (default: the date
-    the export was made) is recomputed under the new catalog."""
+    the export was made) is recomputed under the new catalog.  Without
+    ``reports_path`` no report is written, and the batch's exports fold
+    into one publish as in a catalog replay."""
     new = _new_exports(batch, store, KIND_CATALOG)
     if not new:
         return []
@@ -148,6 +150,15 @@ def apply_catalog_batch(store: Store, batch: DataFrame, files: DataFrame,
              .groupBy("export_id").agg(F.max("exported_at").alias("exported_at"))
              .orderBy("exported_at", "export_id").collect())
     done = []
+    if not reports_path:
+        # No report after each export: the exports fold into one publish.
+        ids = [int(r["export_id"]) for r in order]
+        lost = fold_catalog_exports(store, files, catalog_rows, ids, category)
+        for export_id in ids:
+            store.log_load(export_id, KIND_CATALOG, "applied",
+                           f"{lost.get(export_id, 0)} rows lost after a blank")
+            done.append((export_id, "applied"))
+        return done
     for row in order:
         export_id = int(row["export_id"])
         lost = apply_catalog_export(store, files, catalog_rows, export_id, category)

@@ -200,3 +200,16 @@ def test_replay_plan_predicts_the_replay(tables):
         staged = sy.stage_snapshot(*sy.export_rows(listing, tables.work_log_rows,
                                                    int(r["export_id"])))
         assert r["months"] == sy.touched_months(staged, period_first_day(r["period"]))
+
+
+def test_catalog_batch_without_reports_folds_like_the_replay(spark, tables):
+    replayed = store_of(tables, "catalog-replay-fold")
+    rpl.replay_catalog(replayed, tables.export_files, tables.work_log_rows, tables.catalog_rows)
+    streamed = store_of(tables, "catalog-batch-fold")
+    done = sx.apply_catalog_batch(streamed, tables.export_files, tables.export_files,
+                                  tables.catalog_rows)
+    assert {e for e, _ in done} == streamed.logged_exports("catalog")
+    assert as_bag(streamed.catalog().collect()) == as_bag(replayed.catalog().collect())
+    # A batch carrying the same exports again changes nothing.
+    assert sx.apply_catalog_batch(streamed, tables.export_files, tables.export_files,
+                                  tables.catalog_rows) == []
