@@ -3,11 +3,22 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from minutebook.llm import near_copies
+from minutebook.llm import decontaminate, near_copies
 from minutebook.llm.storage import open_table
 
 
 def near_copy_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Components of documents that share 85 % of their 4-word shingles."""
     return near_copies.near_copy_components(open_table(spark, folder, "documents"), 4, 85)
+
+
+def benchmark_overlap(spark: SparkSession, folder: str) -> DataFrame:
+    """Words of each document inside 10-word windows of benchmark items."""
+    found = decontaminate.find_benchmark_text(open_table(spark, folder, "documents"),
+                                              open_table(spark, folder, "benchmark"), 10)
+    names = F.array_sort(F.transform("items", lambda x: x.cast("string")))
+    return found.select("doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
+                        F.sha2(F.array_join(names, ","), 256).alias("items_sha256"),
+                        (F.col("n_hit") > 0).alias("contaminated"))
