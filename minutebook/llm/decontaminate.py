@@ -47,12 +47,6 @@ def suffix_keys(hashes: np.ndarray, starts: np.ndarray, ends: np.ndarray, size:
     return np.ascontiguousarray(words.astype(">u8")).view(f"S{8 * size}").ravel()
 
 
-def spread(firsts: np.ndarray, counts: np.ndarray) -> np.ndarray:
-    """``first, first + 1, ...`` for each of ``firsts``, ``counts`` of them."""
-    before = np.cumsum(counts) - counts
-    return np.arange(counts.sum()) + np.repeat(firsts - before, counts)
-
-
 class TestWindows:
     """All windows of a block of test items, sorted, each distinct one once."""
 
@@ -64,7 +58,7 @@ class TestWindows:
         lengths = np.diff(rows)
         counts = np.where(lengths >= size, lengths - size + 1, np.minimum(lengths, 1))
         item = np.repeat(np.arange(len(lengths)), counts)
-        starts = spread(rows[:-1], counts)
+        starts = textops.spread(rows[:-1], counts)
         self.starts: dict[int, np.ndarray] = {}
         if not len(starts):
             self.low = self.high = np.zeros(0, f"S{8 * size}")
@@ -100,12 +94,12 @@ class TestWindows:
         keys = keys[order]
         low = np.searchsorted(keys, self.low, "left")
         counts = np.searchsorted(keys, self.high, "right") - low
-        return at[order[spread(low, counts)]], np.repeat(np.arange(len(low)), counts)
+        return at[order[textops.spread(low, counts)]], np.repeat(np.arange(len(low)), counts)
 
     def matches(self, at: np.ndarray, window: np.ndarray, rows: np.ndarray) -> Iterator[np.ndarray]:
         """``row, item, first word, words`` of every maximal verbatim match."""
         counts = self.first[window + 1] - self.first[window]
-        use = spread(self.first[window], counts)
+        use = textops.spread(self.first[window], counts)
         at, window = np.repeat(at, counts), np.repeat(window, counts)
         row = np.searchsorted(rows, at, "right") - 1
         item, offset = self.item[use], at - self.place[use]

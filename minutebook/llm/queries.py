@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from minutebook.llm import decontaminate, near_copies
+from minutebook.llm import decontaminate, near_copies, repeated_text
 from minutebook.llm.storage import open_table
 
 
@@ -22,3 +22,10 @@ def benchmark_overlap(spark: SparkSession, folder: str) -> DataFrame:
     return found.select("doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
                         F.sha2(F.array_join(names, ","), 256).alias("items_sha256"),
                         (F.col("n_hit") > 0).alias("contaminated"))
+
+
+def repeated_strings(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of each document without repeated strings of 400 bytes."""
+    left = repeated_text.remove_repeated_text(open_table(spark, folder, "documents"), 400)
+    return left.select("doc_id", "n_bytes", "n_removed", "n_spans",
+                       F.coalesce(F.sha2("kept", 256), "digest").alias("kept_sha256"))
