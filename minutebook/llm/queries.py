@@ -5,9 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from minutebook.llm import decontaminate, near_copies, repeated_text
+from minutebook.llm import decontaminate, inner_products, mixture, near_copies, repeated_text
 from minutebook.llm.storage import open_table
 
+#: The training mix: levels from the root, and the weights of what doesn't weigh 1.
+MIX_LEVELS = {"domain": F.when(F.char_length("text") >= 2000, "long").otherwise("short"),
+              "lang": F.col("lang"), "source": F.col("source")}
+MIX_WEIGHTS = {("long",): 3.0, ("short",): 2.0, **{(x, "en"): 3.0 for x in ("long", "short")}}
+
 
 def near_copy_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Components of documents that share 85 % of their 4-word shingles."""
@@ -29,3 +34,17 @@ def repeated_strings(spark: SparkSession, folder: str) -> DataFrame:
     left = repeated_text.remove_repeated_text(open_table(spark, folder, "documents"), 400)
     return left.select("doc_id", "n_bytes", "n_removed", "n_spans",
                        F.coalesce(F.sha2("kept", 256), "digest").alias("kept_sha256"))
+
+
+def closest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The 5 largest inner products of every 50th vector, at 8-bit precision."""
+    vectors = open_table(spark, folder, "embeddings").select(
+        "vec_id", F.transform("embedding", lambda x: F.floor(x.cast("double") * 256).cast("double")).alias("vector"))
+    return inner_products.largest_inner_products(vectors, vectors.where("vec_id % 50 = 0"), 5)
+
+
+def training_mix(spark: SparkSession, folder: str) -> DataFrame:
+    """Half of the corpus's tokens, mixed to the target weights."""
+    mixed = mixture.mix_sources(open_table(spark, folder, "documents"), MIX_LEVELS, MIX_WEIGHTS, share=0.5)
+    return mixed.select("doc_id", *(x.alias(n) for n, x in MIX_LEVELS.items()),
+                        F.ceil(F.octet_length("text") / 4).alias("tokens"))
