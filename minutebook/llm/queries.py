@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from minutebook.llm import decontaminate, inner_products, mixture, near_copies, repeated_text
+from minutebook.llm import decontaminate, inner_products, mixture, near_copies, repeated_text, token_archive
 from minutebook.llm.storage import open_table
 
 #: The training mix: levels from the root, and the weights of what doesn't weigh 1.
@@ -48,3 +48,8 @@ def training_mix(spark: SparkSession, folder: str) -> DataFrame:
     mixed = mixture.mix_sources(open_table(spark, folder, "documents"), MIX_LEVELS, MIX_WEIGHTS, share=0.5)
     return mixed.select("doc_id", *(x.alias(n) for n, x in MIX_LEVELS.items()),
                         F.ceil(F.octet_length("text") / 4).alias("tokens"))
+
+
+def token_ids(spark: SparkSession, folder: str) -> DataFrame:
+    """All documents as token ids, written to an archive and read back."""
+    return token_archive.archive_and_check(open_table(spark, folder, "documents"), token_archive.default_tokenizer())
