@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from minutebook.llm import decontaminate, inner_products, mixture, near_copies, repeated_text, token_archive
+from minutebook.llm import (decontaminate, inner_products, language, mixture, near_copies, repeated_text, token_archive,
+                            toxicity)
 from minutebook.llm.storage import open_table
 
 #: The training mix: levels from the root, and the weights of what doesn't weigh 1.
@@ -13,6 +14,9 @@ MIX_LEVELS = {"domain": F.when(F.char_length("text") >= 2000, "long").otherwise(
               "lang": F.col("lang"), "source": F.col("source")}
 MIX_WEIGHTS = {("long",): 3.0, ("short",): 2.0, **{(x, "en"): 3.0 for x in ("long", "short")}}
 
+#: A third of all documents is kept out of training, to measure on.
+HELD_OUT = F.pmod(F.crc32(F.col("doc_id").cast("string")), F.lit(3)) == 1
+
 
 def near_copy_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Components of documents that share 85 % of their 4-word shingles."""
@@ -53,3 +57,18 @@ def training_mix(spark: SparkSession, folder: str) -> DataFrame:
 def token_ids(spark: SparkSession, folder: str) -> DataFrame:
     """All documents as token ids, written to an archive and read back."""
     return token_archive.archive_and_check(open_table(spark, folder, "documents"), token_archive.default_tokenizer())
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """A toxicity score for every document, learnt from two thirds of the labels."""
+    documents = open_table(spark, folder, "documents")
+    index = toxicity.learn(documents, open_table(spark, folder, "labels").where(~HELD_OUT))
+    return toxicity.score_toxicity(documents, index).select(
+        "doc_id", HELD_OUT.alias("held_out"), "score", (F.col("score") >= 0.7).cast("int").alias("predicted"), "evidence")
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """The language of every document, learnt from two thirds of them."""
+    documents = open_table(spark, folder, "documents")
+    found = language.identify_languages(documents, language.learn(documents.where(~HELD_OUT)))
+    return found.select("doc_id", HELD_OUT.alias("held_out"), F.col("lang").alias("lang_pred"), "score")
