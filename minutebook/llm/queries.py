@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from minutebook.llm import (decontaminate, inner_products, language, mixture, near_copies, repeated_text, token_archive,
-                            toxicity)
+from minutebook.llm import (decontaminate, inner_products, language, mixture, near_copies, personal_data, repeated_text,
+                            token_archive, toxicity)
 from minutebook.llm.storage import open_table
 
 #: The training mix: levels from the root, and the weights of what doesn't weigh 1.
@@ -72,3 +72,19 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     documents = open_table(spark, folder, "documents")
     found = language.identify_languages(documents, language.learn(documents.where(~HELD_OUT)))
     return found.select("doc_id", HELD_OUT.alias("held_out"), F.col("lang").alias("lang_pred"), "score")
+
+
+def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
+    """Where each document holds e-mail and IP addresses, cards and phones."""
+    documents = open_table(spark, folder, "documents")
+    found = personal_data.find_personal_data(documents, personal_data.learn(documents))
+
+    def listed(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["first"], s["last"])), ",")
+
+    def number_of(kind: str) -> Column:
+        return F.size(F.filter(base, lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    base = F.filter("spans", lambda s: s["by_pattern"])
+    counts = [number_of(k) for k in personal_data.KINDS]
+    return found.select("doc_id", *counts, F.sha2(listed(base), 256).alias("base_sha256"), listed(F.col("spans")).alias("spans"))
