@@ -57,13 +57,13 @@ def leaf_budgets(leaves: DataFrame, levels: list[str], weights: dict[tuple[str |
     return tree.withColumnRenamed("parent", "leaf").select("leaf", "budget")
 
 
-def mix_sources(documents: DataFrame, levels: dict[str, Column], weights: dict[tuple[str | None, ...], float],
+def mix_sources(documents: DataFrame, levels: dict[str, str], weights: dict[tuple[str | None, ...], float],
                 share: float = 0.5, max_epochs: int = 4, seed: int = 0, tokens: Column | None = None) -> DataFrame:
     """``documents`` chosen to match ``weights``, with all their columns, once
     for every epoch that takes them.
 
-    ``levels`` names the tree's levels from the root and says how to get them
-    from a document; a null name is a node of its own.  ``weights``: by the
+    ``levels`` names the tree's levels from the root, each with the SQL
+    expression that gets it from a document; a null name is a node of its own.  ``weights``: by the
     path from the root; nodes not named weigh 1, those of weight 0 get
     nothing.  The budget is ``share`` of the corpus, in ``tokens`` (a quarter
     of a text's bytes, unless given).  A leaf repeats its documents at most
@@ -71,9 +71,9 @@ def mix_sources(documents: DataFrame, levels: dict[str, Column], weights: dict[t
     """
     names = [f"level_{i}" for i in range(len(levels))]
     size = F.ceil(F.octet_length(F.col("text").cast("string")) / 4) if tokens is None else tokens
-    leaf = F.to_json(F.array(*(x.cast("string") for x in levels.values())))
+    leaf = F.to_json(F.array(*(F.expr(x).cast("string") for x in levels.values())))
     identity = F.xxhash64("doc_id", F.col("text").cast("string"))
-    rows = keep(documents.select(*(x.cast("string").alias(n) for n, x in zip(names, levels.values())),
+    rows = keep(documents.select(*(F.expr(x).cast("string").alias(n) for n, x in zip(names, levels.values())),
                                  identity.alias("id"), F.coalesce(size, F.lit(0)).cast("double").alias("tokens")),
                 "document-sizes")
     leaves = keep(rows.groupBy(*names).agg(F.sum("tokens").alias("supply")), "leaf-sizes")

@@ -10,12 +10,12 @@ from minutebook.llm import (decontaminate, inner_products, language, mixture, ne
 from minutebook.llm.storage import open_table
 
 #: The training mix: levels from the root, and the weights of what doesn't weigh 1.
-MIX_LEVELS = {"domain": F.when(F.char_length("text") >= 2000, "long").otherwise("short"),
-              "lang": F.col("lang"), "source": F.col("source")}
+MIX_LEVELS = {"domain": "if(char_length(text) >= 2000, 'long', 'short')", "lang": "lang", "source": "source"}
 MIX_WEIGHTS = {("long",): 3.0, ("short",): 2.0, **{(x, "en"): 3.0 for x in ("long", "short")}}
 
 #: A third of all documents is kept out of training, to measure on.
-HELD_OUT = F.pmod(F.crc32(F.col("doc_id").cast("string")), F.lit(3)) == 1
+HELD_OUT = "crc32(cast(doc_id AS string)) % 3 = 1"
+LEARNT_FROM = f"NOT ({HELD_OUT})"
 
 
 def near_copy_groups(spark: SparkSession, folder: str) -> DataFrame:
@@ -50,7 +50,7 @@ def closest_vectors(spark: SparkSession, folder: str) -> DataFrame:
 def training_mix(spark: SparkSession, folder: str) -> DataFrame:
     """Half of the corpus's tokens, mixed to the target weights."""
     mixed = mixture.mix_sources(open_table(spark, folder, "documents"), MIX_LEVELS, MIX_WEIGHTS, share=0.5)
-    return mixed.select("doc_id", *(x.alias(n) for n, x in MIX_LEVELS.items()),
+    return mixed.select("doc_id", *(F.expr(x).alias(n) for n, x in MIX_LEVELS.items()),
                         F.ceil(F.octet_length("text") / 4).alias("tokens"))
 
 
@@ -62,16 +62,16 @@ def token_ids(spark: SparkSession, folder: str) -> DataFrame:
 def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     """A toxicity score for every document, learnt from two thirds of the labels."""
     documents = open_table(spark, folder, "documents")
-    index = toxicity.learn(documents, open_table(spark, folder, "labels").where(~HELD_OUT))
+    index = toxicity.learn(documents, open_table(spark, folder, "labels").where(LEARNT_FROM))
     return toxicity.score_toxicity(documents, index).select(
-        "doc_id", HELD_OUT.alias("held_out"), "score", (F.col("score") >= 0.7).cast("int").alias("predicted"), "evidence")
+        "doc_id", F.expr(HELD_OUT).alias("held_out"), "score", (F.col("score") >= 0.7).cast("int").alias("predicted"), "evidence")
 
 
 def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     """The language of every document, learnt from two thirds of them."""
     documents = open_table(spark, folder, "documents")
-    found = language.identify_languages(documents, language.learn(documents.where(~HELD_OUT)))
-    return found.select("doc_id", HELD_OUT.alias("held_out"), F.col("lang").alias("lang_pred"), "score")
+    found = language.identify_languages(documents, language.learn(documents.where(LEARNT_FROM)))
+    return found.select("doc_id", F.expr(HELD_OUT).alias("held_out"), F.col("lang").alias("lang_pred"), "score")
 
 
 def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
