@@ -10,13 +10,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from minutebook.llm import decontaminate, mixture, near_copies, token_archive, toxicity
-from minutebook.llm.queries import HELD_OUT, MIX_LEVELS, MIX_WEIGHTS
+from minutebook.llm.queries import LEARNT_FROM, MIX_LEVELS, MIX_WEIGHTS
 from minutebook.llm.storage import keep, open_table
 
 
 def without_toxic_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents with a toxicity score below 0.7."""
-    labels = open_table(spark, sf_dir, "labels").where(~HELD_OUT)
+    labels = open_table(spark, sf_dir, "labels").where(LEARNT_FROM)
     return toxicity.remove_toxic(docs, toxicity.learn(docs, labels), 0.7)
 
 
