@@ -46,7 +46,7 @@ def count_marks(examples: DataFrame) -> DataFrame:
             labels = batch.column(1).to_numpy()
             for part in textops.text_slices(batch.column(0)):
                 words, rows = text_words(part, hasher)
-                before = np.append(np.uint64(0), words[:-1])
+                before = np.append(np.uint64(0), words)[:len(words)]
                 before[rows[:-1][rows[:-1] < len(words)]] = 0
                 toxic = np.repeat(labels[part.first:part.last], np.diff(rows))
                 found = np.unique(np.stack([words.view(np.int64), before.view(np.int64), toxic], 1), axis=0)
