@@ -13,8 +13,9 @@ def components(edges: DataFrame, label: str = "components") -> DataFrame:
     a component is named by its smallest node.
 
     Each round hangs every node's larger neighbours, then its smaller ones and
-    the node itself, onto the smallest node around it, which leaves a star for each component after a number of rounds that grows with
-    the logarithm of its size.  Rounds aggregate with ``min``, so a node with
+    the node itself, onto the smallest node around it, which leaves a star for
+    each component after a number of rounds that grows with the logarithm of
+    its size.  Rounds aggregate with ``min``, so a node with
     very many neighbours is never gathered in one task.  Each round is
     written to the shared folder.
     """

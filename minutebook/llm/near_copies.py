@@ -5,10 +5,10 @@ a threshold; a document's component is everything it reaches through links.
 
 1. Every text becomes its set of shingle hashes.  Documents with one and the
    same set are one class from here on, however many copies there are.
-2. A set's hash range is cut into bins; the smallest hashes of four bins form
-   a key.  Classes that share a key get into one family (a connected component
-   of classes and keys).  Two sets of similarity 0.85 share none of the 38
-   keys about once in 10**12 pairs, which is the chance of missing a link.
+2. Sets get keys such that similar ones share at least one: parts of small
+   sets, bins of large ones (where two sets of similarity 0.85 share none
+   about once in 10**12 pairs).  Classes that share a key get into one family
+   (a connected component of classes and keys).
 3. Each family is searched with a signature tree.  Its nodes hold the OR of
    the bitmaps below them and the range of set sizes; a traversal of pairs of
    nodes drops those whose largest possible overlap is too small, and counts
@@ -20,12 +20,13 @@ a threshold; a document's component is everything it reaches through links.
 
 from __future__ import annotations
 
+import bisect
 from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from minutebook.llm import textops
@@ -35,6 +36,8 @@ from minutebook.llm.storage import keep
 WORD_BYTES = ~textops.byte_class((0x20, 0x20), (0x09, 0x0D))
 BINS, BINS_PER_KEY = 152, 4
 BIN_STARTS = (np.arange(BINS, dtype=np.float64) / BINS * 2.0 ** 64).astype(np.uint64)
+#: Sets up to this size are cut into parts, in several ways if there are few.
+SMALL_SET, LEAST_KEYS = 250, 20
 LEAF_DOCS, TREE_DOCS, SHARED_DOCS = 32, 4096, 32
 BITMAP_BITS = 2048
 
@@ -57,15 +60,51 @@ def shingle_sets(part: textops.Slice, hasher: textops.SpanHasher, size: int) ->
             yield hashes[:0]
 
 
-def family_keys(found: np.ndarray) -> np.ndarray:
-    """A set's keys: one for every four bins, 0 where all four are empty."""
-    edges = np.append(found.searchsorted(BIN_STARTS), len(found))
-    least = np.where(edges[:-1] < edges[1:], found[np.minimum(edges[:-1], len(found) - 1)], 0)
-    groups = least.reshape(-1, BINS_PER_KEY)
-    number = np.arange(1, len(groups) + 1, dtype=np.uint64)
-    keys = textops.mix((groups * textops.ORDER_VALUES[:BINS_PER_KEY]).sum(1, dtype=np.uint64) + number)
-    keys[~groups.any(1)] = 0
-    return keys.view(np.int64)
+class FamilyKeys:
+    """Keys of sets: two sets that reach the similarity share at least one.
+
+    Small sets are cut into more parts than they can have differences, so some
+    part is the same in both; a key names a part's whole content.  The number
+    of parts depends on the size class of the larger set of a pair, so each
+    set has the keys of its own class and of the next one.  As an equal part
+    may be empty, few parts are cut in several ways.  In large sets, the
+    smallest hashes of ``BINS_PER_KEY`` bins form a key.
+    """
+
+    def __init__(self, similarity: float):
+        self.tops = [1]
+        while self.tops[-1] < SMALL_SET:
+            self.tops.append(max(self.tops[-1] + 1, int(self.tops[-1] / similarity + 1e-9)))
+        differ = 2 * (1 - similarity) / (1 + similarity)
+        self.parts = [int(differ * top + 1e-9) + 1 for top in self.tops]
+        self.cuts = [-(-LEAST_KEYS // n) if n > 1 else 1 for n in self.parts]
+        self.least_large = similarity * self.tops[-1]
+
+    def of(self, found: np.ndarray) -> np.ndarray:
+        first = bisect.bisect_left(self.tops, len(found))
+        keys = [self._of_parts(found, k) for k in range(first, min(first + 2, len(self.tops)))]
+        if len(found) >= self.least_large:
+            keys.append(self._of_bins(found))
+        return np.concatenate(keys).view(np.int64)
+
+    def _of_parts(self, found: np.ndarray, size_class: int) -> np.ndarray:
+        parts, sums = self.parts[size_class], []
+        edges = (np.arange(1, parts) / parts * 2.0 ** 64).astype(np.uint64)
+        for cut in range(self.cuts[size_class]):
+            turned = np.sort(found * textops.ORDER_VALUES[cut]) if cut else found
+            before = np.append(np.uint64(0), np.cumsum(textops.mix(turned), dtype=np.uint64))
+            sums.append(np.diff(before[np.concatenate([[0], turned.searchsorted(edges), [len(found)]])]))
+        sums = np.concatenate(sums)
+        number = np.arange(1, len(sums) + 1, dtype=np.uint64) + np.uint64((size_class + 1) << 32)
+        return textops.mix(sums + number * textops.ORDER_VALUES[8])[sums > 0]
+
+    def _of_bins(self, found: np.ndarray) -> np.ndarray:
+        edges = np.append(found.searchsorted(BIN_STARTS), len(found))
+        least = np.where(edges[:-1] < edges[1:], found[np.minimum(edges[:-1], len(found) - 1)], 0)
+        groups = least.reshape(-1, BINS_PER_KEY)
+        number = np.arange(1, len(groups) + 1, dtype=np.uint64)
+        keys = textops.mix((groups * textops.ORDER_VALUES[:BINS_PER_KEY]).sum(1, dtype=np.uint64) + number)
+        return keys[groups.any(1)]
 
 
 def set_name(found: np.ndarray) -> int:
@@ -74,18 +113,18 @@ def set_name(found: np.ndarray) -> int:
     return int(textops.mix(np.array([total + np.uint64(len(found))]))[0].view(np.int64))
 
 
-def describe_sets(documents: DataFrame, size: int) -> DataFrame:
+def describe_sets(documents: DataFrame, size: int, percent: int) -> DataFrame:
     """``doc_id, n_shingles, set_id, keys`` for every document (``set_id`` and
     ``keys`` are null for an empty set)."""
     def describe(batches):
-        hasher = textops.SpanHasher(textops.LOWER_VALUES)
+        hasher, own = textops.SpanHasher(textops.LOWER_VALUES), FamilyKeys(percent / 100)
         for batch in batches:
             counts, names, keys = [], [], []
             for part in textops.text_slices(batch.column(1)):
                 for found in shingle_sets(part, hasher, size):
                     counts.append(len(found))
                     names.append(set_name(found) if len(found) else None)
-                    keys.append(family_keys(found) if len(found) else None)
+                    keys.append(own.of(found) if len(found) else None)
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), pa.array(counts, pa.int64()), pa.array(names, pa.int64()),
                  pa.array(keys, pa.list_(pa.int64()))], ["doc_id", "n_shingles", "set_id", "keys"])
@@ -97,7 +136,7 @@ def describe_sets(documents: DataFrame, size: int) -> DataFrame:
 def families(sets: DataFrame) -> DataFrame:
     """``set_id, family`` for every set that shares a key with another one."""
     entries = (sets.where("set_id is not null").groupBy("set_id").agg(F.first("keys").alias("keys"))
-               .select("set_id", F.explode("keys").alias("key")).where("key <> 0"))
+               .select("set_id", F.explode("keys").alias("key")))
     shared = (entries.groupBy("key").agg(F.min("set_id").alias("b"), F.max("set_id").alias("top"))
               .where("b <> top").select("key", "b"))
     edges = entries.join(shared, "key").select(F.col("set_id").alias("a"), "b").where("a <> b")
@@ -215,47 +254,33 @@ def linked(members: DataFrame, percent: int) -> DataFrame:
 
 def join_families(members: DataFrame, percent: int) -> DataFrame:
     """``node, component`` over the sets that link with another one.
-    ``members``: ``family, set_id, shingles``."""
-    sizes = members.groupBy("family").agg(F.count("*").alias("n"))
-    trees = F.ceil(F.col("n") / TREE_DOCS).cast("int")
-    dealt = members.join(sizes.withColumn("trees", trees).drop("n"), "family")
+    ``members``: ``family``, ``n`` (sets in the family), ``set_id, shingles``."""
+    dealt = members.withColumn("trees", F.ceil(F.col("n") / TREE_DOCS).cast("int"))
     place = F.pmod(F.xxhash64("set_id", F.lit(1)), F.col("trees")).cast("int")
-    single = dealt.where("trees = 1").withColumn("tree", F.lit(0))
-    large = dealt.where("trees > 1")
     # Sets that all trees of a large family share tie the trees' components together.
-    rank = F.row_number().over(Window.partitionBy("family").orderBy("set_id"))
-    ties = (large.select("family", "set_id").withColumn("rank", rank).where(F.col("rank") <= SHARED_DOCS)
-            .select("set_id"))
-    shared = (large.join(ties, "set_id", "left_semi")
-              .withColumn("tree", F.explode(F.sequence(F.lit(0), F.col("trees") - 1))))
-    spread = large.join(ties, "set_id", "left_anti").withColumn("tree", place)
-    known = F.col("set_id").alias("known")
-    links = keep(linked(single.unionByName(spread).unionByName(shared)
-                        .select("family", "tree", "set_id", known, "shingles"), percent), "links")
+    shared = F.pmod(F.xxhash64("set_id", F.lit(3)), F.col("n")) < SHARED_DOCS
+    trees = F.when(shared, F.sequence(F.lit(0), F.col("trees") - 1)).otherwise(F.array(place))
+    columns = ["family", "tree", "set_id", "known", "shingles"]
+    links = keep(linked(dealt.withColumn("tree", F.explode(trees)).withColumn("known", F.col("set_id"))
+                        .select(columns), percent), "links")
     found = components(links, "linked")
+    large = dealt.where("trees > 1")
     if large.isEmpty():
         return found
+    # Whatever isn't in a family's largest component yet is searched against all of the family.
     state = keep(large.join(found, F.col("set_id") == F.col("node"), "left")
                  .select("family", "set_id", "trees", "shingles",
                          F.coalesce("component", "set_id").alias("known")), "large-families")
     counts = state.groupBy("family", "known").count()
-    main = counts.groupBy("family").agg(F.max(F.struct("count", "known")).alias("m")).select(
-        "family", F.col("m.known").alias("main"))
-    rest = state.join(main, "family").where("known <> main").drop("main")
-    groups = F.ceil(F.col("rest") / TREE_DOCS).cast("int")
-    per = rest.groupBy("family").agg(F.count("*").alias("rest")).select("family", groups.alias("groups"))
+    main = counts.groupBy("family").agg(F.max(F.struct("count", "known")).alias("m"), F.sum("count").alias("n")).select(
+        "family", F.col("m.known").alias("main"), F.ceil((F.col("n") - F.col("m.count")) / TREE_DOCS).cast("int").alias("groups"))
+    parts = state.join(main, "family").where("groups > 0")
+    group = F.pmod(F.xxhash64("set_id", F.lit(2)), F.col("groups")).cast("int")
     # Tree g * trees + t holds group g of the rest and part t of the family.
-    parts = (state.join(per, "family")
-             .withColumn("tree", F.explode(F.transform(
-                 F.sequence(F.lit(0), F.col("groups") - 1), lambda g: g * F.col("trees") + place))))
-    copies = (rest.join(per, "family")
-              .withColumn("group", F.pmod(F.xxhash64("set_id", F.lit(2)), F.col("groups")).cast("int"))
-              .withColumn("tree", F.explode(F.transform(
-                  F.sequence(F.lit(0), F.col("trees") - 1),
-                  lambda t: F.col("group") * F.col("trees") + t))))
-    columns = ["family", "tree", "set_id", "known", "shingles"]
-    more = linked(parts.select(columns).unionByName(copies.select(columns))
-                  .dropDuplicates(["family", "tree", "set_id"]), percent)
+    as_part = F.transform(F.sequence(F.lit(0), F.col("groups") - 1), lambda g: g * F.col("trees") + place)
+    as_rest = F.transform(F.sequence(F.lit(0), F.col("trees") - 1), lambda t: group * F.col("trees") + t)
+    trees = F.when(F.col("known") == F.col("main"), as_part).otherwise(F.array_union(as_part, as_rest))
+    more = linked(parts.withColumn("tree", F.explode(trees)).select(columns), percent)
     joined = state.select(F.col("set_id").alias("a"), F.col("known").alias("b"))
     return components(links.unionByName(joined).unionByName(more), "linked")
 
@@ -272,28 +297,30 @@ def near_copy_components(documents: DataFrame, size: int = 5, percent: int = 80)
     ``doc_id`` gets the component of its text, which is null if no other
     document is in it.
     """
-    sets = keep(describe_sets(documents, size), "shingle-sets")
+    sets = keep(describe_sets(documents, size, percent), "shingle-sets")
     family = keep(families(sets), "set-families")
     one_each = (sets.join(family, "set_id").where("doc_id is not null")
                 .groupBy("set_id", "family").agg(F.min("doc_id").alias("doc_id")))
-    chosen = keep(one_each, "set-documents")
+    sizes = one_each.groupBy("family").agg(F.count("*").alias("n"))
+    chosen = keep(one_each.join(sizes, "family").select("doc_id", "set_id", "family", "n"), "set-documents")
 
     def shingles(batches):
         hasher = textops.SpanHasher(textops.LOWER_VALUES)
         for batch in batches:
-            for part in textops.text_slices(batch.column(2), 8 * textops.SLICE_BYTES):
-                found = [x.tobytes() for x in shingle_sets(part, hasher, size)]
-                names = [set_name(np.frombuffer(x, np.uint64)) if x else None for x in found]
+            for part in textops.text_slices(batch.column(3), 8 * textops.SLICE_BYTES):
+                found = list(shingle_sets(part, hasher, size))
+                own = [set_name(x) if len(x) else None for x in found]
                 rows = slice(part.first, part.last)
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column(0)[rows], batch.column(1)[rows], pa.array(names, pa.int64()),
-                     pa.array(found, pa.binary())], ["family", "set_id", "own", "shingles"])
+                    [*(batch.column(i)[rows] for i in range(3)), pa.array(own, pa.int64()),
+                     pa.array([x.tobytes() for x in found], pa.binary())], ["family", "n", "set_id", "own", "shingles"])
 
     texts = documents.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).join(chosen, "doc_id")
-    members = (texts.select("family", "set_id", "text")
-               .mapInArrow(shingles, "family long, set_id long, own long, shingles binary")
+    # Rows that share a document's id but not its text have another set.
+    members = (texts.select("family", "n", "set_id", "text")
+               .mapInArrow(shingles, "family long, n long, set_id long, own long, shingles binary")
                .where("own = set_id").drop("own"))
-    found = join_families(keep(members, "family-members").dropDuplicates(["set_id"]), percent)
+    found = join_families(keep(members, "family-members"), percent)
     named = (sets.where("set_id is not null").groupBy("set_id").agg(F.min("doc_id").alias("least"))
              .join(found, F.col("set_id") == F.col("node"), "left")
              .select("set_id", "least", F.coalesce("component", "set_id").alias("component")))
