@@ -144,10 +144,16 @@ def describe_texts(documents: DataFrame, length: int) -> DataFrame:
                 for found in find_stretches(part, hasher, length):
                     rows.append(found.rows + part.first)
                     anchors.append(found.anchors)
-            starts = np.searchsorted(np.concatenate(rows), np.arange(len(at))).astype(np.int32)
+            rows, anchors = np.concatenate(rows), np.concatenate(anchors)
+            order = np.lexsort((anchors, rows))
+            rows, anchors = rows[order], anchors[order]
+            # An anchor is listed twice at most for each text: that tells already that it repeats.
+            third = (rows[2:] == rows[:-2]) & (anchors[2:] == anchors[:-2])
+            rows, anchors = (x[np.append([True, True], ~third)[:len(x)]] for x in (rows, anchors))
+            starts = np.searchsorted(rows, np.arange(len(at))).astype(np.int32)
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), batch.column(2), pa.array(np.diff(at)), pa.array(digests, pa.string()),
-                 pa.ListArray.from_arrays(pa.array(starts), pa.array(np.concatenate(anchors)))],
+                 pa.ListArray.from_arrays(pa.array(starts), pa.array(anchors))],
                 ["doc_id", "text_id", "n_bytes", "digest", "anchors"])
 
     return named(documents).mapInArrow(
