@@ -16,6 +16,7 @@ _OUTER_SPACE = r"^\s+|\s+$"
 # as stored) is summed as a decimal, so totals do not depend on summation
 # order or partitioning, and are rounded once.
 EXACT = "decimal(38,10)"
+HUGE = 1e15
 
 
 def _col(c) -> Column:
@@ -52,9 +53,19 @@ def exact_minutes(quantity="quantity", minutes="minutes") -> Column:
     return line_minutes(quantity, minutes).cast(EXACT)
 
 
+def exact_sum(value: Column) -> Column:
+    """The sum of ``value`` as a double: exact where every value fits a
+    decimal; values beyond ``HUGE`` (a mistyped quantity) are added as doubles."""
+    huge = ~(F.abs(value) < HUGE)
+    exact = F.sum(F.when(~huge, value.cast(EXACT))).cast("double")
+    rest = F.sum(F.when(huge, value.cast("double")))
+    return F.when(rest.isNull(), exact).otherwise(F.coalesce(exact, F.lit(0.0)) + rest)
+
+
 def round_half_away(c, scale: int = 3) -> Column:
     """Round to ``scale`` decimals, halves away from zero, returned as DOUBLE.
 
     The value is rounded as a decimal, so 0.3125 -> 0.313 and -0.3125 -> -0.313.
     """
-    return F.round(_col(c).cast(EXACT), scale).cast("double")
+    value = _col(c)
+    return F.coalesce(F.round(value.try_cast(EXACT), scale).cast("double"), value.cast("double"))

@@ -15,7 +15,7 @@ import re
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from minutebook.functions.numbers import EXACT, exact_minutes, line_minutes, round_half_away
+from minutebook.functions.numbers import exact_minutes, exact_sum, line_minutes, round_half_away
 from minutebook.functions.timeparse import month_key, ntz_literal, parse_iso_date
 
 _FORM_DATE = re.compile(r"\d{4}-\d{1,2}-\d{1,2}")
@@ -100,13 +100,13 @@ def minutes_by_engineer(joined: DataFrame, *extra_keys: str) -> DataFrame:
     """
     keys = [*extra_keys, "engineer"]
     return (joined.groupBy(*keys)
-            .agg(round_half_away(F.sum(exact_minutes())).alias("total_minutes")))
+            .agg(round_half_away(exact_sum(line_minutes())).alias("total_minutes")))
 
 
 def round_minutes(joined: DataFrame) -> DataFrame:
     """Per engineer: ``raw`` exact sum of line minutes and its rounded total."""
     return (joined.groupBy("engineer")
-            .agg(F.sum(exact_minutes()).alias("_raw"))
+            .agg(exact_sum(line_minutes()).alias("_raw"))
             .select("engineer", F.col("_raw").cast("double").alias("raw"),
                     round_half_away("_raw").alias("total_minutes")))
 
@@ -186,12 +186,12 @@ def engineer_service_mix(joined: DataFrame) -> DataFrame:
     w = Window.partitionBy("engineer")
     grouped = (joined.groupBy("engineer", "work")
                .agg(F.count(F.lit(1)).alias("n_lines"),
-                    F.sum(F.col("quantity").cast(EXACT)).alias("_q"),
-                    F.sum(exact_minutes()).alias("_m")))
+                    exact_sum(F.col("quantity")).alias("_q"),
+                    exact_sum(line_minutes()).alias("_m")))
     total = F.sum("_m").over(w)
     return grouped.select(
         "engineer", "work", "n_lines",
-        F.col("_q").cast("double").alias("quantity"),
+        F.col("_q").alias("quantity"),
         round_half_away("_m").alias("total_minutes"),
         round_half_away(F.when(total != 0, F.col("_m").cast("double") / total.cast("double")), 4)
         .alias("share"))
@@ -216,8 +216,8 @@ def ticket_minutes(ledger: DataFrame, catalog: DataFrame) -> DataFrame:
                  F.countDistinct("engineer").alias("n_engineers"),
                  F.min("worked_at").alias("first_work_at"),
                  F.max("worked_at").alias("last_work_at"),
-                 F.sum(F.col("amount").cast(EXACT)).alias("_a"),
-                 F.sum(exact_minutes()).alias("_m"))
+                 exact_sum(F.col("amount")).alias("_a"),
+                 exact_sum(line_minutes()).alias("_m"))
             .select("order_id", "n_lines", "n_uncatalogued", "n_engineers",
                     "first_work_at", "last_work_at",
                     round_half_away("_a", 2).alias("amount"),

@@ -144,9 +144,12 @@ def apply_work_log_exports(store: Store, files: DataFrame, work_rows: DataFrame,
             continue
         as_of = period_first_day(row["period"])
         touched = sorted(set(months[export_id]) | {as_of.strftime("%Y-%m")})
-        apply_export(store, files, work_rows, export_id, as_of, null_keys, validated=True,
-                     staged=read_staged(store, path, export_id), months=touched)
-        store.log_load(export_id, KIND_WORK_LOG, "applied", as_of.isoformat())
+        # A label of its own: once logged, no replay opens it again.
+        apply_export(store, files, work_rows, export_id, as_of, null_keys,
+                     label=f"replay-{export_id}", validated=True,
+                     staged=read_staged(store, path, export_id), months=touched,
+                     after=lambda e=export_id, d=as_of: store.log_load(
+                         e, KIND_WORK_LOG, "applied", d.isoformat()))
         done.append((export_id, "applied"))
         if after_each is not None:
             after_each(export_id, as_of)

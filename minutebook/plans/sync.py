@@ -129,7 +129,7 @@ def sync_export(stored: DataFrame, files: DataFrame, rows: DataFrame, export_id:
 def apply_export(store: Store, files: DataFrame, rows: DataFrame, export_id: int,
                  as_of, null_keys: str = "distinct", label: str | None = None,
                  validated: bool = False, staged: DataFrame | None = None,
-                 months: list[str] | None = None) -> list[str]:
+                 months: list[str] | None = None, after=None) -> list[str]:
     """Sync one work-log export into the stored ledger; returns the months
     rewritten.  An invalid export raises :class:`RefusedExport` before any
     write (``validated=True`` skips the check for an export already known
@@ -139,15 +139,17 @@ def apply_export(store: Store, files: DataFrame, rows: DataFrame, export_id: int
     :func:`stage_snapshot`) and ``months`` the months they touch, when a
     caller staged many exports in one pass.
 
-    The result is staged under ``label`` before it is published.  When a
-    complete staged result of that label already exists (a run stopped
-    after staging), it is published again instead of being recomputed, so
-    a replay never applies a snapshot twice.
+    Every call is a load of its own, computed from the ledger as it is then.
+    Only where the last load of that ``label`` stopped between staging its
+    result and its end is that result published again, so that a replay
+    never applies a snapshot twice.  ``after()`` runs once the result is
+    published and belongs to the load (a replay logs the export there).
     """
     label = label or f"ledger-{export_id}"
-    staged_dir = store.staging_dir(label)
-    if store.staged_complete(staged_dir):
-        return store.publish_staged(staged_dir, store.staged_months(staged_dir))
+    load = store.open_load(label)
+    if store.staged_complete(load):
+        months = store.staged_months(load)
+        return _publish(store, load, months, after)
     own = staged is None
     if own:
         listing, erows = export_rows(files, rows, export_id)
@@ -162,12 +164,20 @@ def apply_export(store: Store, files: DataFrame, rows: DataFrame, export_id: int
         # key check; cached once instead of computed twice.
         kept = delete_vanished(stored, staged, as_of).persist()
         try:
-            store.publish_months(insert_or_ignore(kept, staged, null_keys), months, label)
+            store.stage_months(insert_or_ignore(kept, staged, null_keys), months, load)
         finally:
             kept.unpersist()
     finally:
         if own:
             staged.unpersist()
+    return _publish(store, load, months, after)
+
+
+def _publish(store: Store, load: str, months: list[str], after) -> list[str]:
+    store.publish_staged(load, months)
+    if after is not None:
+        after()
+    store.finish_load(load)
     return months
 
 

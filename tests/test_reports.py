@@ -165,3 +165,10 @@ def test_ticket_minutes_counts_uncatalogued_and_skips_ticketless(small):
            for r in rp.ticket_minutes(ledger, catalog).collect()}
     assert got == {"1": (1, 0, None, 30.0), "2": (1, 0, 10.0, 15.0), "3": (1, 0, None, 30.0),
                    "4": (1, 0, None, 30.0), "9": (1, 1, None, None), "8": (1, 0, None, -12.5)}
+
+
+def test_one_huge_quantity_does_not_stop_a_report(spark):
+    rows = [("a", 1e30, 2.0), ("a", 1.0, 2.0), ("b", 0.5, 0.625)]
+    joined = spark.createDataFrame(rows, "engineer string, quantity double, minutes double")
+    found = {r["engineer"]: r["total_minutes"] for r in rp.minutes_by_engineer(joined).collect()}
+    assert found == {"a": 2e30, "b": 0.313}

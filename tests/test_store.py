@@ -126,6 +126,65 @@ def test_staged_result_is_republished_not_reapplied(tables):
     assert as_bag(store.ledger().collect()) == after_one
 
 
+@pytest.fixture(params=["static", "dynamic"])
+def overwrite_mode(spark, request):
+    """Both modes in which a session may overwrite partitions."""
+    key = "spark.sql.sources.partitionOverwriteMode"
+    before = spark.conf.get(key)
+    spark.conf.set(key, request.param)
+    yield
+    spark.conf.set(key, before)
+
+
+def test_each_sync_is_computed_from_the_ledger_as_it_is(tables, overwrite_mode):
+    """A sync after a truncation doesn't bring deleted rows back."""
+    _, summary = first_exports(tables)
+    r = next(r for r in summary if not r["n_offences"] and r["period"])
+    store = store_of(tables, "again")
+    args = (store, tables.export_files, tables.work_log_rows, int(r["export_id"]), period_first_day(r["period"]))
+    sy.apply_export(*args)
+    store.truncate_ledger()
+    sy.apply_export(*args)
+    fresh = Store.fresh(store.spark, "only")
+    sy.apply_export(fresh, *args[1:])
+    assert as_bag(store.ledger().collect()) == as_bag(fresh.ledger().collect())
+
+
+def test_load_stopped_before_its_log_line_is_published_again(tables, overwrite_mode):
+    _, summary = first_exports(tables)
+    r = next(r for r in summary if not r["n_offences"] and r["period"])
+    store = store_of(tables, "unlogged")
+    args = (store, tables.export_files, tables.work_log_rows, int(r["export_id"]), period_first_day(r["period"]))
+
+    def stop():
+        raise Stop
+
+    with pytest.raises(Stop):
+        sy.apply_export(*args, after=stop)
+    published = as_bag(store.ledger().collect())
+    sy.apply_export(*args)  # the same load again: rows without a ticket are not inserted twice
+    assert as_bag(store.ledger().collect()) == published
+    sy.apply_export(*args)  # a load of its own
+    assert sum(as_bag(store.ledger().collect()).values()) >= sum(published.values())
+
+
+def test_upserting_an_older_catalog_again_keeps_later_services(tables):
+    ids = [int(r["export_id"]) for r in rpl.catalog_exports(tables.export_files).orderBy("exported_at").collect()]
+    store = Store.fresh(tables.spark, "catalogs")
+    services = set()
+    for export_id in (ids[0], ids[-1], ids[0]):
+        sy.apply_catalog_export(store, tables.export_files, tables.catalog_rows, export_id)
+        now = {r["work"] for r in store.catalog().collect()}
+        assert services <= now
+        services = now
+
+
+def test_store_without_location_keeps_its_log(tables):
+    store = Store.fresh(tables.spark, "located")
+    store.log_load(7, "work_log", "applied")
+    assert Store(tables.spark, store.database).logged_exports("work_log") == {7}
+
+
 def test_stream_applies_in_order_and_restarts(spark, tables, tmp_path_factory):
     listing, summary = first_exports(tables)
     want = model_replay(tables, summary)
