@@ -293,7 +293,7 @@ def catalog_updates_by_export(catalog_rows: DataFrame,
             .select("export_id", F.col("name").alias("work"), F.col("_l.minutes").alias("minutes")))
 
 
-def catalog_history(updates: DataFrame, exports: DataFrame) -> DataFrame:
+def catalog_history(updates: DataFrame, exports: DataFrame, stored: DataFrame | None = None) -> DataFrame:
     """Each export's updates with what the catalog held for the name just
     before that export: ``export_id, exported_at, work, old_minutes, minutes``.
 
@@ -301,12 +301,19 @@ def catalog_history(updates: DataFrame, exports: DataFrame) -> DataFrame:
     export are those of the latest earlier export that listed the name.  A
     window per name over export order finds them, so every export's effect
     is known without applying the exports one after another.  A window
-    partition holds one row per export listing that name.
+    partition holds one row per export listing that name.  ``stored`` is the
+    catalog before the first export (``work, minutes``; empty if not given).
     """
     w = Window.partitionBy("work").orderBy("exported_at", "export_id")
-    return (updates.join(exports.select("export_id", "exported_at"), "export_id", "inner")
+    listed = (updates.join(exports.select("export_id", "exported_at"), "export_id", "inner")
+              .select("export_id", "exported_at", "work",
+                      F.lag("minutes").over(w).alias("old_minutes"), "minutes"))
+    if stored is None:
+        return listed
+    held = stored.select("work", F.col("minutes").alias("held"))
+    return (listed.join(held, "work", "left")
             .select("export_id", "exported_at", "work",
-                    F.lag("minutes").over(w).alias("old_minutes"), "minutes"))
+                    F.coalesce("old_minutes", "held").alias("old_minutes"), "minutes"))
 
 
 def catalog_changes(history: DataFrame) -> DataFrame:

@@ -382,7 +382,7 @@ def catalog_changes(spark: SparkSession, folder: str) -> DataFrame:
     t = Tables(spark, folder)
     rows = nz.catalog_seq(t.export_files.where(F.col("kind") == KIND_CATALOG), t.catalog_rows)
     history = rc.catalog_history(rc.catalog_updates_by_export(rows, DEFAULT_CATEGORY),
-                                 rpl.catalog_exports(t.export_files))
+                                 rpl.catalog_exports(t.export_files), t.service_catalog)
     return rc.catalog_changes(history)
 
 

@@ -553,10 +553,11 @@ updates AS (
     FROM prefix WHERE name IS NOT NULL) WHERE rn = 1),
 history AS (
   SELECT u.export_id, e.exported_at, u.work, u.minutes,
-         lag(u.minutes) OVER (PARTITION BY u.work
-                             ORDER BY e.exported_at NULLS FIRST, u.export_id)
-           AS old_minutes
-  FROM updates u JOIN exports e USING (export_id))
+         coalesce(lag(u.minutes) OVER (PARTITION BY u.work
+                                      ORDER BY e.exported_at NULLS FIRST, u.export_id),
+                  s.minutes) AS old_minutes
+  FROM updates u JOIN exports e USING (export_id)
+  LEFT JOIN service_catalog s ON s.work = u.work)
 SELECT export_id, exported_at, work,
        CASE WHEN old_minutes IS NULL THEN 'added' ELSE 'changed' END AS change,
        old_minutes, minutes AS new_minutes, minutes - old_minutes AS delta
