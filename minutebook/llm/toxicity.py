@@ -1,19 +1,20 @@
 """Scoring texts for toxicity by their nearest labelled examples.
 
-Texts are TF-IDF vectors over the word stems that mark toxic examples, plus
-one component for all other words.  A stem's marks are counted by the different
-words it follows, so many copies of one text say no more than one of them.
-The nearest examples by exact cosine come from an inverted index that knows
-the largest weight in each block of postings and skips blocks that can't
-reach the nearest ones so far.  Near examples vote with more weight.
+Texts are TF-IDF vectors over the stems of all their words.  A term weighs more the larger its share of toxic examples is against that of
+the others, so a few marked words count in a long text too.  The nearest
+examples by exact cosine come from an inverted index; its most frequent terms
+are dense columns, multiplied for many texts at once.  Near examples vote with
+more weight.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator, Sequence
 from typing import Any
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -23,151 +24,146 @@ from minutebook.llm.rows import TextWork, describe_texts, filter_texts
 WORD_BYTES = textops.byte_class((0x41, 0x5A), (0x61, 0x7A), (0x80, 0xFF))
 #: Words count by their first bytes, so that their endings don't matter.
 STEM_BYTES = 6
-#: Labelled rows to learn from at most, and words in the vectors at most.
-EXAMPLES, TERMS = 20_000, 512
-#: The least log-likelihood ratio of a word that marks toxic texts.
-LEAST_RATIO = 25.0
-NEIGHBOURS, BLOCK = 15, 64
-FILTER_BITS = 22
+#: Labelled rows to learn from at most.
+EXAMPLES = 20_000
+#: Nearest examples that vote, and the most frequent terms in dense columns.
+NEIGHBOURS, BLOCK = 15, 512
+#: Texts that are compared at once.
+TEXTS = 64
+BUCKET_BITS, UNSEEN_BITS = 22, 20
 RESULTS = "score double, evidence array<struct<doc_id: long, similarity: double, toxic: double>>"
 
 
-def text_words(part: textops.Slice, hasher: textops.SpanHasher) -> tuple[np.ndarray, np.ndarray]:
+def text_terms(part: textops.Slice, hasher: textops.SpanHasher) -> tuple[np.ndarray, np.ndarray]:
+    """The hashes of all word stems of a slice, and the row of each."""
     words = textops.find_words(part, WORD_BYTES)
     ends = np.minimum(words.ends, words.starts + STEM_BYTES)
-    return hasher.spans(hasher.sums(part.data), words.starts, ends), words.rows
-
-
-def count_marks(examples: DataFrame) -> DataFrame:
-    """``term, toxic, n``: how many different words come before ``term``."""
-    def pairs(batches):
-        hasher = textops.SpanHasher(textops.LOWER_VALUES)
-        for batch in batches:
-            labels = batch.column(1).to_numpy()
-            for part in textops.text_slices(batch.column(0)):
-                words, rows = text_words(part, hasher)
-                before = np.append(np.uint64(0), words)[:len(words)]
-                before[rows[:-1][rows[:-1] < len(words)]] = 0
-                toxic = np.repeat(labels[part.first:part.last], np.diff(rows))
-                found = np.unique(np.stack([words.view(np.int64), before.view(np.int64), toxic], 1), axis=0)
-                yield pa.RecordBatch.from_arrays([pa.array(x) for x in found.T.copy()], ["term", "before", "toxic"])
-
-    return (examples.select("text", "toxic").mapInArrow(pairs, "term long, before long, toxic long")
-            .distinct().groupBy("term", "toxic").agg(F.count("*").alias("n")))
-
-
-def choose_terms(marks: DataFrame) -> np.ndarray:
-    """The words that occur in toxic examples far more than by chance."""
-    total = {r["toxic"]: r["n"] for r in marks.groupBy("toxic").agg(F.sum("n").alias("n")).collect()}
-    share = total.get(1, 0) / max(1, sum(total.values()))
-    if not 0 < share < 1:
-        return np.zeros(0, np.uint64)
-    toxic = F.sum(F.when(F.col("toxic") == 1, F.col("n")).otherwise(0))
-    both = marks.groupBy("term").agg(toxic.alias("k"), F.sum("n").alias("n")).where("2 * k >= n")
-    clean = F.col("n") - F.col("k")
-    ratio = 2 * (F.col("k") * F.log(F.col("k") / F.col("n") / share)
-                 + F.when(clean > 0, clean * F.log(clean / F.col("n") / (1 - share))).otherwise(0))
-    best = both.withColumn("ratio", ratio).where(F.col("ratio") >= LEAST_RATIO).orderBy(F.desc("ratio"), "term")
-    return np.sort(np.array([r["term"] for r in best.limit(TERMS).collect()], np.int64).view(np.uint64))
+    row = np.repeat(np.arange(len(part.starts) - 1), np.diff(words.rows))
+    return hasher.spans(hasher.sums(part.data), words.starts, ends), row
+
+
+def runs(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct values of ``keys``, sorted, and how often each occurs."""
+    keys = np.sort(keys)
+    first = np.flatnonzero(np.append(True, keys[1:] != keys[:-1])[:len(keys)])
+    return keys[first], np.diff(np.append(first, len(keys)))
 
 
 class TermCounter:
-    """Counts the chosen words in every row of a slice."""
+    """Counts the terms of every text by their places in a sorted vocabulary.
+    Terms outside it get places beyond its end."""
 
     def __init__(self, terms: np.ndarray):
-        self.terms, self.hasher = terms, textops.SpanHasher(textops.LOWER_VALUES)
-        self.may = np.zeros(1 << FILTER_BITS, bool)
-        self.may[terms >> np.uint64(64 - FILTER_BITS)] = True
-
-    def count(self, part: textops.Slice) -> dict[int, list[tuple[int, int]]]:
-        """``row: [(term, count), ...]`` for the rows that have any."""
-        words, rows = text_words(part, self.hasher)
-        at = np.flatnonzero(self.may[words >> np.uint64(64 - FILTER_BITS)])
-        found: dict[int, list[tuple[int, int]]] = {}
-        if len(at) and len(self.terms):
-            term = np.minimum(np.searchsorted(self.terms, words[at]), len(self.terms) - 1)
-            real = self.terms[term] == words[at]
-            row = np.searchsorted(rows, at[real], "right") - 1
-            keys, counts = np.unique(row * len(self.terms) + term[real], return_counts=True)
-            for key, n in zip(keys.tolist(), counts.tolist()):
-                found.setdefault(key // len(self.terms), []).append((key % len(self.terms), n))
-        return found
+        self.hasher, self.size = textops.SpanHasher(textops.LOWER_VALUES), len(terms)
+        self.terms = np.append(terms, np.uint64(2**64 - 1))
+        starts = np.arange(1 << BUCKET_BITS, dtype=np.uint64) << np.uint64(64 - BUCKET_BITS)
+        self.buckets = np.searchsorted(terms, starts)
+        self.deepest = int(np.diff(np.append(self.buckets, len(terms))).max())
+
+    def places(self, hashes: np.ndarray) -> np.ndarray:
+        at = self.buckets[hashes >> np.uint64(64 - BUCKET_BITS)]
+        for _ in range(self.deepest):
+            at += self.terms[at] < hashes
+        unseen = (hashes & np.uint64((1 << UNSEEN_BITS) - 1)).astype(np.int64) + self.size
+        return np.where((self.terms[at] == hashes) & (at < self.size), at, unseen)
+
+    def count(self, texts: pa.Array) -> Iterator[np.ndarray]:
+        """``(place, count)`` pairs for one text after another."""
+        width = self.size + (1 << UNSEEN_BITS)
+        for part in textops.text_slices(texts):
+            hashes, row = text_terms(part, self.hasher)
+            keys, counts = runs(row * width + self.places(hashes))
+            pairs = np.stack([keys % width, counts], 1)
+            yield from np.split(pairs, np.searchsorted(keys, np.arange(1, part.last - part.first) * width))
 
 
 class ExampleIndex:
-    """Postings of all examples, in blocks with their largest weights.
-    Examples with one vector are one entry with its share of toxic ones."""
-
-    def __init__(self, terms: np.ndarray, examples: list[tuple[int, int, tuple[tuple[int, int], ...]]]):
-        self.terms = terms
-        groups: dict[tuple, list[tuple[int, int]]] = {}
-        for doc_id, toxic, counts in examples:
-            groups.setdefault(counts, []).append((doc_id, toxic))
-        # Similar vectors side by side keep the blocks' largest weights low elsewhere.
-        vectors = sorted(groups)
-        self.sizes = np.array([len(groups[v]) for v in vectors])
-        self.toxic = np.array([sum(t for _, t in groups[v]) for v in vectors]) / np.maximum(1, self.sizes)
-        self.ids = [min(groups[v])[0] for v in vectors]
-        with_term = np.zeros(len(terms) + 1)
-        for v in vectors:
-            with_term[[t for t, _ in v]] += len(groups[v])
-        with_term[-1] = len(examples)
-        self.idf = np.log((len(examples) + 1) / (with_term + 1)) + 1
-        postings: dict[int, list[tuple[int, float]]] = {}
-        for place, v in enumerate(vectors):
-            for term, weight in self.weigh(v):
-                postings.setdefault(term, []).append((place, weight))
-        blocks = -(-len(vectors) // BLOCK)
-        self.postings = {}
-        for term, pairs in postings.items():
-            places, weights = np.array([p for p, _ in pairs]), np.array([w for _, w in pairs])
-            most = np.zeros(blocks)
-            np.maximum.at(most, places // BLOCK, weights)
-            self.postings[term] = places, weights, most, np.searchsorted(places, np.arange(blocks + 1) * BLOCK)
-        self.blocks = blocks
-        self.known: dict[tuple, tuple[float, list[dict[str, Any]]]] = {}
-
-    def weigh(self, counts: tuple[tuple[int, int], ...]) -> list[tuple[int, float]]:
-        """The unit TF-IDF vector of a text; its last component stands for all
-        other words."""
-        raw = [(t, (1 + np.log(n)) * self.idf[t]) for t, n in counts] + [(len(self.terms), self.idf[-1])]
-        length = np.sqrt(sum(w * w for _, w in raw))
-        return [(t, w / length) for t, w in raw]
-
-    def nearest(self, counts: tuple[tuple[int, int], ...]) -> tuple[np.ndarray, np.ndarray]:
-        """The entries that hold the ``NEIGHBOURS`` nearest examples, nearest
-        first, all of equal similarity included, and their cosines."""
-        query = [(w, self.postings[t]) for t, w in self.weigh(counts) if t in self.postings]
-        bounds = sum(w * most for w, (_, _, most, _) in query)
-        places, cosines, least = np.zeros(0, np.int64), np.zeros(0), -1.0
-        for block in np.argsort(-bounds, kind="stable").tolist():
-            if bounds[block] < least - 1e-9:
-                break
-            sums = np.zeros(min(BLOCK, len(self.sizes) - block * BLOCK))
-            for w, (at, weights, _, edges) in query:
-                own = slice(edges[block], edges[block + 1])
-                sums[at[own] - block * BLOCK] += w * weights[own]
-            places = np.append(places, np.arange(len(sums)) + block * BLOCK)
-            cosines = np.append(cosines, sums)
-            order = np.lexsort((places, -cosines))
-            so_far = np.cumsum(self.sizes[places[order]])
-            if so_far[-1] >= NEIGHBOURS:
-                least = cosines[order[np.searchsorted(so_far, NEIGHBOURS)]]
-                order = order[cosines[order] >= least - 1e-9]
-            places, cosines = places[order], cosines[order]
-        return places, cosines
-
-    def score(self, counts: tuple[tuple[int, int], ...]) -> tuple[float, list[dict[str, Any]]]:
-        """The weighted share of toxic examples among the nearest, and three of them."""
-        if counts not in self.known:
-            if not len(self.sizes):
-                return 0.0, []
-            places, cosines = self.nearest(counts)
-            votes = self.sizes[places] / (0.01 + np.sqrt(np.maximum(0, 2 - 2 * cosines)))
-            evidence = [{"doc_id": self.ids[p], "similarity": float(c), "toxic": float(self.toxic[p])}
-                        for p, c in zip(places[:3].tolist(), cosines)]
-            self.known[counts] = float(votes @ self.toxic[places] / votes.sum()), evidence
-        return self.known[counts]
+    """The vectors of all examples by term: ``terms`` are the sorted hashes of
+    the vocabulary, ``examples`` rows of id, mark and ``(place, count)`` pairs."""
+
+    def __init__(self, terms: np.ndarray, examples: Sequence[tuple[int, int, Any]]):
+        self.terms, self.ids = terms, np.array([e[0] for e in examples], np.int64)
+        self.toxic = np.array([e[1] for e in examples], np.float64)
+        vectors = [np.asarray(e[2], np.int32).reshape(-1, 2) for e in examples]
+        example = np.repeat(np.arange(len(vectors), dtype=np.int32), [len(v) for v in vectors])
+        term, count = np.concatenate([np.zeros((0, 2), np.int32), *vectors]).T
+        n, n_toxic = len(vectors), self.toxic.sum()
+        # The last weight is that of a term which no example has.
+        having = np.bincount(term, minlength=len(terms) + 1)
+        toxic = np.bincount(term[self.toxic[example] > 0], minlength=len(terms) + 1)
+        share, other = (toxic + 1) / (n_toxic + 2), (having - toxic + 1) / (n - n_toxic + 2)
+        self.weights = (np.log((n + 1) / (having + 1)) + 1) * share / other
+        weight = ((1 + np.log(count)) * self.weights[term]).astype(np.float32)
+        weight /= np.sqrt(np.bincount(example, weight.astype(np.float64) ** 2, n))[example]
+        frequent = np.argsort(-having[:-1], kind="stable")[:BLOCK]
+        self.column = np.full(len(terms) + 1, -1, np.int32)
+        self.column[frequent] = np.arange(len(frequent))
+        self.dense = np.zeros((len(frequent), n))
+        own = self.column[term] >= 0
+        self.dense[self.column[term[own]], example[own]] = weight[own]
+        order = np.flatnonzero(~own)
+        order = order[np.argsort(term[order], kind="stable")]
+        self.examples, self.values = example[order], weight[order]
+        self.edges = np.append(0, np.cumsum(np.where(self.column[:-1] < 0, having[:-1], 0)))
+
+    def cosines(self, texts: Sequence[np.ndarray]) -> np.ndarray:
+        """The cosine of every text with every example."""
+        dense, rest = np.zeros((len(texts), len(self.dense))), []
+        for row, pairs in enumerate(texts):
+            term = np.minimum(pairs[:, 0], len(self.terms))
+            weight = (1 + np.log(pairs[:, 1])) * self.weights[term]
+            weight /= np.sqrt(weight @ weight) or 1
+            column = self.column[term]
+            dense[row, column[column >= 0]] = weight[column >= 0]
+            own = (column < 0) & (term < len(self.terms))
+            rest.append((term[own], weight[own]))
+        out = dense @ self.dense
+        for row, (term, weight) in enumerate(rest):
+            if len(term):
+                first, last = self.edges[term], self.edges[term + 1]
+                parts = [slice(a, b) for a, b in zip(first.tolist(), last.tolist())]
+                values = np.concatenate([self.values[p] for p in parts]) * np.repeat(weight, last - first)
+                out[row] += np.bincount(np.concatenate([self.examples[p] for p in parts]), values, out.shape[1])
+        return np.minimum(1, out.round(7))
+
+    def score_all(self, texts: Sequence[np.ndarray]) -> Iterator[tuple[float, list[dict[str, Any]]]]:
+        """For each text the weighted share of toxic ones among the nearest
+        examples, all of equal similarity included, and three of them.
+        Examples that share no term with it have no vote."""
+        for start in range(0, len(texts), TEXTS):
+            for cosines in self.cosines(texts[start:start + TEXTS]):
+                least = np.partition(cosines, -NEIGHBOURS)[-NEIGHBOURS] if len(cosines) > NEIGHBOURS else 0
+                near = np.flatnonzero((cosines >= least) & (cosines > 0))
+                near = near[np.lexsort((self.ids[near], -cosines[near]))]
+                if not len(near):
+                    yield 0.0, []
+                    continue
+                found = cosines[near]
+                votes = 1 / (0.01 + np.sqrt(2 - 2 * found))
+                yield float(votes @ self.toxic[near] / votes.sum()), [
+                    {"doc_id": int(self.ids[p]), "similarity": float(c), "toxic": float(self.toxic[p])}
+                    for p, c in zip(near[:3], found)]
+
+    def score(self, counts: Any) -> tuple[float, list[dict[str, Any]]]:
+        """The score of one text, given as ``(place, count)`` pairs."""
+        return next(self.score_all([np.asarray(counts, np.int64).reshape(-1, 2)]))
+
+
+def example_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """``doc_id, toxic, terms, counts`` from ``doc_id, toxic, text``."""
+    hasher = textops.SpanHasher(textops.LOWER_VALUES)
+    for batch in batches:
+        for part in textops.text_slices(batch.column(2)):
+            hashes, row = text_terms(part, hasher)
+            hashes = hashes[np.argsort(row, kind="stable")]
+            edges = np.searchsorted(np.sort(row), np.arange(part.last - part.first + 1))
+            found = [runs(hashes[a:b]) for a, b in zip(edges[:-1], edges[1:])]
+            own = slice(part.first, part.last)
+            yield pa.RecordBatch.from_arrays(
+                [batch.column(0)[own], batch.column(1)[own],
+                 pa.array([t.view(np.int64) for t, _ in found], pa.list_(pa.int64())),
+                 pa.array([n.astype(np.int32) for _, n in found], pa.list_(pa.int32()))],
+                ["doc_id", "toxic", "terms", "counts"])
 
 
 def learn(documents: DataFrame, labels: DataFrame) -> ExampleIndex:
@@ -177,31 +173,22 @@ def learn(documents: DataFrame, labels: DataFrame) -> ExampleIndex:
     own = (labels.select(F.col("doc_id").cast("long"), F.col("toxic").cast("long")).where("toxic in (0, 1)")
            .groupBy("doc_id").agg(F.max("toxic").alias("toxic")).orderBy(F.xxhash64("doc_id"), "doc_id").limit(EXAMPLES))
     examples = (documents.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
-                .join(F.broadcast(own), "doc_id"))
-    terms = choose_terms(count_marks(examples))
-
-    def vectors(batches):
-        counter = TermCounter(terms)
-        for batch in batches:
-            out: list[list[int]] = [[] for _ in range(batch.num_rows)]
-            for part in textops.text_slices(batch.column(2)):
-                for row, counts in counter.count(part).items():
-                    out[part.first + row] = [x for pair in counts for x in pair]
-            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(out, pa.list_(pa.int64()))],
-                                             ["doc_id", "toxic", "counts"])
-
-    rows = examples.select("doc_id", "toxic", "text").mapInArrow(vectors, "doc_id long, toxic long, counts array<long>")
-    return ExampleIndex(terms, sorted((r[0], r[1], tuple(zip(r[2][::2], r[2][1::2]))) for r in rows.collect()))
+                .join(F.broadcast(own), "doc_id").select("doc_id", "toxic", "text"))
+    rows = examples.mapInArrow(example_terms, "doc_id long, toxic long, terms array<long>, counts array<int>").toArrow()
+    ids, toxic = (rows.column(i).to_pylist() for i in (0, 1))
+    sizes = pc.list_value_length(rows.column(2)).to_numpy()
+    found, counts = (pc.list_flatten(rows.column(i)).to_numpy() for i in (2, 3))
+    terms = runs(found.view(np.uint64))[0]
+    pairs = np.stack([np.searchsorted(terms, found.view(np.uint64)).astype(np.int32), counts], 1)
+    vectors = np.split(pairs, np.cumsum(sizes)[:-1]) if len(sizes) else []
+    return ExampleIndex(terms, sorted(zip(ids, toxic, vectors), key=lambda e: e[:2]))
 
 
 def score_work(index: ExampleIndex) -> TextWork:
     counter = TermCounter(index.terms)
 
     def work(texts: pa.Array) -> list[pa.Array]:
-        found = [index.score(())] * len(texts)
-        for part in textops.text_slices(texts):
-            for row, counts in counter.count(part).items():
-                found[part.first + row] = index.score(tuple(counts))
+        found = list(index.score_all(list(counter.count(texts))))
         near = pa.struct([("doc_id", pa.int64()), ("similarity", pa.float64()), ("toxic", pa.float64())])
         return [pa.array([s for s, _ in found], pa.float64()), pa.array([e for _, e in found], pa.list_(near))]
 
@@ -210,8 +197,8 @@ def score_work(index: ExampleIndex) -> TextWork:
 
 def score_toxicity(documents: DataFrame, index: ExampleIndex) -> DataFrame:
     """``doc_id, score`` (0 to 1) and ``evidence`` (the nearest examples) for
-    every row.  A text without any marked word, null and empty ones included,
-    has the score of examples without any; without examples scores are 0."""
+    every row.  A text that shares no word with any example, null and
+    empty ones included, has score 0 and no evidence."""
     sent = documents.sparkSession.sparkContext.broadcast(index)
     return describe_texts(documents, lambda: score_work(sent.value), RESULTS)
 

@@ -58,3 +58,18 @@ def test_empty_table(spark):
     assert toxicity.score_toxicity(empty(spark), toxicity.learn(empty(spark), labels)).count() == 0
     assert toxicity.remove_toxic(empty(spark), toxicity.learn(empty(spark), labels)).count() == 0
     assert language.identify_languages(empty(spark), language.learn(empty(spark))).count() == 0
+
+
+def nearest_examples(spark, examples, asked):
+    """The id of the nearest of ``examples`` (text and mark) for each text."""
+    frame = documents(spark, [t for t, _ in examples] + asked)
+    labels = spark.createDataFrame([(i, mark) for i, (_, mark) in enumerate(examples)], "doc_id long, toxic int")
+    rows = toxicity.score_toxicity(frame, toxicity.learn(frame, labels)).where(f"doc_id >= {len(examples)}").collect()
+    return [r["evidence"][0]["doc_id"] if r["evidence"] else None for r in sorted(rows, key=lambda r: r["doc_id"])]
+
+
+def test_every_word_counts(spark):
+    """Rare words, words in one fixed phrase and clean words lead to their examples."""
+    examples = [(f"plain words in every text {'you utter blorf' if i < 3 else f'{i}garden'}", int(i < 3)) for i in range(40)]
+    examples += [("a quiet meadow", 0), ("a vile quux", 1)]
+    assert nearest_examples(spark, examples, ["utter blorf", "meadow", "quux", "zzz", ""]) == [0, 40, 41, None, None]
