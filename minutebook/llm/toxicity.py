@@ -1,6 +1,8 @@
 """Scoring texts for toxicity by their nearest labelled examples.
 
-Texts are TF-IDF vectors over the stems of all their words.  A term weighs more the larger its share of toxic examples is against that of
+Texts are TF-IDF vectors over all their words and the character n-grams inside
+them, which stand for endings, for compounds and for scripts without spaces.
+A term weighs more the larger its share of toxic examples is against that of
 the others, so a few marked words count in a long text too.  The nearest
 examples by exact cosine come from an inverted index; its most frequent terms
 are dense columns, multiplied for many texts at once.  Near examples vote with
@@ -22,8 +24,11 @@ from minutebook.llm import textops
 from minutebook.llm.rows import TextWork, describe_texts, filter_texts
 
 WORD_BYTES = textops.byte_class((0x41, 0x5A), (0x61, 0x7A), (0x80, 0xFF))
-#: Words count by their first bytes, so that their endings don't matter.
-STEM_BYTES = 6
+#: Characters in an n-gram; fewer where a character is a syllable or a word
+#: (those of three bytes and more in UTF-8).
+GRAM, WIDE_GRAM = 6, 2
+#: Tell n-grams at the start of a word, other n-grams and whole words apart.
+AT_START, INSIDE = np.uint64(0x9999), np.uint64(0x5555)
 #: Labelled rows to learn from at most.
 EXAMPLES = 20_000
 #: Nearest examples that vote, and the most frequent terms in dense columns.
@@ -35,11 +40,17 @@ RESULTS = "score double, evidence array<struct<doc_id: long, similarity: double,
 
 
 def text_terms(part: textops.Slice, hasher: textops.SpanHasher) -> tuple[np.ndarray, np.ndarray]:
-    """The hashes of all word stems of a slice, and the row of each."""
-    words = textops.find_words(part, WORD_BYTES)
-    ends = np.minimum(words.ends, words.starts + STEM_BYTES)
+    """The hashes of all words and n-grams of a slice, and the row of each."""
+    words, sums = textops.find_words(part, WORD_BYTES), hasher.sums(part.data)
     row = np.repeat(np.arange(len(part.starts) - 1), np.diff(words.rows))
-    return hasher.spans(hasher.sums(part.data), words.starts, ends), row
+    chars = np.flatnonzero(WORD_BYTES[part.data] & ((part.data & 0xC0) != 0x80))
+    word = np.searchsorted(words.starts, chars, "right") - 1
+    last = np.arange(len(chars)) + np.where(part.data[chars] >= 0xE0, WIDE_GRAM, GRAM) - 1
+    whole = np.flatnonzero(np.append(word, -1)[np.minimum(last, len(chars))] == word)
+    first, word, after = chars[whole], word[whole], last[whole] + 1
+    ends = np.minimum(np.append(chars, len(part.data))[after], words.ends[word])
+    grams = hasher.spans(sums, first, ends) ^ np.where(first == words.starts[word], AT_START, INSIDE)
+    return np.append(hasher.spans(sums, words.starts, words.ends), grams), np.append(row, row[word])
 
 
 def runs(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -197,7 +208,7 @@ def score_work(index: ExampleIndex) -> TextWork:
 
 def score_toxicity(documents: DataFrame, index: ExampleIndex) -> DataFrame:
     """``doc_id, score`` (0 to 1) and ``evidence`` (the nearest examples) for
-    every row.  A text that shares no word with any example, null and
+    every row.  A text that shares no word or n-gram with any example, null and
     empty ones included, has score 0 and no evidence."""
     sent = documents.sparkSession.sparkContext.broadcast(index)
     return describe_texts(documents, lambda: score_work(sent.value), RESULTS)

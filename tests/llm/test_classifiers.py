@@ -73,3 +73,12 @@ def test_every_word_counts(spark):
     examples = [(f"plain words in every text {'you utter blorf' if i < 3 else f'{i}garden'}", int(i < 3)) for i in range(40)]
     examples += [("a quiet meadow", 0), ("a vile quux", 1)]
     assert nearest_examples(spark, examples, ["utter blorf", "meadow", "quux", "zzz", ""]) == [0, 40, 41, None, None]
+
+
+def test_words_are_not_cut(spark):
+    """Words with one start differ; parts of words count in every script.
+    The texts are made up for this test."""
+    examples = [("это обычный текст", 0), ("это отвратительный текст", 1), ("今天天气很好我们去公园", 0), ("你这个大坏蛋快点走开", 1),
+                ("an international meeting", 0), ("an internecine brawl", 1)]
+    asked = ["отвратный", "обычные", "天气很好", "他是大坏蛋", "international", "internecine"]
+    assert nearest_examples(spark, examples, asked) == [1, 0, 2, 3, 4, 5]
