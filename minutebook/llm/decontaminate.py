@@ -14,11 +14,11 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from minutebook.llm import textops
-from minutebook.llm.rows import TextWork, describe_texts, filter_texts
+from minutebook.llm.rows import TextWork, add_results, filter_texts
 
 #: Digits, letters and every character beyond ASCII.
 WORD_BYTES = textops.byte_class((0x30, 0x39), (0x41, 0x5A), (0x61, 0x7A), (0x80, 0xFF))
@@ -150,6 +150,19 @@ def item_blocks(benchmark: DataFrame, size: int, item_bytes: int) -> Iterator[Te
         yield TestWindows([x[0] for x in own], [x[1] for x in own], size)
 
 
+def joined_results() -> list[Column]:
+    """The results of a row's earlier passes (``c2`` to ``c5``) and its latest."""
+    matches = F.concat("c5", "matches")
+    spans = F.array_sort(F.transform(matches, lambda m: F.struct(
+        m["first_word"].alias("first"), (m["first_word"] + m["n_words"]).alias("last"))))
+    start = F.struct(F.lit(0).cast("long").alias("n"), F.lit(0).cast("long").alias("last"))
+    hit = F.aggregate(spans, start, lambda done, s: F.struct(
+        (done["n"] + F.greatest(F.lit(0), s["last"] - F.greatest(done["last"], s["first"]))).alias("n"),
+        F.greatest(done["last"], s["last"]).alias("last")))
+    return [F.col("n_words"), hit["n"].alias("n_hit"), F.array_sort(F.array_union("c4", "items")).alias("items"),
+            matches.alias("matches")]
+
+
 def find_benchmark_text(documents: DataFrame, benchmark: DataFrame, size: int = 10,
                         item_bytes: int = ITEM_BYTES) -> DataFrame:
     """``doc_id, n_words, n_hit, items, matches`` for every document.
@@ -161,22 +174,14 @@ def find_benchmark_text(documents: DataFrame, benchmark: DataFrame, size: int =
     ``matches`` the longest verbatim matches and where they start.  A null or
     empty text has no words; an item without an id counts for ``n_hit`` and
     ``matches`` only.  Larger benchmarks take one pass for each block of
-    ``item_bytes``; ``n_hit`` then is the largest of the passes.
+    ``item_bytes`` over the same rows, which adds its matches to theirs.
     """
-    spark = documents.sparkSession
-    passes = []
-    for tests in item_blocks(benchmark, size, item_bytes):
-        sent = spark.sparkContext.broadcast(tests)
-        passes.append(describe_texts(documents, lambda sent=sent: search_work(sent.value), RESULTS))
-    if len(passes) == 1:
-        return passes[0]
-    every = passes[0]
-    for more in passes[1:]:
-        every = every.unionByName(more)
-    return every.groupBy("doc_id").agg(
-        F.max("n_words").alias("n_words"), F.max("n_hit").alias("n_hit"),
-        F.array_sort(F.array_distinct(F.flatten(F.collect_list("items")))).alias("items"),
-        F.flatten(F.collect_list("matches")).alias("matches"))
+    found = documents.select(F.col("doc_id").cast("long"), "text")
+    for number, tests in enumerate(item_blocks(benchmark, size, item_bytes)):
+        sent = documents.sparkSession.sparkContext.broadcast(tests)
+        more = add_results(found, lambda sent=sent: search_work(sent.value), RESULTS)
+        found = more if number == 0 else more.select("doc_id", "text", *joined_results())
+    return found.drop("text")
 
 
 def remove_benchmark_text(documents: DataFrame, benchmark: DataFrame, size: int = 10,

@@ -30,6 +30,12 @@ def _mapped(frame: DataFrame, start: Callable[[], TextWork], results: str) -> Da
     return plain.mapInArrow(run, schema)
 
 
+def add_results(documents: DataFrame, start: Callable[[], TextWork], results: str) -> DataFrame:
+    """``doc_id``, ``text``, the other columns of ``documents`` as ``c2, c3,
+    ...`` and ``results``, for a table that starts with these two columns."""
+    return _mapped(documents, start, results).withColumnsRenamed({"c0": "doc_id", "c1": "text"})
+
+
 def describe_texts(documents: DataFrame, start: Callable[[], TextWork], results: str) -> DataFrame:
     """``doc_id`` and ``results`` for every row.  ``start`` runs once in each
     task and returns the function for its batches."""

@@ -50,10 +50,7 @@ def test_every_window_is_found(spark, item_bytes):
     benchmark = spark.createDataFrame(items, "item_id long, text string")
     result = decontaminate.find_benchmark_text(documents(spark, texts), benchmark, 10, item_bytes)
     want = expected(list(enumerate(texts)), items, 10)
-    if item_bytes < 1000:  # the number of words hit is the largest of several passes then
-        assert {(r[0], r[1], r[3]) for r in found(result)} == {(r[0], r[1], r[3]) for r in want}
-    else:
-        assert found(result) == want
+    assert found(result) == want
     kept = decontaminate.remove_benchmark_text(documents(spark, texts), benchmark, 10, item_bytes)
     assert sorted(r["doc_id"] for r in kept.collect()) == sorted(r[0] for r in want if not r[2])
 
@@ -69,6 +66,14 @@ def test_whole_tables(spark, folder, request):
     assert Counter(tuple(r) for r in queries.benchmark_overlap(spark, folder).collect()) == want
 
 
+def test_rows_with_one_id_stay_apart(spark):
+    items = [(i, " ".join(words(12, 50 + i))) for i in range(6)]
+    rows = [(7, items[0][1]), (7, f"{items[1][1]} and {items[4][1]}"), (None, items[2][1]), (None, "nothing"), (7, None)]
+    result = decontaminate.find_benchmark_text(spark.createDataFrame(rows, "doc_id long, text string"),
+                                               spark.createDataFrame(items, "item_id long, text string"), 10, 100)
+    assert found(result) == expected(rows, items, 10)
+
+
 def test_empty_tables(spark):
     none = spark.createDataFrame([], "item_id long, text string")
     assert decontaminate.find_benchmark_text(empty(spark), none).count() == 0
