@@ -113,12 +113,17 @@ def first_bounds(ids: np.ndarray, vectors: np.ndarray, seed_ids: np.ndarray, see
     return least
 
 
+def finite(vectors: DataFrame, column: str) -> DataFrame:
+    """Rows whose ``column`` holds a list of finite numbers only."""
+    return vectors.where(F.col(column).isNotNull() & F.forall(
+        column, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf"))))
+
+
 def usable(vectors: DataFrame) -> DataFrame:
     """Rows with an id and finite components only, and their length."""
-    finite = F.forall("vector", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
     squares = F.aggregate("vector", F.lit(0.0), lambda total, x: total + x * x)
-    return (vectors.select(F.col("vec_id").cast("long"), F.col("vector").cast("array<double>"))
-            .where(F.col("vec_id").isNotNull() & F.col("vector").isNotNull() & finite)
+    typed = vectors.select(F.col("vec_id").cast("long"), F.col("vector").cast("array<double>"))
+    return (finite(typed, "vector").where(F.col("vec_id").isNotNull())
             .withColumn("length", F.sqrt(squares)))
 
 

@@ -42,7 +42,8 @@ def repeated_strings(spark: SparkSession, folder: str) -> DataFrame:
 
 def closest_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """The 5 largest inner products of every 50th vector, at 8-bit precision."""
-    vectors = open_table(spark, folder, "embeddings").select(
+    # floor() turns NaN and infinity into whole numbers.
+    vectors = inner_products.finite(open_table(spark, folder, "embeddings"), "embedding").select(
         "vec_id", F.transform("embedding", lambda x: F.floor(x.cast("double") * 256).cast("double")).alias("vector"))
     return inner_products.largest_inner_products(vectors, vectors.where("vec_id % 50 = 0"), 5)
 

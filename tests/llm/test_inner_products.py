@@ -5,6 +5,8 @@ from __future__ import annotations
 import math
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from corpora import read_rows
 
@@ -45,6 +47,16 @@ def test_whole_table(spark, small_dir):
     assert sorted(map(tuple, result.collect())) == expected(rows, lambda i: i % 50 == 0, 5)
 
 
+def test_vectors_that_are_not_finite_take_no_part(spark, tmp_path):
+    odd = [float("nan"), float("inf"), float("-inf"), None]
+    rows = [(i, [i / 64, 1 - i / 64, 0.5]) for i in range(60)] + [(100 + 25 * i, [x, 1.0, 1.0]) for i, x in enumerate(odd)]
+    pq.write_table(pa.table({"vec_id": [i for i, _ in rows], "embedding": pa.array(
+        [v for _, v in rows], pa.list_(pa.float32()))}), f"{tmp_path}/embeddings.parquet")
+    whole = [(i, [math.floor(256 * x) for x in v]) for i, v in rows if i < 100]
+    result = queries.closest_vectors(spark, str(tmp_path))
+    assert sorted(map(tuple, result.collect())) == expected(whole, lambda i: i % 50 == 0, 5)
+
+
 def test_odd_table_runs(spark, odd_dir):
     ranks = [r["rank"] for r in queries.closest_vectors(spark, odd_dir).collect()]
     assert ranks and set(ranks) <= {1, 2, 3, 4, 5}
