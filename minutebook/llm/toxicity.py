@@ -96,34 +96,41 @@ class ExampleIndex:
         self.terms, self.ids = terms, np.array([e[0] for e in examples], np.int64)
         self.toxic = np.array([e[1] for e in examples], np.float64)
         vectors = [np.asarray(e[2], np.int32).reshape(-1, 2) for e in examples]
-        example = np.repeat(np.arange(len(vectors), dtype=np.int32), [len(v) for v in vectors])
-        term, count = np.concatenate([np.zeros((0, 2), np.int32), *vectors]).T
         n, n_toxic = len(vectors), self.toxic.sum()
         # The last weight is that of a term which no example has.
-        having = np.bincount(term, minlength=len(terms) + 1)
-        toxic = np.bincount(term[self.toxic[example] > 0], minlength=len(terms) + 1)
+        having, toxic = np.zeros((2, len(terms) + 1), np.int64)
+        for pairs, mark in zip(vectors, self.toxic):
+            having[pairs[:, 0]] += 1
+            toxic[pairs[:, 0]] += mark > 0
         share, other = (toxic + 1) / (n_toxic + 2), (having - toxic + 1) / (n - n_toxic + 2)
         self.weights = (np.log((n + 1) / (having + 1)) + 1) * share / other
-        weight = ((1 + np.log(count)) * self.weights[term]).astype(np.float32)
-        weight /= np.sqrt(np.bincount(example, weight.astype(np.float64) ** 2, n))[example]
         frequent = np.argsort(-having[:-1], kind="stable")[:BLOCK]
         self.column = np.full(len(terms) + 1, -1, np.int32)
         self.column[frequent] = np.arange(len(frequent))
         self.dense = np.zeros((len(frequent), n))
-        own = self.column[term] >= 0
-        self.dense[self.column[term[own]], example[own]] = weight[own]
-        order = np.flatnonzero(~own)
-        order = order[np.argsort(term[order], kind="stable")]
-        self.examples, self.values = example[order], weight[order]
         self.edges = np.append(0, np.cumsum(np.where(self.column[:-1] < 0, having[:-1], 0)))
+        self.examples, self.values = np.zeros(self.edges[-1], np.int32), np.zeros(self.edges[-1], np.float32)
+        # Postings are filled in place: sorting them would take several times their memory.
+        free = self.edges.copy()
+        for example, pairs in enumerate(vectors):
+            term, weight = self.weigh(pairs)
+            column, weight = self.column[term], weight.astype(np.float32)
+            self.dense[column[column >= 0], example] = weight[column >= 0]
+            own = term[column < 0]
+            self.examples[free[own]], self.values[free[own]] = example, weight[column < 0]
+            free[own] += 1
+
+    def weigh(self, pairs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The terms of a text and its unit TF-IDF vector."""
+        term = np.minimum(pairs[:, 0], len(self.terms))
+        weight = (1 + np.log(pairs[:, 1])) * self.weights[term]
+        return term, weight / (np.sqrt(weight @ weight) or 1)
 
     def cosines(self, texts: Sequence[np.ndarray]) -> np.ndarray:
         """The cosine of every text with every example."""
         dense, rest = np.zeros((len(texts), len(self.dense))), []
         for row, pairs in enumerate(texts):
-            term = np.minimum(pairs[:, 0], len(self.terms))
-            weight = (1 + np.log(pairs[:, 1])) * self.weights[term]
-            weight /= np.sqrt(weight @ weight) or 1
+            term, weight = self.weigh(pairs)
             column = self.column[term]
             dense[row, column[column >= 0]] = weight[column >= 0]
             own = (column < 0) & (term < len(self.terms))
@@ -177,6 +184,10 @@ def example_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
                 ["doc_id", "toxic", "terms", "counts"])
 
 
+def flat(batch: pa.RecordBatch, column: int) -> np.ndarray:
+    return pc.list_flatten(batch.column(column)).to_numpy()
+
+
 def learn(documents: DataFrame, labels: DataFrame) -> ExampleIndex:
     """An index of at most ``EXAMPLES`` labelled documents, chosen by the hash
     of their ids.  ``labels``: ``doc_id`` and ``toxic`` (0 or 1; others and
@@ -185,14 +196,18 @@ def learn(documents: DataFrame, labels: DataFrame) -> ExampleIndex:
            .groupBy("doc_id").agg(F.max("toxic").alias("toxic")).orderBy(F.xxhash64("doc_id"), "doc_id").limit(EXAMPLES))
     examples = (documents.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
                 .join(F.broadcast(own), "doc_id").select("doc_id", "toxic", "text"))
-    rows = examples.mapInArrow(example_terms, "doc_id long, toxic long, terms array<long>, counts array<int>").toArrow()
-    ids, toxic = (rows.column(i).to_pylist() for i in (0, 1))
-    sizes = pc.list_value_length(rows.column(2)).to_numpy()
-    found, counts = (pc.list_flatten(rows.column(i)).to_numpy() for i in (2, 3))
-    terms = runs(found.view(np.uint64))[0]
-    pairs = np.stack([np.searchsorted(terms, found.view(np.uint64)).astype(np.int32), counts], 1)
-    vectors = np.split(pairs, np.cumsum(sizes)[:-1]) if len(sizes) else []
-    return ExampleIndex(terms, sorted(zip(ids, toxic, vectors), key=lambda e: e[:2]))
+    batches = examples.mapInArrow(
+        example_terms, "doc_id long, toxic long, terms array<long>, counts array<int>").toArrow().to_batches()
+    # One batch after another, as all terms at once would take several times the memory.
+    terms = runs(np.concatenate([np.zeros(0, np.uint64), *(runs(flat(b, 2).view(np.uint64))[0] for b in batches)]))[0]
+    found: list[tuple[int, int, np.ndarray]] = []
+    while batches:
+        batch = batches.pop()
+        places = np.searchsorted(terms, flat(batch, 2).view(np.uint64)).astype(np.int32)
+        ends = np.cumsum(pc.list_value_length(batch.column(2)).to_numpy())
+        vectors = np.split(np.stack([places, flat(batch, 3)], 1), ends[:-1])
+        found += zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), vectors)
+    return ExampleIndex(terms, sorted(found, key=lambda e: e[:2]))
 
 
 def score_work(index: ExampleIndex) -> TextWork:
