@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from minutebook.llm import (decontaminate, inner_products, language, mixture, near_copies, personal_data, repeated_text,
-                            token_archive, toxicity)
+from minutebook.llm import (decontaminate, filter_audit, hard_negatives, inner_products, language, mixture, near_copies,
+                            personal_data, pieces, repeated_text, token_archive, toxicity)
 from minutebook.llm.storage import open_table
 
 #: The training mix: levels from the root, and the weights of what doesn't weigh 1.
@@ -40,6 +40,15 @@ def repeated_strings(spark: SparkSession, folder: str) -> DataFrame:
                        F.coalesce(F.sha2("kept", 256), "digest").alias("kept_sha256"))
 
 
+def mined_negatives(embeddings: DataFrame) -> DataFrame:
+    """Three hard negatives for each of the 5 closest positives of every 50th
+    vector, at 8-bit precision."""
+    # floor() turns NaN and infinity into whole numbers.
+    vectors = inner_products.finite(embeddings, "embedding").select(
+        "vec_id", "label", F.transform("embedding", lambda x: F.floor(x.cast("double") * 256).cast("double")).alias("vector"))
+    return hard_negatives.hard_negatives(vectors, vectors.where("vec_id % 50 = 0"))
+
+
 def closest_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """The 5 largest inner products of every 50th vector, at 8-bit precision."""
     # floor() turns NaN and infinity into whole numbers.
@@ -60,6 +69,20 @@ def token_ids(spark: SparkSession, folder: str) -> DataFrame:
     return token_archive.archive_and_check(open_table(spark, folder, "documents"), token_archive.default_tokenizer())
 
 
+def piece_ids(spark: SparkSession, folder: str) -> DataFrame:
+    """All documents as SentencePiece ids, and the texts that these give."""
+    model = pieces.default_model()
+    coded = pieces.decode_pieces(pieces.encode_pieces(open_table(spark, folder, "documents"), model), model)
+    listed = F.array_join(F.transform("ids", lambda x: x.cast("string")), ",")
+    return coded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"), F.sha2(listed, 256).alias("ids_sha256"),
+                        F.sha2("text", 256).alias("decoded_sha256"))
+
+
+def filter_interactions(spark: SparkSession, folder: str) -> DataFrame:
+    """What five text filters remove in each order that they can run in."""
+    return filter_audit.audit_filters(spark, f"{folder.rstrip('/')}/documents.parquet", open_table(spark, folder, "labels"))
+
+
 def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     """A toxicity score for every document, learnt from two thirds of the labels."""
     documents = open_table(spark, folder, "documents")
