@@ -22,9 +22,8 @@ from minutebook.llm.inner_products import finite, matrix
 from minutebook.llm.storage import keep
 
 #: Candidates that one task sorts: at most, and at least where tasks would idle.
-GROUP_ROWS, LEAST_ROWS = 1 << 18, 1 << 12
+GROUP_ROWS, LEAST_ROWS = 1 << 18, 1 << 13
 FIRST_DEPTH = 32
-ROW = "group int, anchor boolean, vec_id long, label long, vector array<double>, positives array<struct<id: long, score: long>>"
 
 
 class Windows(NamedTuple):
@@ -38,48 +37,60 @@ class SortedLists:
     """Candidates of one group with a sorted list for each dimension."""
 
     def __init__(self, ids: np.ndarray, labels: np.ndarray, vectors: np.ndarray):
-        self.ids, self.labels, self.vectors = ids, labels, vectors
+        self.ids, self.labels = ids, labels
         self.order = np.stack([np.argsort(column, kind="stable").astype(np.int32) for column in vectors.T])
         self.largest = np.abs(vectors).max(initial=0)
-
-    def best(self, anchor: np.ndarray, wanted: np.ndarray, windows: Windows, k: int) -> list[np.ndarray]:
+        self.vectors = {np.dtype(np.float64): vectors}
+
+    def exact(self, anchor: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The vectors and ``anchor`` as the smallest type whose sums of these
+        whole numbers are exact."""
+        most = self.largest * np.abs(anchor).max(initial=0) * len(anchor)
+        kind = np.dtype(np.float32 if most < 2.0 ** 24 else np.float64 if most < 2.0 ** 53 else np.int64)
+        if kind not in self.vectors:
+            self.vectors[kind] = self.vectors[np.dtype(np.float64)].astype(kind)
+        return self.vectors[kind], anchor.astype(kind)
+
+    def best(self, anchor: np.ndarray, wanted: np.ndarray, windows: Windows, k: int) -> list[tuple[np.ndarray, np.ndarray]]:
         """For each window, the ``wanted`` rows with the ``k`` highest scores
-        in it, ties to smaller ids, and those scores as a second array."""
-        # Sums of whole numbers are exact as doubles up to 2**53.
-        small = self.largest * np.abs(anchor).max(initial=0) * len(anchor) < 2.0 ** 53
-        anchor = anchor if small else anchor.astype(np.int64)
-        n, seen = len(self.ids), ~wanted
+        in it, ties to smaller ids, and those scores."""
+        vectors, anchor = self.exact(anchor)
+        n, unseen, least = len(self.ids), wanted.copy(), min(windows.low, default=0)
         rising, falling = np.flatnonzero(anchor < 0), np.flatnonzero(anchor > 0)
         top = [(np.zeros(0, np.int64), np.zeros(0, np.int64)) for _ in windows.low]
-        depth, step = 0, FIRST_DEPTH
-        while depth < n:
+        all_scores, depth, step = None, 0, FIRST_DEPTH
+        while unseen.any():
             last = min(n, depth + step)
-            met = np.concatenate([self.order[rising, depth:last].ravel(), self.order[falling, n - last:n - depth].ravel()])
-            if not len(met):  # an anchor of zeros has no list to read
-                met, last = np.arange(n), n
-            new = np.unique(met[~seen[met]])
-            seen[new] = True
-            scores = self._scores(new, anchor)
-            stand = (self._scores(self.order[rising, last - 1], anchor, rising)
-                     + self._scores(self.order[falling, n - last], anchor, falling))
-            open_ = False
+            met = np.zeros(n, bool)
+            met[self.order[rising, depth:last]] = True
+            met[self.order[falling, n - last:n - depth]] = True
+            if last == n:  # a zero component has no list to read
+                met[:] = True
+            new = np.flatnonzero(met & unseen)
+            unseen[new] = False
+            # Many rows are read faster in one go than one by one.
+            if all_scores is None and 8 * len(new) > n:
+                all_scores = vectors @ anchor
+            scores = vectors[new] @ anchor if all_scores is None else all_scores[new]
+            stand = (vectors[self.order[rising, last - 1], rising] @ anchor[rising]
+                     + vectors[self.order[falling, n - last], falling] @ anchor[falling])
+            near = scores >= least
+            new, scores, open_ = new[near], scores[near].astype(np.int64), False
             for i, (low, high) in enumerate(zip(*windows)):
                 fits = (scores >= low) & (scores <= high)
-                rows, own = np.append(top[i][0], new[fits]), np.append(top[i][1], scores[fits].astype(np.int64))
-                first = np.lexsort((self.ids[rows], -own))[:k]
-                top[i] = rows[first], own[first]
-                open_ |= low <= high and stand >= (top[i][1][-1] if len(first) == k else low)
+                if fits.any():
+                    rows, own = np.append(top[i][0], new[fits]), np.append(top[i][1], scores[fits])
+                    if len(own) > k:  # whatever is below the k-th score can't stay
+                        may = own >= -np.partition(-own, k - 1)[k - 1]
+                        rows, own = rows[may], own[may]
+                    first = np.lexsort((self.ids[rows], -own))[:k]
+                    top[i] = rows[first], own[first]
+                open_ |= bool(low <= high and stand >= (top[i][1][-1] if len(top[i][1]) == k else low))
             if not open_:
                 break
             depth, step = last, 2 * step
         return top
 
-    def _scores(self, rows: np.ndarray, anchor: np.ndarray, dimensions: np.ndarray | None = None):
-        """Inner products of ``rows``; with ``dimensions``, the sum over one
-        component of each row."""
-        found = self.vectors[rows] if dimensions is None else self.vectors[rows, dimensions]
-        return found.astype(anchor.dtype) @ (anchor if dimensions is None else anchor[dimensions])
-
 
 def _search(k: int, share: tuple[int, int] | None):
     """The function over a partition's rows: each group's candidates, then
@@ -119,7 +130,7 @@ def _search(k: int, share: tuple[int, int] | None):
                     width = max(int(np.diff(p[2].offsets.to_numpy()).max(initial=0)) for p in parts)
                     once = np.append(True, names_[1:] != names_[:-1])
                     lists = SortedLists(names_[once], marks[once], np.concatenate([matrix(p[2], width) for p in parts])[once])
-                width = lists.vectors.shape[1]
+                width = len(lists.order)
                 own = matrix(vectors, max(width, int(np.diff(vectors.offsets.to_numpy()).max(initial=0))))[:, :width]
                 positives = batch.column(5).slice(first, last - first).to_pylist()
                 for i, row in enumerate(range(first, last)):
