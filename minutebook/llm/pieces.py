@@ -26,7 +26,7 @@ from minutebook.llm.rows import describe_texts
 MARKER = "\N{LOWER ONE EIGHTH BLOCK}"
 SPACE = 0x20
 #: Bytes of text, or number of ids, that share one table of distinct words.
-TABLE_BYTES, TABLE_IDS = 1 << 23, 1 << 21
+TABLE_BYTES, TABLE_IDS = 1 << 21, 1 << 19
 
 
 class Pieces:
@@ -124,6 +124,16 @@ def encode_pieces(documents: DataFrame, model: bytes) -> DataFrame:
     return describe_texts(documents, lambda: lambda texts: [pieces(model).encode(texts)], "ids array<int>")
 
 
+def encode_and_decode(documents: DataFrame, model: bytes) -> DataFrame:
+    """:func:`encode_pieces` with ``text``: what :func:`decode_pieces` makes of
+    the ids, in the same pass over the texts."""
+    def both(texts: pa.Array) -> list[pa.Array]:
+        ids = pieces(model).encode(texts)
+        return [ids, pieces(model).decode(ids)]
+
+    return describe_texts(documents, lambda: both, "ids array<int>, text string")
+
+
 def decode_pieces(encoded: DataFrame, model: bytes) -> DataFrame:
     """``encoded`` (``doc_id``, ``ids``) with ``text``: what
     ``SentencePieceProcessor.decode`` makes of ``ids``.  Null and empty lists

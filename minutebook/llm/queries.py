@@ -71,8 +71,7 @@ def token_ids(spark: SparkSession, folder: str) -> DataFrame:
 
 def piece_ids(spark: SparkSession, folder: str) -> DataFrame:
     """All documents as SentencePiece ids, and the texts that these give."""
-    model = pieces.default_model()
-    coded = pieces.decode_pieces(pieces.encode_pieces(open_table(spark, folder, "documents"), model), model)
+    coded = pieces.encode_and_decode(open_table(spark, folder, "documents"), pieces.default_model())
     listed = F.array_join(F.transform("ids", lambda x: x.cast("string")), ",")
     return coded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"), F.sha2(listed, 256).alias("ids_sha256"),
                         F.sha2("text", 256).alias("decoded_sha256"))
