@@ -1,7 +1,6 @@
 """Column expressions: every one runs inside the JVM (no Python UDFs)."""
 
 from minutebook.functions.numbers import (
-    exact_minutes,
     line_minutes,
     parse_decimal,
     parse_decimal_comma,
@@ -21,7 +20,7 @@ from minutebook.functions.timeparse import (
 )
 
 __all__ = [
-    "day_end", "day_start", "exact_minutes", "line_minutes", "month_key",
+    "day_end", "day_start", "line_minutes", "month_key",
     "parse_decimal", "parse_decimal_comma", "parse_iso_date",
     "parse_work_timestamp", "period_file_name", "period_of_file_name",
     "refresh_action", "refresh_load", "round_half_away", "timestamp_text",

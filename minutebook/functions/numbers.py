@@ -48,15 +48,15 @@ def line_minutes(quantity="quantity", minutes="minutes") -> Column:
     return _col(quantity) * _col(minutes)
 
 
-def exact_minutes(quantity="quantity", minutes="minutes") -> Column:
-    """quantity x minutes as a decimal, for exact, order-independent sums."""
-    return line_minutes(quantity, minutes).cast(EXACT)
+def is_huge(value: Column) -> Column:
+    """Whether ``value`` is too large for exact sums (a mistyped quantity)."""
+    return ~(F.abs(value) < HUGE)
 
 
 def exact_sum(value: Column) -> Column:
     """The sum of ``value`` as a double: exact where every value fits a
     decimal; values beyond ``HUGE`` (a mistyped quantity) are added as doubles."""
-    huge = ~(F.abs(value) < HUGE)
+    huge = is_huge(value)
     exact = F.sum(F.when(~huge, value.cast(EXACT))).cast("double")
     rest = F.sum(F.when(huge, value.cast("double")))
     return F.when(rest.isNull(), exact).otherwise(F.coalesce(exact, F.lit(0.0)) + rest)

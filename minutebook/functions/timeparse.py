@@ -72,11 +72,6 @@ def period_of_file_name(c) -> Column:
                            F.regexp_extract(c, _PERIOD_NAME, 2)))
 
 
-def period_start(period) -> Column:
-    """First day (DATE) of a ``MM-YYYY`` period."""
-    return F.try_to_date(_col(period), "MM-yyyy")
-
-
 def whole_second(c) -> Column:
     """A timestamp with its fraction of a second dropped (never rounded up)."""
     return F.date_trunc("second", _col(c)).cast("timestamp_ntz")
@@ -85,7 +80,7 @@ def whole_second(c) -> Column:
 def ntz_literal(value) -> Column:
     """A Python datetime as a TIMESTAMP_NTZ literal, built from its text so
     that no session or process time zone takes part."""
-    return F.lit(value.strftime("%Y-%m-%d %H:%M:%S")).cast("timestamp_ntz")
+    return F.lit(value.strftime("%Y-%m-%d %H:%M:%S.%f")).cast("timestamp_ntz")
 
 
 def date_literal(value) -> Column:

@@ -24,7 +24,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from minutebook.functions.numbers import parse_decimal
-from minutebook.functions.timeparse import date_literal, month_key
+from minutebook.functions.timeparse import date_literal
 from minutebook.operators.normalize import filter_category, filter_required
 from minutebook.schemas import DEFAULT_CATEGORY, IDENTITY_KEY, LEDGER_COLUMNS, REQUIRED
 
@@ -348,8 +348,3 @@ def blank_durations(catalog_rows: DataFrame, category: str = DEFAULT_CATEGORY) -
     when any exist and the load is strict)."""
     return (filter_category(catalog_rows, category)
             .where(parse_decimal("duration_minutes").isNull()))
-
-
-def with_month(ledger: DataFrame) -> DataFrame:
-    """Add the ``month`` partition key (yyyy-MM of worked_at)."""
-    return ledger.withColumn("month", month_key("worked_at"))

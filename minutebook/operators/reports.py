@@ -12,10 +12,10 @@ from __future__ import annotations
 import datetime as dt
 import re
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from minutebook.functions.numbers import exact_minutes, exact_sum, line_minutes, round_half_away
+from minutebook.functions.numbers import EXACT, exact_sum, is_huge, line_minutes, round_half_away
 from minutebook.functions.timeparse import month_key, ntz_literal, parse_iso_date
 
 _FORM_DATE = re.compile(r"\d{4}-\d{1,2}-\d{1,2}")
@@ -74,6 +74,13 @@ def filter_current_month(ledger: DataFrame, as_of) -> DataFrame:
     return _range_filter(ledger, lo, hi)
 
 
+def filter_months(ledger: DataFrame, first: str, last: str) -> DataFrame:
+    """Rows of the months ``first`` to ``last`` (``yyyy-MM``), both included."""
+    lo, end = (dt.datetime.strptime(m, "%Y-%m") for m in (first, last))
+    hi = dt.datetime(end.year + end.month // 12, end.month % 12 + 1, 1)
+    return _range_filter(ledger, lo, hi) if lo < hi else ledger.limit(0)
+
+
 def join_standard_time(ledger: DataFrame, catalog: DataFrame) -> DataFrame:
     """Each ledger row with its service's standard minutes (inner join on the
     exact name).  The catalog is a small dimension: the planner broadcasts
@@ -88,11 +95,6 @@ def orphan_works(ledger: DataFrame, catalog: DataFrame) -> DataFrame:
     return ledger.join(catalog.select("work"), "work", "left_anti").select(*ledger.columns)
 
 
-def with_line_minutes(joined: DataFrame) -> DataFrame:
-    """Add ``line_minutes`` = quantity x minutes (double, unrounded)."""
-    return joined.withColumn("line_minutes", line_minutes())
-
-
 def minutes_by_engineer(joined: DataFrame, *extra_keys: str) -> DataFrame:
     """Sum quantity x minutes per engineer (and any extra keys), rounded once.
 
@@ -152,7 +154,8 @@ def report_with_freshness(report: DataFrame, ledger: DataFrame) -> DataFrame:
     """
     last = last_work_date(ledger).scalar()
     rows = report.select("engineer", "total_minutes", last.alias("last_work_at"))
-    empty = (report.agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") == 0)
+    # Looking at whole rows, this reads the same shuffled report as ``rows`` does.
+    empty = (report.agg(F.max(F.struct("engineer", "total_minutes")).alias("_any")).where(F.col("_any").isNull())
              .select(F.lit(None).cast("string").alias("engineer"),
                      F.lit(None).cast("double").alias("total_minutes"),
                      last.alias("last_work_at")))
@@ -253,17 +256,22 @@ def daily_prefix(ledger: DataFrame, catalog: DataFrame) -> DataFrame:
     count of catalogued lines, on every day from the engineer's first day to
     the ledger's last day (days without work repeat the previous value).
     The table has one row per engineer and calendar day, however many ledger
-    rows there are; the window runs per engineer over days only.
+    rows there are; the window runs per engineer over days only.  ``huge``
+    lists the days whose lines are beyond exact sums (a mistyped quantity).
     """
+    value = line_minutes()
     daily = (join_standard_time(ledger, catalog)
              .groupBy("engineer", F.to_date("worked_at").alias("day"))
-             .agg(F.sum(exact_minutes()).alias("s"), F.count(F.lit(1)).alias("n")))
+             .agg(F.sum(F.when(~is_huge(value), value.cast(EXACT))).alias("s"), F.count(F.lit(1)).alias("n"),
+                  F.sum(F.when(is_huge(value), value)).alias("huge")))
     last_day = daily.agg(F.max("day")).scalar()
-    spans = (daily.groupBy("engineer").agg(F.min("day").alias("first_day"))
-             .select("engineer", F.explode(F.sequence("first_day", last_day)).alias("day")))
+    spans = (daily.groupBy("engineer")
+             .agg(F.min("day").alias("first_day"),
+                  F.collect_list(F.when(F.col("huge").isNotNull(), F.struct("day", "huge"))).alias("huge"))
+             .select("engineer", "huge", F.explode(F.sequence("first_day", last_day)).alias("day")))
     w = Window.partitionBy("engineer").orderBy("day").rowsBetween(Window.unboundedPreceding, 0)
-    return (spans.join(daily, ["engineer", "day"], "left")
-            .select("engineer", "day",
+    return (spans.join(daily.drop("huge"), ["engineer", "day"], "left")
+            .select("engineer", "day", "huge",
                     F.sum(F.coalesce("s", F.lit(0).cast("decimal(38,10)"))).over(w).alias("cum"),
                     F.sum(F.coalesce("n", F.lit(0))).over(w).alias("cnt")))
 
@@ -283,24 +291,21 @@ def answer_requests(bounds: DataFrame, prefix: DataFrame) -> DataFrame:
     b = (bounds.withColumn("hi_c", F.least("hi", last_day))
          .where(F.col("lo") <= F.col("hi_c"))
          .select("request_id", F.date_sub("lo", 1).alias("before"), "hi_c"))
-    at_hi = (b.join(prefix.select(F.col("day").alias("hi_c"), "engineer",
+    at_hi = (b.join(prefix.select(F.col("day").alias("hi_c"), "engineer", "huge",
                                   F.col("cum").alias("cum_hi"), F.col("cnt").alias("cnt_hi")),
                     "hi_c", "inner"))
     at_lo = prefix.select("engineer", F.col("day").alias("before"),
                           F.col("cum").alias("cum_lo"), F.col("cnt").alias("cnt_lo"))
     both = at_hi.join(at_lo, ["engineer", "before"], "left")
     zero = F.lit(0).cast("decimal(38,10)")
+    exact = F.col("cum_hi") - F.coalesce("cum_lo", zero)
+    huge = F.filter("huge", lambda x: (x["day"] > F.col("before")) & (x["day"] <= F.col("hi_c")))
+    total = F.when(F.size(huge) == 0, round_half_away(exact)).otherwise(
+        F.aggregate(huge, exact.cast("double"), lambda s, x: s + x["huge"]))
     return (both.where(F.col("cnt_hi") - F.coalesce("cnt_lo", F.lit(0)) > 0)
-            .select("request_id", "engineer",
-                    round_half_away(F.col("cum_hi") - F.coalesce("cum_lo", zero))
-                    .alias("total_minutes")))
+            .select("request_id", "engineer", total.alias("total_minutes")))
 
 
 def answer_page_requests(requests: DataFrame, ledger: DataFrame, catalog: DataFrame) -> DataFrame:
     """The report every logged report-page request asked for."""
     return answer_requests(request_bounds(requests), daily_prefix(ledger, catalog))
-
-
-def date_bound_column(c) -> Column:
-    """Alias of :func:`minutebook.functions.parse_iso_date` for request fields."""
-    return parse_iso_date(c)

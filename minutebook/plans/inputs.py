@@ -35,7 +35,7 @@ class Tables:
 
 def export_summary(files: DataFrame, work_rows: DataFrame, catalog_rows: DataFrame) -> DataFrame:
     """One row per export: ``export_id, kind, period, exported_at, landed_at,
-    n_rows, n_offences`` (offences only for work logs).
+    n_files, n_rows, n_offences`` (offences only for work logs).
 
     Row counts and offences are partial aggregates over the decoded rows
     joined to the (small) file listing, so the largest table is scanned
@@ -48,6 +48,7 @@ def export_summary(files: DataFrame, work_rows: DataFrame, catalog_rows: DataFra
                   .agg(F.max("exported_at").alias("exported_at"),
                        F.max("landed_at").alias("landed_at"),
                        F.min("file_name").alias("file_name"),
+                       F.count(F.lit(1)).alias("n_files"),
                        F.coalesce(F.sum("n"), F.lit(0)).cast("bigint").alias("n_rows")))
     offences = (validate_batch(files, work_rows, keep_export_id=True)
                 .groupBy("export_id").agg(F.count(F.lit(1)).alias("n_offences")))
@@ -55,7 +56,7 @@ def export_summary(files: DataFrame, work_rows: DataFrame, catalog_rows: DataFra
             .select("export_id", "kind",
                     F.when(F.col("kind") == KIND_WORK_LOG,
                            period_of_file_name("file_name")).alias("period"),
-                    "exported_at", "landed_at", "n_rows",
+                    "exported_at", "landed_at", "n_files", "n_rows",
                     F.coalesce("n_offences", F.lit(0)).cast("bigint").alias("n_offences")))
 
 

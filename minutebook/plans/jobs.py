@@ -13,8 +13,6 @@ shared folder (``spark.checkpoint.dir``), load ``work_ledger`` and
 
 from __future__ import annotations
 
-import datetime as dt
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -216,8 +214,7 @@ def scan_tables(spark: SparkSession, folder: str) -> DataFrame:
     """The ledger rows of its last three months, with their month key."""
     t = Tables(spark, folder)
     first, last = ledger_recent_months(t.work_ledger)
-    led = t.work_ledger.select(*LEDGER_WITH_ID).withColumn("month", fn.month_key("worked_at"))
-    return led.where((F.col("month") >= first) & (F.col("month") <= last))
+    return rp.filter_months(_ledger(t), first, last).withColumn("month", fn.month_key("worked_at"))
 
 
 def report_json(spark: SparkSession, folder: str) -> DataFrame:
@@ -474,8 +471,3 @@ def filter_date_range(spark: SparkSession, folder: str) -> DataFrame:
 def filter_current_month(spark: SparkSession, folder: str) -> DataFrame:
     t = Tables(spark, folder)
     return rp.filter_current_month(_ledger(t), ledger_as_of(t.work_ledger))
-
-
-def as_of_today() -> dt.date:
-    """Today in UTC: the default ``as_of`` of an interactive report."""
-    return dt.datetime.now(dt.timezone.utc).date()

@@ -1,16 +1,16 @@
 """Applying many exports in order, and serving one refresh.
 
-Work-log snapshots depend on each other (a sync reads the ledger the
-previous one left), so they are applied one after another in export order
-(exported_at, then export_id).  Each step reads and rewrites only the
-months it touches through partition pruning, so a step costs the size of
-its months, not of the ledger.  Validity of all exports is decided up front
-in one pass over the decoded rows.  Catalog exports only replace minutes
-by name, so a catalog replay folds all of them in one pass.
-
-Every applied or skipped export is logged in the store; a replay started
-again skips logged exports, and an export whose result was staged but not
-logged is published from its staged result instead of being applied twice.
+Work-log snapshots depend on each other, as a sync reads the ledger that the
+previous one left.  They are still applied together: what each one stores and
+removes is worked out in one pass (:mod:`minutebook.operators.history`), over
+the months that they touch.  Validity of all exports is decided up front in one
+pass over the decoded rows.  Catalog exports only replace minutes by name, so a
+catalog replay folds all of them in one pass.
+
+Every applied or skipped export is logged in the store, in the same step that
+publishes its result; a replay started again takes up the exports that are not
+logged.  An export that lands late, or of which more files land, takes its own
+place in the order: its months are restored and worked out again.
 """
 
 from __future__ import annotations
@@ -20,16 +20,16 @@ import uuid
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from minutebook.functions.timeparse import month_key
+from minutebook.functions.timeparse import month_key, period_of_file_name
+from minutebook.operators.history import held_after, line_history, staged_copies
 from minutebook.operators.normalize import catalog_seq, filter_required, stage_snapshot
 from minutebook.operators.reconcile import (
     catalog_updates_by_export,
     fold_catalog,
     lost_after_blank,
 )
-from minutebook.operators.reports import report_current_month
+from minutebook.operators.reports import join_standard_time, minutes_by_engineer, report_current_month
 from minutebook.plans.inputs import export_summary, period_first_day
 from minutebook.plans.sync import (
     RefusedExport,
@@ -37,15 +37,9 @@ from minutebook.plans.sync import (
     apply_export,
     pick_export,
 )
-from minutebook.schemas import DEFAULT_CATEGORY, KIND_CATALOG, KIND_WORK_LOG, LEDGER
-from minutebook.sources import fs
+from minutebook.schemas import DEFAULT_CATEGORY, KIND_CATALOG, KIND_WORK_LOG, LEDGER_COLUMNS
 from minutebook.sources.tables import Store
 
-# Staged rows as written by stage_exports (export_id is the partition folder).
-STAGED_SCHEMA = T.StructType([T.StructField("src_file", T.StringType()),
-                              T.StructField("src_row", T.LongType()),
-                              T.StructField("seq", T.LongType())] + LEDGER.fields)
-
 
 def pending_exports(store: Store, summary: DataFrame, kind: str) -> list:
     """Exports of ``kind`` not yet logged in ``store``, in export order.
@@ -54,7 +48,7 @@ def pending_exports(store: Store, summary: DataFrame, kind: str) -> list:
     done = store.logged_exports(kind)
     rows = (summary.where(F.col("kind") == kind)
             .orderBy("exported_at", "export_id")
-            .select("export_id", "period", "n_offences").collect())
+            .select("export_id", "period", "n_files", "n_offences").collect())
     return [r for r in rows if int(r["export_id"]) not in done]
 
 
@@ -91,91 +85,116 @@ def replay_plan(files: DataFrame, work_rows: DataFrame, catalog_rows: DataFrame)
                     .alias("months")))
 
 
-def stage_exports(store: Store, files: DataFrame, work_rows: DataFrame,
-                  export_ids: list[int]) -> tuple[str, dict[int, list[str]]]:
-    """Stage the rows of many work-log exports in one pass.
-
-    The staged rows are written once, partitioned by ``export_id``, to a
-    new folder of the store, and each export's sync then reads only its own
-    partition.  Returns that folder and, per export, the months its loadable
-    rows fall in (one small aggregate: exports x months).
+def stage_series(store: Store, files: DataFrame, work_rows: DataFrame, series: DataFrame) -> DataFrame:
+    """The rows of the work-log exports in ``series`` (``export_id``, ``step``),
+    staged in one pass and written to the store."""
+    path = store.staging_dir(f"series-{uuid.uuid4().hex[:12]}")
+    listing = files.join(series, "export_id", "left_semi")
+    rows = work_rows.join(listing.select("file_id"), "file_id", "left_semi")
+    staged = stage_snapshot(listing, rows, keep_export_id=True).join(series.select("export_id", "step"), "export_id")
+    staged_copies(staged).write.parquet(path)
+    return store.spark.read.parquet(path)
+
+
+def apply_work_log_exports(store: Store, files: DataFrame, work_rows: DataFrame, pending: list,
+                           null_keys: str = "distinct", reports_path: str | None = None) -> list[tuple[int, str]]:
+    """Apply the listed exports (rows of :func:`export_summary`) to the stored
+    ledger as one load, each in its place in export order; invalid ones are
+    skipped.  Returns ``(export_id, status)`` in that order.
+
+    Exports that follow all applied ones are worked out from the ledger as it
+    is.  Where an applied export comes later in the order, or more files of one
+    have landed, the months that change are worked out anew from what they held
+    before any export.  With ``reports_path``, the current-month report after
+    each export is written to ``export_id=...`` there.
     """
-    path = store.staging_dir(f"staged-{uuid.uuid4().hex[:12]}")
-    listing = files.where(F.col("export_id").isin(export_ids))
-    ids = [r[0] for r in listing.select("file_id").collect()]
-    rows = work_rows.where(F.col("file_id").isin(ids))
-    (stage_snapshot(listing, rows, keep_export_id=True)
-     .write.mode("overwrite").partitionBy("export_id").parquet(path))
-    staged = read_staged(store, path)
-    months: dict[int, list[str]] = {int(e): [] for e in export_ids}
-    for r in (filter_required(staged).groupBy("export_id")
-              .agg(F.collect_set(month_key("worked_at")).alias("m")).collect()):
-        months[int(r["export_id"])] = sorted(r["m"])
-    return path, months
-
-
-def read_staged(store: Store, path: str, export_id: int | None = None) -> DataFrame:
-    """Staged rows written by :func:`stage_exports` (one export's partition
-    when ``export_id`` is given)."""
-    reader = store.spark.read.schema(STAGED_SCHEMA)
-    if export_id is None:
-        return store.spark.read.parquet(path)
-    part = f"{path}/export_id={int(export_id)}"
-    if not fs.exists(store.spark, part):
-        return store.spark.createDataFrame([], STAGED_SCHEMA)
-    return reader.parquet(part)
-
-
-def apply_work_log_exports(store: Store, files: DataFrame, work_rows: DataFrame,
-                           pending: list, null_keys: str = "distinct",
-                           after_each=None) -> list[tuple[int, str]]:
-    """Apply the listed exports (rows of :func:`export_summary`, in export
-    order) to the stored ledger, skipping and logging invalid ones."""
-    valid = [int(r["export_id"]) for r in pending
-             if not r["n_offences"] and r["period"] is not None]
-    path, months = stage_exports(store, files, work_rows, valid) if valid else (None, {})
-    done = []
-    for row in pending:
-        export_id = int(row["export_id"])
-        if export_id not in months:
-            store.log_load(export_id, KIND_WORK_LOG, "skipped",
-                           f"{row['n_offences']} offences")
-            done.append((export_id, "skipped"))
-            continue
-        as_of = period_first_day(row["period"])
-        touched = sorted(set(months[export_id]) | {as_of.strftime("%Y-%m")})
-        # A label of its own: once logged, no replay opens it again.
-        apply_export(store, files, work_rows, export_id, as_of, null_keys,
-                     label=f"replay-{export_id}", validated=True,
-                     staged=read_staged(store, path, export_id), months=touched,
-                     after=lambda e=export_id, d=as_of: store.log_load(
-                         e, KIND_WORK_LOG, "applied", d.isoformat()))
-        done.append((export_id, "applied"))
-        if after_each is not None:
-            after_each(export_id, as_of)
+    new = {int(r["export_id"]): r for r in pending}
+    if not new:
+        return []
+    spark, known = store.spark, store.exports_in_ledger(KIND_WORK_LOG)
+    listed = (files.where(F.col("kind") == KIND_WORK_LOG).groupBy("export_id")
+              .agg(F.max("exported_at").alias("exported_at"), F.min(period_of_file_name("file_name")).alias("period"))
+              .orderBy("exported_at", "export_id").collect())  # one row per export
+    listed = [r for r in listed if int(r["export_id"]) in new or int(r["export_id"]) in known]
+    ids = [int(r["export_id"]) for r in listed]
+    before = [known.get(i, ("", 0))[0] == "applied" for i in ids]
+    late = any(before[next(k for k, i in enumerate(ids) if i in new):])
+
+    def valid(i: int, period) -> bool:
+        return period is not None and (not new[i]["n_offences"] if i in new else known[i][0] == "applied")
+
+    steps = [(i, k, f"{r['period'][3:]}-{r['period'][:2]}" if r["period"] else None, valid(i, r["period"]), i in new)
+             for k, (i, r) in enumerate(zip(ids, listed), 1)
+             if (i in new or late) and (valid(i, r["period"]) or i in known)]
+    series = spark.createDataFrame(steps, "export_id bigint, step int, month string, valid boolean, new boolean")
+    done = [(i, "applied" if valid(i, r["period"]) else "skipped") for i, r in zip(ids, listed) if i in new]
+    log = [{"export_id": i, "kind": KIND_WORK_LOG, "status": status, "n_files": new[i]["n_files"],
+            "detail": f"{new[i]['n_offences']} offences" if status == "skipped" else ""} for i, status in done]
+    copies = stage_series(store, files, work_rows, series)
+    fresh = series.where("new")
+    # Calendar months, however many rows there are.
+    months = sorted({r[0] for r in filter_required(copies.join(fresh.select("step"), "step", "left_semi"))
+                     .select(month_key("worked_at")).distinct().collect()} | {s[2] for s in steps if s[4] and s[2]})
+    store.complete_publishing()
+    store.keep_before_exports(months)
+    stored = store.before_exports(months) if late else store.ledger_months(months).select(*LEDGER_COLUMNS)
+    loads = series.where("valid")
+    own = copies.join(loads.select("step"), "step", "left_semi").where(month_key("worked_at").isin(months))
+    history = line_history(stored, own, loads.select("step", "month"), null_keys)
+    if reports_path:
+        path = store.staging_dir(f"history-{uuid.uuid4().hex[:12]}")
+        history.write.parquet(path)
+        history = spark.read.parquet(path)
+    label = f"exports-{ids[0]}-{ids[-1]}-{len(steps)}"
+    load = store.open_load(label) or store.stage_load(label, held_after(history), months, log)
+    store.publish_load(load)
+    if reports_path:
+        reports = reports_after_loads(history, store.catalog(), loads.where(F.col("month").isin(months)))
+        (reports.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("export_id").parquet(reports_path))
+    store.finish_load(load)
     return done
 
 
+def reports_after_loads(history: DataFrame, catalog: DataFrame, loads: DataFrame) -> DataFrame:
+    """The current-month report after each load (``export_id``, ``step``,
+    ``month``): ``export_id, as_of, engineer, total_minutes``."""
+    lines = join_standard_time(history.withColumn("month", month_key("worked_at")), catalog)
+    held = (lines.join(loads, "month").where("since <= step AND (until IS NULL OR until > step)")
+            .withColumn("copy", F.explode(F.sequence(F.lit(1).cast("bigint"), "n"))))
+    return (minutes_by_engineer(held, "export_id", "month")
+            .select("export_id", F.to_date(F.concat("month", F.lit("-01"))).alias("as_of"), "engineer", "total_minutes"))
+
+
 def replay_work_log(store: Store, files: DataFrame, work_rows: DataFrame,
                     catalog_rows: DataFrame, null_keys: str = "distinct",
-                    after_each=None) -> list[tuple[int, str]]:
+                    after_each=None, exports_per_load: int = 512) -> list[tuple[int, str]]:
     """Apply every not yet applied work-log export to the stored ledger.
 
     ``as_of`` of each export is the first day of the month its file name
     names.  An export with offences, or whose name names no month, is
-    skipped and logged as such.  ``after_each(export_id, as_of)`` runs after
-    each applied export.  Returns ``(export_id, status)`` per export.
+    skipped and logged as such.  ``exports_per_load`` exports are published
+    together, and a replay that stops resumes after the last such load.  With
+    ``after_each(export_id, as_of)``, which runs after each applied export, each
+    export is a load of its own.  Returns ``(export_id, status)`` per export.
     """
     summary = export_summary(files, work_rows, catalog_rows)
-    return apply_work_log_exports(store, files, work_rows,
-                                  pending_exports(store, summary, KIND_WORK_LOG),
-                                  null_keys, after_each)
+    pending = pending_exports(store, summary, KIND_WORK_LOG)
+    size = 1 if after_each is not None else exports_per_load
+    done = []
+    for first in range(0, len(pending), size):
+        own = pending[first:first + size]
+        done += apply_work_log_exports(store, files, work_rows, own, null_keys)
+        if after_each is not None and done[-1][1] == "applied":
+            after_each(done[-1][0], period_first_day(own[0]["period"]))
+    return done
 
 
 def catalog_exports(files: DataFrame) -> DataFrame:
-    """One row per catalog export, ``export_id, exported_at`` (listing only)."""
-    return (files.where(F.col("kind") == KIND_CATALOG)
-            .groupBy("export_id").agg(F.max("exported_at").alias("exported_at")))
+    """One row per catalog export, ``export_id, exported_at, n_files`` (listing
+    only)."""
+    return (files.where(F.col("kind") == KIND_CATALOG).groupBy("export_id")
+            .agg(F.max("exported_at").alias("exported_at"), F.count(F.lit(1)).alias("n_files")))
 
 
 def fold_catalog_exports(store: Store, files: DataFrame, catalog_rows: DataFrame,
@@ -217,14 +236,14 @@ def replay_catalog(store: Store, files: DataFrame, work_rows: DataFrame,
     done_before = store.logged_exports(KIND_CATALOG)
     exports = catalog_exports(files)
     order = exports.orderBy("exported_at", "export_id").collect()
-    pending = [int(r["export_id"]) for r in order if int(r["export_id"]) not in done_before]
+    files_of = {int(r["export_id"]): r["n_files"] for r in order}
+    pending = [e for e in files_of if e not in done_before]
     if not pending:
         return []
     lost = fold_catalog_exports(store, files, catalog_rows, pending, category, exports)
     done = []
     for export_id in pending:
-        store.log_load(export_id, KIND_CATALOG, "applied",
-                       f"{lost.get(export_id, 0)} rows lost after a blank")
+        store.log_load(export_id, KIND_CATALOG, "applied", n_lost=lost.get(export_id, 0), n_files=files_of[export_id])
         done.append((export_id, "applied"))
         if after_each is not None:
             after_each(export_id, None)

@@ -26,7 +26,6 @@ from minutebook.operators.normalize import (
 from minutebook.operators.reconcile import (
     blank_durations,
     delete_vanished,
-    in_month,
     insert_or_ignore,
     lost_after_blank,
     sync,
@@ -129,7 +128,8 @@ def sync_export(stored: DataFrame, files: DataFrame, rows: DataFrame, export_id:
 def apply_export(store: Store, files: DataFrame, rows: DataFrame, export_id: int,
                  as_of, null_keys: str = "distinct", label: str | None = None,
                  validated: bool = False, staged: DataFrame | None = None,
-                 months: list[str] | None = None, after=None) -> list[str]:
+                 months: list[str] | None = None, after=None,
+                 log: list[dict] | None = None) -> list[str]:
     """Sync one work-log export into the stored ledger; returns the months
     rewritten.  An invalid export raises :class:`RefusedExport` before any
     write (``validated=True`` skips the check for an export already known
@@ -140,41 +140,35 @@ def apply_export(store: Store, files: DataFrame, rows: DataFrame, export_id: int
     caller staged many exports in one pass.
 
     Every call is a load of its own, computed from the ledger as it is then.
-    Only where the last load of that ``label`` stopped between staging its
-    result and its end is that result published again, so that a replay
-    never applies a snapshot twice.  ``after()`` runs once the result is
-    published and belongs to the load (a replay logs the export there).
+    Only where the last load of that ``label`` stopped before its end, and
+    nothing has changed its months since, is that load completed instead, so
+    that a snapshot is never applied twice.  ``after()`` runs once the result is
+    published and belongs to the load.
     """
     label = label or f"ledger-{export_id}"
     load = store.open_load(label)
-    if store.staged_complete(load):
-        months = store.staged_months(load)
-        return _publish(store, load, months, after)
-    own = staged is None
-    if own:
-        listing, erows = export_rows(files, rows, export_id)
-        if not validated:
-            check_export(listing, erows, export_id)
-        staged = stage_snapshot(listing, erows).persist()
-    try:
-        if months is None:
-            months = touched_months(staged, as_of)
-        stored = store.ledger_months(months).select(*LEDGER_COLUMNS)
-        # The rows the delete keeps feed both the result and the insert's
-        # key check; cached once instead of computed twice.
-        kept = delete_vanished(stored, staged, as_of).persist()
+    if load is None:
+        own = staged is None
+        if own:
+            listing, erows = export_rows(files, rows, export_id)
+            if not validated:
+                check_export(listing, erows, export_id)
+            staged = stage_snapshot(listing, erows).persist()
         try:
-            store.stage_months(insert_or_ignore(kept, staged, null_keys), months, load)
+            if months is None:
+                months = touched_months(staged, as_of)
+            stored = store.ledger_months(months).select(*LEDGER_COLUMNS)
+            # The rows the delete keeps feed both the result and the insert's
+            # key check; cached once instead of computed twice.
+            kept = delete_vanished(stored, staged, as_of).persist()
+            try:
+                load = store.stage_load(label, insert_or_ignore(kept, staged, null_keys), months, log)
+            finally:
+                kept.unpersist()
         finally:
-            kept.unpersist()
-    finally:
-        if own:
-            staged.unpersist()
-    return _publish(store, load, months, after)
-
-
-def _publish(store: Store, load: str, months: list[str], after) -> list[str]:
-    store.publish_staged(load, months)
+            if own:
+                staged.unpersist()
+    months = store.publish_load(load)
     if after is not None:
         after()
     store.finish_load(load)
@@ -231,14 +225,9 @@ def apply_catalog_export(store: Store, files: DataFrame, catalog_rows: DataFrame
     return int(row[0] or 0)
 
 
-def scope_rows(ledger: DataFrame, as_of) -> DataFrame:
-    """Stored rows of ``as_of``'s month."""
-    return ledger.where(in_month(as_of))
-
-
 __all__ = [
     "KIND_CATALOG", "KIND_WORK_LOG", "RefusedExport", "apply_catalog_export",
     "apply_export", "check_export", "export_as_of", "export_catalog_rows",
-    "export_rows", "pick_export", "scope_rows", "sync_export", "touched_months",
+    "export_rows", "pick_export", "sync_export", "touched_months",
     "upsert_catalog_export",
 ]

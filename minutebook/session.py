@@ -32,14 +32,6 @@ def build_session(master: str | None = None, app_name: str = "minutebook",
     return builder.getOrCreate()
 
 
-def apply_runtime_conf(spark: SparkSession) -> None:
-    """Set the runtime (non-static) recommended settings on a live session."""
-    for key, value in RECOMMENDED_CONF.items():
-        if key == "spark.sql.execution.arrow.pyspark.enabled":
-            continue
-        spark.conf.set(key, value)
-
-
 def shared_dir(spark: SparkSession) -> str:
     """The cluster-wide folder named by ``spark.checkpoint.dir``.
 

@@ -7,32 +7,13 @@ with one ``export_id`` together form one full snapshot.  Decoded rows carry
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from minutebook.functions.timeparse import date_literal, period_of_file_name, period_start
+from minutebook.functions.timeparse import date_literal, period_of_file_name
 from minutebook.schemas import KIND_CATALOG, KIND_WORK_LOG
 
 
-def export_order(files: DataFrame) -> DataFrame:
-    """One row per export: ``export_id, kind, period, exported_at, order_no``.
-
-    ``order_no`` numbers exports by ``exported_at`` then ``export_id`` (the
-    order snapshots are applied in).  The listing holds one row per file,
-    so this window runs over a table whose size is the number of exports.
-    """
-    exports = (files
-               .groupBy("export_id", "kind")
-               .agg(F.max("exported_at").alias("exported_at"),
-                    F.min("file_name").alias("file_name")))
-    w = Window.orderBy("exported_at", "export_id")
-    return (exports
-            .withColumn("period", F.when(F.col("kind") == KIND_WORK_LOG,
-                                         period_of_file_name("file_name")))
-            .withColumn("order_no", F.row_number().over(w))
-            .drop("file_name"))
-
-
 def scan_work_log(files: DataFrame, rows: DataFrame) -> DataFrame:
     """Decoded work-log rows with their file's identity, path and snapshot.
 
@@ -95,13 +76,3 @@ def latest_snapshot(files: DataFrame, work_rows: DataFrame, catalog_rows: DataFr
     return (winners.join(per_export, "export_id", "left")
             .select("kind", "period", "export_id", "exported_at",
                     F.coalesce("n_rows", F.lit(0)).cast("bigint").alias("n_rows")))
-
-
-def export_files_of(files: DataFrame, export_ids: DataFrame) -> DataFrame:
-    """The listing rows of the exports in ``export_ids`` (a one-column frame)."""
-    return files.join(export_ids.select("export_id").distinct(), "export_id", "left_semi")
-
-
-def with_period_start(exports: DataFrame) -> DataFrame:
-    """Add ``as_of``: the first day of the month a work-log export names."""
-    return exports.withColumn("as_of", period_start("period"))

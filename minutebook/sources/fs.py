@@ -51,3 +51,9 @@ def list_names(spark: SparkSession, path: str, prefix: str = "") -> list[str]:
         return []
     return sorted(s.getPath().getName() for s in fs.listStatus(p)
                   if s.getPath().getName().startswith(prefix))
+
+
+def delete(spark: SparkSession, path: str) -> None:
+    """Remove a file or folder.  Only for what the caller wrote in this run."""
+    p, fs = _fs(spark, path)
+    fs.delete(p, True)

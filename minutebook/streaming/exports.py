@@ -6,21 +6,23 @@ the progress survives a stop in the checkpoint folder.  Three streams:
 
 * :func:`arrivals_query` groups landed files into snapshots (a stateful
   de-duplication on ``file_id`` followed by a grouped aggregate);
-* :func:`sync_query` applies each arriving work-log snapshot to the stored
-  ledger, in export order, and refreshes the month's report after each;
-* :func:`catalog_query` upserts each arriving catalog export.
-
-The loads run in ``foreachBatch``: a snapshot depends on the ledger the
-previous one left, so within a micro-batch the new exports are applied one
-after another, each as an ordinary batch job over the months it touches.
-The store's load log records every applied or skipped export, so a
-micro-batch run again after a stop (Spark replays the last uncommitted
-batch) skips what was already applied, and a result staged but not logged
-is republished rather than computed again.
+* :func:`sync_query` applies arriving work-log snapshots to the stored
+  ledger, each in its place in export order, and writes the month's report
+  after each;
+* :func:`catalog_query` upserts arriving catalog exports.
+
+The loads run in ``foreachBatch``, as ordinary batch jobs over the months that
+the new exports touch.  Listing and rows are read afresh for each micro-batch,
+so they may land at any time.  The store's load log records every applied or
+skipped export with its number of files: a micro-batch run again after a stop
+(Spark replays the last uncommitted batch) skips what was already applied, and
+an export of which more files have landed is applied again in its place.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -28,7 +30,7 @@ from pyspark.sql.streaming import StreamingQuery
 from minutebook.functions.timeparse import period_of_file_name
 from minutebook.operators.reports import report_current_month
 from minutebook.plans.inputs import export_summary
-from minutebook.plans.replay import apply_work_log_exports, fold_catalog_exports
+from minutebook.plans.replay import apply_work_log_exports, catalog_exports, fold_catalog_exports
 from minutebook.plans.sync import apply_catalog_export
 from minutebook.schemas import DEFAULT_CATEGORY, EXPORT_FILES, KIND_CATALOG, KIND_WORK_LOG
 from minutebook.sources.tables import Store
@@ -93,13 +95,22 @@ def arrivals_query(listing: DataFrame, out_path: str, checkpoint: str,
 # ------------------------------------------------------------ loads
 
 
-def _new_exports(batch: DataFrame, store: Store, kind: str) -> list[int]:
-    """Export ids of ``kind`` in the micro-batch that the store has not logged
-    yet (one row per export reaches the Spark driver)."""
-    done = store.logged_exports(kind)
-    ids = [int(r[0]) for r in batch.where(F.col("kind") == kind)
-           .select("export_id").distinct().collect()]
-    return [e for e in ids if e not in done]
+#: A table, or a function that reads it as it is now.
+Table = DataFrame | Callable[[], DataFrame]
+
+
+def _now(table: Table) -> DataFrame:
+    return table() if callable(table) else table
+
+
+def _new_exports(batch: DataFrame, files: DataFrame, store: Store, kind: str) -> DataFrame:
+    """``export_id`` of the exports in the micro-batch that the store has not
+    logged yet, or with fewer files than have landed."""
+    log = store.load_log().where(F.col("kind") == kind).select("export_id", F.col("n_files").alias("logged"))
+    landed = files.where(F.col("kind") == kind).groupBy("export_id").agg(F.count(F.lit(1)).alias("landed"))
+    return (batch.where(F.col("kind") == kind).select("export_id").distinct()
+            .join(landed, "export_id").join(log, "export_id", "left")
+            .where("logged IS NULL OR landed > logged").select("export_id"))
 
 
 def write_report(store: Store, reports_path: str, export_id: int, as_of) -> None:
@@ -109,65 +120,51 @@ def write_report(store: Store, reports_path: str, export_id: int, as_of) -> None
      .write.mode("overwrite").parquet(f"{reports_path}/export_id={export_id}"))
 
 
-def apply_work_log_batch(store: Store, batch: DataFrame, files: DataFrame,
-                         work_rows: DataFrame, catalog_rows: DataFrame,
-                         reports_path: str | None = None,
+def apply_work_log_batch(store: Store, batch: DataFrame, files: Table, work_rows: Table,
+                         catalog_rows: DataFrame, reports_path: str | None = None,
                          null_keys: str = "distinct") -> list[tuple[int, str]]:
-    """Apply the new work-log exports of one micro-batch, in export order.
+    """Apply the new work-log exports of one micro-batch, each in its place in
+    export order.
 
     Invalid exports, and exports whose file name names no month, are
     skipped and logged; every applied export is followed by the current
     month's report for its period.
     """
-    new = _new_exports(batch, store, KIND_WORK_LOG)
-    if not new:
-        return []
-    listing = files.where(F.col("export_id").isin(new))
-    ids = [r[0] for r in listing.select("file_id").collect()]
-    rows = work_rows.where(F.col("file_id").isin(ids))
-    pending = (export_summary(listing, rows, catalog_rows.limit(0))
-               .orderBy("exported_at", "export_id").collect())
-
-    def report(export_id: int, as_of) -> None:
-        if reports_path:
-            write_report(store, reports_path, export_id, as_of)
+    files, work_rows = _now(files), _now(work_rows)
+    listing = files.join(_new_exports(batch, files, store, KIND_WORK_LOG), "export_id", "left_semi")
+    rows = work_rows.join(listing.select("file_id"), "file_id", "left_semi")
+    pending = export_summary(listing, rows, catalog_rows.limit(0)).collect()  # one row per export
+    return apply_work_log_exports(store, files, work_rows, pending, null_keys, reports_path)
 
-    return apply_work_log_exports(store, files, work_rows, pending, null_keys, report)
 
-
-def apply_catalog_batch(store: Store, batch: DataFrame, files: DataFrame,
-                        catalog_rows: DataFrame, reports_path: str | None = None,
+def apply_catalog_batch(store: Store, batch: DataFrame, files: Table,
+                        catalog_rows: Table, reports_path: str | None = None,
                         as_of=None, category: str = DEFAULT_CATEGORY) -> list[tuple[int, str]]:
-    """Upsert the new catalog exports of one micro-batch, in export order;
-    after each, the current-month report of ``as_of`` (default: the date
-    the export was made) is recomputed under the new catalog.  Without
-    ``reports_path`` no report is written, and the batch's exports fold
-    into one publish as in a catalog replay."""
-    new = _new_exports(batch, store, KIND_CATALOG)
+    """Upsert the new catalog exports of one micro-batch.
+
+    Upserts replace by name and never delete, so it is enough to upsert
+    everything from the first new export on, in export order: a late export
+    takes its place, and later ones win again.  That is one fold and one
+    publish.  With ``reports_path``, each export is published on its own and the
+    current-month report of ``as_of`` (default: the date the export was made)
+    is written after it.
+    """
+    files, catalog_rows = _now(files), _now(catalog_rows)
+    new = {int(r[0]) for r in _new_exports(batch, files, store, KIND_CATALOG).collect()}
     if not new:
         return []
-    order = (files.where(F.col("export_id").isin(new))
-             .groupBy("export_id").agg(F.max("exported_at").alias("exported_at"))
-             .orderBy("exported_at", "export_id").collect())
-    done = []
-    if not reports_path:
-        # No report after each export: the exports fold into one publish.
-        ids = [int(r["export_id"]) for r in order]
-        lost = fold_catalog_exports(store, files, catalog_rows, ids, category)
-        for export_id in ids:
-            store.log_load(export_id, KIND_CATALOG, "applied",
-                           f"{lost.get(export_id, 0)} rows lost after a blank")
-            done.append((export_id, "applied"))
-        return done
-    for row in order:
-        export_id = int(row["export_id"])
-        lost = apply_catalog_export(store, files, catalog_rows, export_id, category)
-        store.log_load(export_id, KIND_CATALOG, "applied", f"{lost} rows lost after a blank")
+    known = new | store.logged_exports(KIND_CATALOG)
+    order = [r for r in catalog_exports(files).orderBy("exported_at", "export_id").collect()
+             if int(r["export_id"]) in known]
+    ids = [int(r["export_id"]) for r in order]
+    first = min(ids.index(i) for i in new)
+    lost = {} if reports_path else fold_catalog_exports(store, files, catalog_rows, ids[first:], category)
+    for export_id, r in zip(ids[first:], order[first:]):
         if reports_path:
-            write_report(store, reports_path, export_id,
-                         as_of if as_of is not None else row["exported_at"].date())
-        done.append((export_id, "applied"))
-    return done
+            lost[export_id] = apply_catalog_export(store, files, catalog_rows, export_id, category)
+            write_report(store, reports_path, export_id, as_of if as_of is not None else r["exported_at"].date())
+        store.log_load(export_id, KIND_CATALOG, "applied", n_lost=lost.get(export_id, 0), n_files=r["n_files"])
+    return [(i, "applied") for i in ids if i in new]
 
 
 def _start(listing: DataFrame, handler, checkpoint: str, available_now: bool) -> StreamingQuery:
@@ -176,14 +173,15 @@ def _start(listing: DataFrame, handler, checkpoint: str, available_now: bool) ->
     return w.start()
 
 
-def sync_query(store: Store, listing: DataFrame, files: DataFrame, work_rows: DataFrame,
+def sync_query(store: Store, listing: DataFrame, files: Table, work_rows: Table,
                catalog_rows: DataFrame, checkpoint: str, reports_path: str | None = None,
                null_keys: str = "distinct", available_now: bool = True) -> StreamingQuery:
     """Start the work-log sync stream over the listing stream ``listing``.
 
-    ``files`` is the same listing as a table (for the files of an export),
-    ``work_rows`` the decoded rows.  No watermark: a late export is applied
-    whenever it lands.
+    ``files`` is the same listing as a table, ``work_rows`` the decoded rows;
+    where either grows while the stream runs, pass a function that reads it.
+    No watermark: a late export is applied whenever it lands, and the ledger is
+    the same for any order of arrival.
     """
     def handle(batch: DataFrame, batch_id: int) -> None:
         apply_work_log_batch(store, batch, files, work_rows, catalog_rows,
@@ -193,7 +191,7 @@ def sync_query(store: Store, listing: DataFrame, files: DataFrame, work_rows: Da
                   available_now)
 
 
-def catalog_query(store: Store, listing: DataFrame, files: DataFrame, catalog_rows: DataFrame,
+def catalog_query(store: Store, listing: DataFrame, files: Table, catalog_rows: Table,
                   checkpoint: str, reports_path: str | None = None,
                   category: str = DEFAULT_CATEGORY,
                   available_now: bool = True) -> StreamingQuery:

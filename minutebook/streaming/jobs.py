@@ -41,7 +41,7 @@ def stream_sync_work_log(spark: SparkSession, folder: str) -> DataFrame:
     t = Tables(spark, folder)
     store = _store(t, "stream-ledger")
     listing = sx.read_listing_stream(spark, _listing_path(folder))
-    sx.sync_query(store, listing, t.export_files, t.work_log_rows, t.catalog_rows,
+    sx.sync_query(store, listing, lambda: t.export_files, lambda: t.work_log_rows, t.catalog_rows,
                   f"{store.location}/_checkpoint/work_log",
                   reports_path=f"{store.location}/_reports").awaitTermination()
     return store.ledger().select(*LEDGER_COLUMNS)
@@ -52,7 +52,7 @@ def stream_upsert_catalog(spark: SparkSession, folder: str) -> DataFrame:
     t = Tables(spark, folder)
     store = _store(t, "stream-catalog")
     listing = sx.read_listing_stream(spark, _listing_path(folder))
-    sx.catalog_query(store, listing, t.export_files, t.catalog_rows,
+    sx.catalog_query(store, listing, lambda: t.export_files, lambda: t.catalog_rows,
                      f"{store.location}/_checkpoint/catalog",
                      reports_path=f"{store.location}/_reports").awaitTermination()
     return store.catalog()
