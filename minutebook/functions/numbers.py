@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 # where Spark's own cast would accept it.
 _DECIMAL = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 # Outer white space removed before reading a number.
-_OUTER_SPACE = r"^\s+|\s+$"
+_SPACE = " \t\n\x0b\f\r"
 
 # Exact arithmetic for report totals: each line's minutes (a double product,
 # as stored) is summed as a decimal, so totals do not depend on summation
@@ -29,7 +29,7 @@ def _finite(value: Column) -> Column:
 
 def parse_decimal(c) -> Column:
     """Text -> DOUBLE for a plain decimal (no comma rule), else NULL."""
-    t = F.regexp_replace(_col(c), _OUTER_SPACE, "")
+    t = F.btrim(_col(c), F.lit(_SPACE))
     return F.when(t.rlike(_DECIMAL), _finite(t.try_cast("double")))
 
 
@@ -39,7 +39,7 @@ def parse_decimal_comma(c) -> Column:
     '1,5' -> 1.5, ' 2,25 ' -> 2.25, ',5' -> 0.5, '1,234' -> 1.234, '1e3' -> 1000;
     '1,234.5', '1 234,5', 'abc', 'inf', 'nan', '1.5d', '1_000' -> NULL.
     """
-    t = F.translate(F.regexp_replace(_col(c), _OUTER_SPACE, ""), ",", ".")
+    t = F.translate(F.btrim(_col(c), F.lit(_SPACE)), ",", ".")
     return F.when(t.rlike(_DECIMAL), _finite(t.try_cast("double")))
 
 

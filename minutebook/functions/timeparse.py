@@ -6,7 +6,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # yyyy-MM-dd, a space or 'T', HH:mm:ss, an optional fraction of a second.
-_WORK_TS = r"^(\d{4})-(\d{2})-(\d{2})[ T](\d{2}):(\d{2}):(\d{2})(\.\d+)?$"
+_WORK_TS = r"^\d{4}-\d{2}-\d{2}[ T]\d{2}:\d{2}:\d{2}(?:\.\d+)?$"
 # Form dates: year, then one- or two-digit month and day, dash-separated.
 _ISO_DATE = r"^\d{4}-\d{1,2}-\d{1,2}$"
 # Work-log export names: Report-MM-YYYY.xls, later split files "Report-MM-YYYY (n).xls".

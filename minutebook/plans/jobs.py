@@ -20,8 +20,12 @@ from minutebook import functions as fn
 from minutebook.operators import normalize as nz
 from minutebook.operators import reconcile as rc
 from minutebook.operators import reports as rp
+from minutebook.operators.names import match_uncatalogued_works as match_works
 from minutebook.plans import replay as rpl
 from minutebook.plans import sync as sy
+from minutebook.plans import timeline as tl
+from minutebook.plans.audit import load_history as load_history_of
+from minutebook.plans.audit import quarantine
 from minutebook.plans.inputs import (
     Tables,
     export_summary,
@@ -180,7 +184,6 @@ def quarantine_rejected_exports(spark: SparkSession, folder: str) -> DataFrame:
 
     The refused rows themselves are written to a quarantine folder under the
     shared folder (see :func:`minutebook.plans.audit.quarantine`)."""
-    from minutebook.plans.audit import quarantine
     t = Tables(spark, folder)
     return quarantine(t.export_files, t.work_log_rows)
 
@@ -383,6 +386,49 @@ def catalog_changes(spark: SparkSession, folder: str) -> DataFrame:
     return rc.catalog_changes(history)
 
 
+def match_uncatalogued_works(spark: SparkSession, folder: str) -> DataFrame:
+    """The service meant by ledger works in another spelling or with a comment."""
+    t = Tables(spark, folder)
+    return match_works(_ledger(t), _catalog(t), t.catalog_rows.select("name"))
+
+
+# ------------------------------------------------------------ what exports did over time
+
+
+def report_revisions(spark: SparkSession, folder: str) -> DataFrame:
+    """Every change of an engineer's monthly total, with the export behind it."""
+    return tl.report_revisions(tl.build_timeline(Tables(spark, folder)))
+
+
+def minutes_at_past_durations(spark: SparkSession, folder: str) -> DataFrame:
+    """Monthly minutes with the durations of that time, and with today's."""
+    return tl.minutes_at_past_durations(tl.build_timeline(Tables(spark, folder)))
+
+
+def audit_ledger(spark: SparkSession, folder: str) -> DataFrame:
+    """Lines stored more or less often than the latest exports hold them."""
+    return tl.audit_ledger(tl.build_timeline(Tables(spark, folder)))
+
+
+def restate_past_months(spark: SparkSession, folder: str) -> DataFrame:
+    """Monthly minutes as reported, and as each month's latest export gives them."""
+    return tl.restate_past_months(tl.build_timeline(Tables(spark, folder)))
+
+
+def work_log_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Since when and until when exports held each work-log line."""
+    return tl.work_log_history(tl.build_timeline(Tables(spark, folder)))
+
+
+def load_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Every load of a store after a replay of all exports."""
+    t = Tables(spark, folder)
+    store = _store_with(t, "load-history")
+    rpl.replay_work_log(store, t.export_files, t.work_log_rows, t.catalog_rows)
+    rpl.replay_catalog(store, t.export_files, t.work_log_rows, t.catalog_rows)
+    return load_history_of(store, t.export_files)
+
+
 # ------------------------------------------------------------ operators
 
 
