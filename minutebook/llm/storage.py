@@ -2,24 +2,12 @@
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 
-import minutebook
-from minutebook.session import new_run_dir
+from minutebook.session import new_run_dir, share_library
 from minutebook.sources.folder import read_table
 
 
-def share_library(spark: SparkSession) -> None:
-    """Let Python workers look for this library where the calling process
-    found it, besides their own search path."""
-    home = os.path.dirname(os.path.dirname(os.path.abspath(minutebook.__file__)))
-    paths = spark.sparkContext.environment.get("PYTHONPATH", "").split(os.pathsep)
-    if home not in paths:
-        spark.sparkContext.environment["PYTHONPATH"] = os.pathsep.join([home, *filter(None, paths)])
-
-
 def open_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """A table of ``folder``, for jobs that run Python in tasks."""
     share_library(spark)
