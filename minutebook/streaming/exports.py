@@ -103,6 +103,11 @@ def _now(table: Table) -> DataFrame:
     return table() if callable(table) else table
 
 
+def _listing(files: Table) -> DataFrame:
+    """The listing as it is now; a file that is listed twice counts once."""
+    return _now(files).dropDuplicates(["file_id"])
+
+
 def _new_exports(batch: DataFrame, files: DataFrame, store: Store, kind: str) -> DataFrame:
     """``export_id`` of the exports in the micro-batch that the store has not
     logged yet, or with fewer files than have landed."""
@@ -130,7 +135,7 @@ def apply_work_log_batch(store: Store, batch: DataFrame, files: Table, work_rows
     skipped and logged; every applied export is followed by the current
     month's report for its period.
     """
-    files, work_rows = _now(files), _now(work_rows)
+    files, work_rows = _listing(files), _now(work_rows)
     listing = files.join(_new_exports(batch, files, store, KIND_WORK_LOG), "export_id", "left_semi")
     rows = work_rows.join(listing.select("file_id"), "file_id", "left_semi")
     pending = export_summary(listing, rows, catalog_rows.limit(0)).collect()  # one row per export
@@ -149,7 +154,7 @@ def apply_catalog_batch(store: Store, batch: DataFrame, files: Table,
     current-month report of ``as_of`` (default: the date the export was made)
     is written after it.
     """
-    files, catalog_rows = _now(files), _now(catalog_rows)
+    files, catalog_rows = _listing(files), _now(catalog_rows)
     new = {int(r[0]) for r in _new_exports(batch, files, store, KIND_CATALOG).collect()}
     if not new:
         return []
