@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from minutebook.llm.storage import keep
+from minutebook.llm.storage import discard, keep
 
 
 def components(edges: DataFrame, label: str = "components") -> DataFrame:
@@ -33,6 +33,7 @@ def components(edges: DataFrame, label: str = "components") -> DataFrame:
         small = (wide.join(low, "a").where("b <> low")
                  .select(F.col("b").alias("a"), F.col("low").alias("b")))
         stars = keep(small.unionByName(low.select("a", F.col("low").alias("b"))).distinct(), label)
+        discard(links)
         # Stars only: no node is both a centre and a leaf, and each leaf has one centre.
         centres = stars.select(F.col("b").alias("a")).distinct()
         several = stars.groupBy("a").count().where("count > 1").select("a")

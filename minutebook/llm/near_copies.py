@@ -26,12 +26,13 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from minutebook.llm import textops
+from minutebook.llm import members, textops
 from minutebook.llm.graph import components
-from minutebook.llm.storage import keep
+from minutebook.llm.rows import add_results
+from minutebook.llm.storage import discard, keep
 
 WORD_BYTES = ~textops.byte_class((0x20, 0x20), (0x09, 0x0D))
 BINS, BINS_PER_KEY = 152, 4
@@ -233,29 +234,29 @@ class SignatureTree:
         return [(low, middle), (middle, high)]
 
 
-def linked(members: DataFrame, percent: int) -> DataFrame:
-    """Links found in each (``family``, ``tree``) of ``members`` (``set_id,
+def linked(sets: DataFrame, percent: int) -> DataFrame:
+    """Links found in each (``family``, ``tree``) of ``sets`` (``set_id,
     known, shingles``), as ``a, b`` rows that join each component.  Sets with
     the same ``known`` are joined already."""
     def search(rows: pd.DataFrame) -> pd.DataFrame:
-        sets = [np.frombuffer(x, np.uint64) for x in rows["shingles"]]
-        order = np.lexsort(([len(s) for s in sets], [s[0] for s in sets]))
+        own = [np.frombuffer(x, np.uint64) for x in rows["shingles"]]
+        order = np.lexsort(([len(s) for s in own], [s[0] for s in own]))
         names = rows["set_id"].to_numpy()[order]
         known = np.unique(rows["known"].to_numpy()[order], return_inverse=True)[1]
-        found = SignatureTree([sets[i] for i in order], known.copy(), percent / 100).search(percent)
+        found = SignatureTree([own[i] for i in order], known.copy(), percent / 100).search(percent)
         first = np.unique(found, return_index=True)[1]
         heads = np.zeros(found.max() + 1, np.int64)
         heads[found[first]] = names[first]
         out = pd.DataFrame({"a": names, "b": heads[found]})
         return out[out["a"] != out["b"]]
 
-    return members.groupBy("family", "tree").applyInPandas(search, "a long, b long")
+    return sets.groupBy("family", "tree").applyInPandas(search, "a long, b long")
 
 
-def join_families(members: DataFrame, percent: int) -> DataFrame:
+def join_families(sets: DataFrame, percent: int) -> DataFrame:
     """``node, component`` over the sets that link with another one.
-    ``members``: ``family``, ``n`` (sets in the family), ``set_id, shingles``."""
-    dealt = members.withColumn("trees", F.ceil(F.col("n") / TREE_DOCS).cast("int"))
+    ``sets``: ``family``, ``n`` (sets in the family), ``set_id, shingles``."""
+    dealt = sets.withColumn("trees", F.ceil(F.col("n") / TREE_DOCS).cast("int"))
     place = F.pmod(F.xxhash64("set_id", F.lit(1)), F.col("trees")).cast("int")
     # Sets that all trees of a large family share tie the trees' components together.
     shared = F.pmod(F.xxhash64("set_id", F.lit(3)), F.col("n")) < SHARED_DOCS
@@ -285,20 +286,13 @@ def join_families(members: DataFrame, percent: int) -> DataFrame:
     return components(links.unionByName(joined).unionByName(more), "linked")
 
 
-def near_copy_components(documents: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
-    """``doc_id, n_shingles, component_id`` for every row of ``documents``.
-
-    ``size``: words in a shingle; A-Z count as a-z and white space separates
-    words.  ``percent``: documents link when ``100 * common >= percent *
-    all`` shingles.  ``component_id`` is the smallest ``doc_id`` reachable
-    through links.  A text of fewer words is one shingle; a null, empty or
-    blank text has none and links with nothing.  Rows that repeat a
-    ``doc_id`` are kept and count as documents of their own; a null
-    ``doc_id`` gets the component of its text, which is null if no other
-    document is in it.
-    """
-    sets = keep(describe_sets(documents, size, percent), "shingle-sets")
-    family = keep(families(sets), "set-families")
+def _with_components(documents: DataFrame, size: int, percent: int) -> DataFrame:
+    """``doc_id, n_shingles, set_id, component, component_id`` for every row.
+    ``component`` tells components apart that share their smallest id."""
+    keyed = keep(describe_sets(documents, size, percent), "shingle-sets")
+    family = keep(families(keyed), "set-families")
+    sets = keep(keyed.drop("keys"), "sets")
+    discard(keyed)
     one_each = (sets.join(family, "set_id").where("doc_id is not null")
                 .groupBy("set_id", "family").agg(F.min("doc_id").alias("doc_id")))
     sizes = one_each.groupBy("family").agg(F.count("*").alias("n"))
@@ -315,23 +309,66 @@ def near_copy_components(documents: DataFrame, size: int = 5, percent: int = 80)
                     [*(batch.column(i)[rows] for i in range(3)), pa.array(own, pa.int64()),
                      pa.array([x.tobytes() for x in found], pa.binary())], ["family", "n", "set_id", "own", "shingles"])
 
-    texts = documents.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).join(chosen, "doc_id")
+    texts = documents.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
+    # Most texts have no relatives and stay where they are.
+    texts = members.rows_in(texts, members.bitmap(chosen), True).join(chosen, "doc_id")
     # Rows that share a document's id but not its text have another set.
-    members = (texts.select("family", "n", "set_id", "text")
-               .mapInArrow(shingles, "family long, n long, set_id long, own long, shingles binary")
-               .where("own = set_id").drop("own"))
-    found = join_families(keep(members, "family-members"), percent)
+    own = (texts.select("family", "n", "set_id", "text")
+           .mapInArrow(shingles, "family long, n long, set_id long, own long, shingles binary")
+           .where("own = set_id").drop("own"))
+    kept = keep(own, "family-members")
+    found = join_families(kept, percent)
+    discard(kept)
     named = (sets.where("set_id is not null").groupBy("set_id").agg(F.min("doc_id").alias("least"))
              .join(found, F.col("set_id") == F.col("node"), "left")
              .select("set_id", "least", F.coalesce("component", "set_id").alias("component")))
     least = named.groupBy("component").agg(F.min("least").alias("component_id"))
-    names = named.join(least, "component").select("set_id", "component_id")
+    names = named.join(least, "component").select("set_id", "component", "component_id")
     return (sets.join(names, "set_id", "left")
-            .select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id")))
+            .select("doc_id", "n_shingles", "set_id", "component", F.coalesce("component_id", "doc_id").alias("component_id")))
+
+
+def near_copy_components(documents: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
+    """``doc_id, n_shingles, component_id`` for every row of ``documents``.
+
+    ``size``: words in a shingle; A-Z count as a-z and white space separates
+    words.  ``percent``: documents link when ``100 * common >= percent *
+    all`` shingles.  ``component_id`` is the smallest ``doc_id`` reachable
+    through links.  A text of fewer words is one shingle; a null, empty or
+    blank text has none and links with nothing.  Rows that repeat a
+    ``doc_id`` are kept and count as documents of their own; a null
+    ``doc_id`` gets the component of its text, which is null if no other
+    document is in it.
+    """
+    return _with_components(documents, size, percent).drop("set_id", "component")
 
 
 def keep_one_of_each(documents: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
-    """``documents`` with one document of each component: the one whose
-    ``doc_id`` names it.  Documents without words stay."""
-    found = near_copy_components(documents, size, percent).where("doc_id <> component_id").select("doc_id")
-    return documents.join(found.distinct(), "doc_id", "left_anti").select(documents.columns)
+    """``documents`` with one row of each component: one with the ``doc_id``
+    that names it.  Rows without words all stay.
+
+    Rows are told apart by id and text: a text of its own stays even where a
+    copy has its id, and of rows that repeat id and text one stays.  Rows
+    without an id go if a document with one is in their component.
+    """
+    found = keep(_with_components(documents, size, percent).where("set_id is not null")
+                 .groupBy("doc_id", "set_id", "component", "component_id").agg(F.count("*").alias("n")), "components")
+    names_it = F.col("doc_id").eqNullSafe(F.col("component_id"))
+    first = Window.partitionBy("component").orderBy("set_id")
+    stays = found.where(names_it).withColumn("place", F.row_number().over(first)).where("place = 1").select("doc_id", "set_id")
+    # Only ids with a row that goes need a closer look: copies, repeated ids and missing ones.
+    open_ = found.groupBy("doc_id").agg(F.sum("n").alias("n"), F.min(names_it).alias("alone"))
+    bits = members.bitmap(open_.where("n > 1 or not alone or doc_id is null"))
+
+    def name_sets(texts: pa.Array) -> list[pa.Array]:
+        hasher = textops.SpanHasher(textops.LOWER_VALUES)
+        sets = (x for part in textops.text_slices(texts) for x in shingle_sets(part, hasher, size))
+        return [pa.array([set_name(x) if len(x) else None for x in sets], pa.int64())]
+
+    columns = ["doc_id", "text", *(c for c in documents.columns if c not in ("doc_id", "text"))]
+    named = add_results(members.rows_in(documents, bits, True).select(columns), lambda: name_sets, "own long")
+    chosen = (named.join(stays.withColumnsRenamed({"doc_id": "id"}),
+                         F.col("doc_id").cast("long").eqNullSafe(F.col("id")) & (F.col("own") == F.col("set_id")), "left_semi")
+              .withColumn("id", F.col("doc_id").cast("long")).dropDuplicates(["id", "own"]).drop("id"))
+    kept = chosen.unionByName(named.where("own is null")).drop("own").toDF(*columns)
+    return members.rows_in(documents, bits, False).unionByName(kept).select(documents.columns)

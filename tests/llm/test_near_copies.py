@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 from corpora import changed, documents, empty, odd_texts, read_rows, words
 
-from minutebook.llm import near_copies, queries
+from minutebook.llm import members, near_copies, queries
 
 
 def expected(rows: list[tuple[int, str | None]], size: int, percent: int) -> Counter:
@@ -97,6 +97,22 @@ def test_one_of_each_stays(spark):
     assert sorted(r["doc_id"] for r in kept.collect()) == [0, 1, 3, 4, 5]
 
 
+@pytest.mark.parametrize("slots", [64, 1 << 26])
+def test_rows_that_repeat_an_id(spark, monkeypatch, slots):
+    """Texts of their own stay whatever their id; of equal rows one stays.
+    Few slots let every row slip through the map of ids."""
+    monkeypatch.setattr(members, "SLOTS", slots)
+    one, two, three = (" ".join(words(30, k)) for k in range(3))
+    rows = [(1, one), (1, two), (2, one), (2, three), (3, two.upper()), (4, "alone"), (4, "alone"), (5, None), (5, None), (5, ""),
+            (None, one), (None, "no id here"), (None, "no id here"), (6, "alone too"), (7, "alone as well")]
+    frame = spark.createDataFrame([(text, own, i) for i, (own, text) in enumerate(rows)], "text string, doc_id int, set_id int")
+    kept = near_copies.keep_one_of_each(frame)
+    assert kept.schema == frame.schema
+    assert Counter((r["doc_id"], r["text"]) for r in kept.collect()) == Counter(
+        [(1, one), (1, two), (2, three), (4, "alone"), (5, None), (5, None), (5, ""), (None, "no id here"), (6, "alone too"),
+         (7, "alone as well")])
+
+
 def test_empty_table(spark):
     assert near_copies.near_copy_components(empty(spark)).count() == 0
     assert near_copies.keep_one_of_each(empty(spark)).count() == 0
