@@ -45,6 +45,12 @@ def passes_luhn(digits: str) -> bool:
     return total % 10 == 0
 
 
+def is_card(text: str) -> bool:
+    """Whether the digits of ``text`` can be a card number."""
+    digits = re.sub("[^0-9]", "", text)
+    return 13 <= len(digits) <= 19 and passes_luhn(digits)
+
+
 def pattern_spans(text: str) -> list[tuple[int, int, int]]:
     """``kind, first, last`` (exclusive) of all that the patterns find, by
     kind and place; each kind's spans don't overlap."""
@@ -61,11 +67,8 @@ def pattern_spans(text: str) -> list[tuple[int, int, int]]:
     for match in ADDRESS.finditer(text):
         if all(len(x.lstrip("0")) <= 3 and int(x.lstrip("0") or 0) <= 255 for x in match[0].split(".")):
             found.append((1, *match.span()))
-    for kind, pattern, least, most in ((2, CARD, 13, 19), (3, PHONE, 9, 15)):
-        for match in pattern.finditer(text):
-            digits = re.sub("[^0-9]", "", match[0])
-            if least <= len(digits) <= most and (kind == 3 or passes_luhn(digits)):
-                found.append((kind, *match.span()))
+    found += [(2, *match.span()) for match in CARD.finditer(text) if is_card(match[0])]
+    found += [(3, *match.span()) for match in PHONE.finditer(text) if 9 <= len(re.sub("[^0-9]", "", match[0])) <= 15]
     return found
 
 
@@ -225,7 +228,8 @@ def search_work(field: Field) -> TextWork:
                 more = (best > 0) & (np.array(graph.known) == 0) & (beliefs.max(1) > LEAST) & whole
                 for i in np.flatnonzero(more).tolist():
                     row, first, last = graph.spans[i]
-                    out[row].append((int(best[i]) - 1, first, last, False))
+                    if KINDS[best[i] - 1] != "card" or is_card(texts[row].as_py()[first:last]):
+                        out[row].append((int(best[i]) - 1, first, last, False))
         return [pa.array([[(KINDS[k], *rest) for k, *rest in sorted(x)] for x in out], pa.list_(kind))]
 
     return work
@@ -234,6 +238,7 @@ def search_work(field: Field) -> TextWork:
 def find_personal_data(documents: DataFrame, field: Field) -> DataFrame:
     """``doc_id, spans`` for every row: kind, first code point and the one
     after the last, by kind and place.  ``by_pattern`` tells whether a pattern
-    found it or the random field added it.  A null text counts as empty."""
+    found it or the random field added it; a card that it adds has a right
+    check sum too.  A null text counts as empty."""
     sent = documents.sparkSession.sparkContext.broadcast(field)
     return describe_texts(documents, lambda: search_work(sent.value), SPANS)

@@ -51,6 +51,17 @@ def test_numbers_without_their_code_are_added(spark):
     assert added == ["5550109999"]
 
 
+def test_cards_side_by_side(spark):
+    """The pattern takes two numbers in a row for one that is too long.  The
+    cards here are well-known test numbers, the others are made up."""
+    texts = [f"card 4111111111111111 for order {i:05d}, thanks" for i in range(300)]
+    texts += ["cards 4111111111111111 5500000000000004 on file", "numbers 4111111111111112 5500000000000005 on file"]
+    frame = documents(spark, texts)
+    found = {r["doc_id"]: r["spans"] for r in personal_data.find_personal_data(frame, personal_data.learn(frame)).collect()}
+    added = {i: [texts[i][s["first"]:s["last"]] for s in found[i] if not s["by_pattern"]] for i in (300, 301)}
+    assert added == {300: ["4111111111111111", "5500000000000004"], 301: []}
+
+
 @pytest.mark.parametrize("folder", ["small_dir", "odd_dir"])
 def test_whole_tables(spark, folder, request):
     folder = request.getfixturevalue(folder)
