@@ -88,43 +88,91 @@ class TermCounter:
             yield from np.split(pairs, np.searchsorted(keys, np.arange(1, part.last - part.first) * width))
 
 
+def small(values: np.ndarray) -> np.ndarray:
+    """Whole numbers from 0 on, in the smallest type that holds them."""
+    return values.astype(np.min_scalar_type(int(values.max(initial=0))))
+
+
 class ExampleIndex:
     """The vectors of all examples by term: ``terms`` are the sorted hashes of
-    the vocabulary, ``examples`` rows of id, mark and ``(place, count)`` pairs."""
+    the vocabulary, ``examples`` rows of id, mark and ``(place, count)`` pairs.
+
+    Counts are kept in place of weights, which take four times as much: every
+    worker gets a copy of the index, and works its weights out once.
+    """
 
     def __init__(self, terms: np.ndarray, examples: Sequence[tuple[int, int, Any]]):
         self.terms, self.ids = terms, np.array([e[0] for e in examples], np.int64)
         self.toxic = np.array([e[1] for e in examples], np.float64)
         vectors = [np.asarray(e[2], np.int32).reshape(-1, 2) for e in examples]
-        n, n_toxic = len(vectors), self.toxic.sum()
-        # The last weight is that of a term which no example has.
+        # The last place is that of a term which no example has.
         having, toxic = np.zeros((2, len(terms) + 1), np.int64)
         for pairs, mark in zip(vectors, self.toxic):
             having[pairs[:, 0]] += 1
             toxic[pairs[:, 0]] += mark > 0
-        share, other = (toxic + 1) / (n_toxic + 2), (having - toxic + 1) / (n - n_toxic + 2)
-        self.weights = (np.log((n + 1) / (having + 1)) + 1) * share / other
-        frequent = np.argsort(-having[:-1], kind="stable")[:BLOCK]
-        self.column = np.full(len(terms) + 1, -1, np.int32)
-        self.column[frequent] = np.arange(len(frequent))
-        self.dense = np.zeros((len(frequent), n))
-        self.edges = np.append(0, np.cumsum(np.where(self.column[:-1] < 0, having[:-1], 0)))
-        self.examples, self.values = np.zeros(self.edges[-1], np.int32), np.zeros(self.edges[-1], np.float32)
+        self.having, self.having_toxic = small(having), small(toxic)
+        self.levels = np.unique(np.concatenate([np.zeros(1, np.int32), *(np.unique(p[:, 1]) for p in vectors)]))
+        column, edges = self._layout()
+        kind = np.min_scalar_type(len(self.levels))
+        self.dense_counts = np.zeros((column.max(initial=-1) + 1, len(vectors)), kind)
+        self.examples, self.counts = np.zeros(edges[-1], np.min_scalar_type(len(vectors))), np.zeros(edges[-1], kind)
         # Postings are filled in place: sorting them would take several times their memory.
-        free = self.edges.copy()
+        free = edges.copy()
         for example, pairs in enumerate(vectors):
-            term, weight = self.weigh(pairs)
-            column, weight = self.column[term], weight.astype(np.float32)
-            self.dense[column[column >= 0], example] = weight[column >= 0]
-            own = term[column < 0]
-            self.examples[free[own]], self.values[free[own]] = example, weight[column < 0]
-            free[own] += 1
+            own, level = column[pairs[:, 0]], np.searchsorted(self.levels, pairs[:, 1])
+            self.dense_counts[own[own >= 0], example] = level[own >= 0]
+            term = pairs[own < 0, 0]
+            self.examples[free[term]], self.counts[free[term]] = example, level[own < 0]
+            free[term] += 1
+        self.lengths = np.array([self._length(pairs) for pairs in vectors])
+
+    def _layout(self) -> tuple[np.ndarray, np.ndarray]:
+        """The dense column of each term (-1: none), and where the postings of
+        the others start."""
+        having = self.having.astype(np.int64)
+        frequent = np.argsort(-having[:-1], kind="stable")[:BLOCK]
+        column = np.full(len(having), -1, np.int32)
+        column[frequent] = np.arange(len(frequent))
+        return column, np.append(0, np.cumsum(np.where(column[:-1] < 0, having[:-1], 0)))
+
+    def __getstate__(self) -> dict[str, Any]:
+        return {k: v for k, v in self.__dict__.items() if k not in ("weights", "column", "edges", "dense", "values")}
+
+    def __getattr__(self, name: str) -> np.ndarray:
+        """Weights and what follows from them, worked out when first used."""
+        if name == "weights":
+            n, n_toxic = len(self.ids), self.toxic.sum()
+            having, toxic = self.having.astype(np.int64), self.having_toxic.astype(np.int64)
+            share, other = (toxic + 1) / (n_toxic + 2), (having - toxic + 1) / (n - n_toxic + 2)
+            self.weights = (np.log((n + 1) / (having + 1)) + 1) * share / other
+        elif name in ("column", "edges"):
+            self.column, self.edges = self._layout()
+        elif name == "dense":
+            weights = self.weights[np.argsort(self.column, kind="stable")[len(self.column) - len(self.dense_counts):]]
+            dense = self._count_weights()[self.dense_counts] * weights[:, None] / self.lengths
+            self.dense = dense.astype(np.float32).astype(np.float64)  # as exact as postings are
+        elif name == "values":
+            self.values = np.zeros(len(self.counts), np.float32)
+            terms, step = np.repeat(np.arange(len(self.terms), dtype=np.int32), np.diff(self.edges)), 1 << 20
+            for part in (slice(i, i + step) for i in range(0, len(terms), step)):
+                self.values[part] = (self._count_weights()[self.counts[part]] * self.weights[terms[part]]
+                                     / self.lengths[self.examples[part]])
+        else:
+            raise AttributeError(name)
+        return self.__dict__[name]
+
+    def _count_weights(self) -> np.ndarray:
+        return np.where(self.levels > 0, 1 + np.log(np.maximum(self.levels, 1)), 0)
+
+    def _length(self, pairs: np.ndarray) -> float:
+        weight = (1 + np.log(pairs[:, 1])) * self.weights[np.minimum(pairs[:, 0], len(self.terms))]
+        return float(np.sqrt(weight @ weight)) or 1.0
 
     def weigh(self, pairs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The terms of a text and its unit TF-IDF vector."""
         term = np.minimum(pairs[:, 0], len(self.terms))
         weight = (1 + np.log(pairs[:, 1])) * self.weights[term]
-        return term, weight / (np.sqrt(weight @ weight) or 1)
+        return term, weight / self._length(pairs)
 
     def cosines(self, texts: Sequence[np.ndarray]) -> np.ndarray:
         """The cosine of every text with every example."""
