@@ -3,6 +3,10 @@
 Each stage takes the session, the documents that the one before it kept, and
 the folder of tables, and returns documents with the same columns; the last
 one returns what it wrote for every document.
+
+Null and empty texts pass every filter and have no token but the last.  Rows
+that share an id but not a text are told apart; of equal rows one stays.  Other
+columns are kept, whatever their names, and an empty table gives an empty one.
 """
 
 from __future__ import annotations

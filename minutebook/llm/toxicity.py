@@ -138,6 +138,12 @@ class ExampleIndex:
     def __getstate__(self) -> dict[str, Any]:
         return {k: v for k, v in self.__dict__.items() if k not in ("weights", "column", "edges", "dense", "values")}
 
+    def __setstate__(self, state: dict[str, Any]) -> None:
+        """A worker's copy holds weights only."""
+        self.__dict__.update(state)
+        self.__dict__.update(values=self.values, dense=self.dense)
+        del self.__dict__["counts"], self.__dict__["dense_counts"]
+
     def __getattr__(self, name: str) -> np.ndarray:
         """Weights and what follows from them, worked out when first used."""
         if name == "weights":
@@ -149,14 +155,16 @@ class ExampleIndex:
             self.column, self.edges = self._layout()
         elif name == "dense":
             weights = self.weights[np.argsort(self.column, kind="stable")[len(self.column) - len(self.dense_counts):]]
-            dense = self._count_weights()[self.dense_counts] * weights[:, None] / self.lengths
-            self.dense = dense.astype(np.float32).astype(np.float64)  # as exact as postings are
+            self.dense = np.zeros(self.dense_counts.shape, np.float32)
+            for row, (counts, weight) in enumerate(zip(self.dense_counts, weights)):
+                self.dense[row] = self._count_weights()[counts] * weight / self.lengths
         elif name == "values":
-            self.values = np.zeros(len(self.counts), np.float32)
-            terms, step = np.repeat(np.arange(len(self.terms), dtype=np.int32), np.diff(self.edges)), 1 << 20
-            for part in (slice(i, i + step) for i in range(0, len(terms), step)):
-                self.values[part] = (self._count_weights()[self.counts[part]] * self.weights[terms[part]]
-                                     / self.lengths[self.examples[part]])
+            self.values, step = np.zeros(len(self.counts), np.float32), 1 << 14
+            for first in range(0, len(self.terms), step):  # some terms at a time, to bound the memory
+                edges = self.edges[first:first + step + 1]
+                part = slice(edges[0], edges[-1])
+                self.values[part] = (self._count_weights()[self.counts[part]] / self.lengths[self.examples[part]]
+                                     * np.repeat(self.weights[first:first + len(edges) - 1], np.diff(edges)))
         else:
             raise AttributeError(name)
         return self.__dict__[name]
@@ -183,7 +191,8 @@ class ExampleIndex:
             dense[row, column[column >= 0]] = weight[column >= 0]
             own = (column < 0) & (term < len(self.terms))
             rest.append((term[own], weight[own]))
-        out = dense @ self.dense
+        parts = (self.dense[:, first:first + 2048] for first in range(0, max(1, len(self.ids)), 2048))
+        out = np.concatenate([dense @ part.astype(np.float64) for part in parts], axis=1)
         for row, (term, weight) in enumerate(rest):
             if len(term):
                 first, last = self.edges[term], self.edges[term + 1]
