@@ -22,6 +22,7 @@ from minutebook.operators import reconcile as rc
 from minutebook.operators import reports as rp
 from minutebook.operators.names import match_uncatalogued_works as match_works
 from minutebook.plans import replay as rpl
+from minutebook.plans import request_log
 from minutebook.plans import sync as sy
 from minutebook.plans import timeline as tl
 from minutebook.plans.audit import load_history as load_history_of
@@ -420,6 +421,11 @@ def work_log_history(spark: SparkSession, folder: str) -> DataFrame:
     return tl.work_log_history(tl.build_timeline(Tables(spark, folder)))
 
 
+def replay_request_log(spark: SparkSession, folder: str) -> DataFrame:
+    """What every logged page request showed at its time."""
+    return request_log.replay_request_log(Tables(spark, folder))
+
+
 def load_history(spark: SparkSession, folder: str) -> DataFrame:
     """Every load of a store after a replay of all exports."""
     t = Tables(spark, folder)

@@ -63,6 +63,7 @@ class Shop:
         for name in ("work_log_rows", "catalog_rows"):
             for r in rows(name):
                 cells[r["file_id"]].append(r)
+        self.requests = sorted(rows("page_requests"), key=lambda r: (r["requested_at"], r["request_id"]))
         self.names = {r["name"] for r in rows("catalog_rows")}
         files = defaultdict(list)
         for f in rows("export_files"):
@@ -73,7 +74,7 @@ class Shop:
         files = sorted(files, key=lambda f: (f["landed_at"], f["file_id"]))
         periods = [m for f in files if (m := PERIOD.fullmatch(f["file_name"]))]
         export = {"export_id": files[0]["export_id"], "kind": files[0]["kind"], "rows": [],
-                  "exported_at": max(f["exported_at"] for f in files),
+                  "exported_at": max(f["exported_at"] for f in files), "landed_at": max(f["landed_at"] for f in files),
                   "period": f"{periods[0][1]}-{periods[0][2]}" if periods and files[0]["kind"] == "work_log" else None}
         export["month"] = export["period"] and f"{export['period'][3:]}-{export['period'][:2]}"
         valid = export["month"] is not None

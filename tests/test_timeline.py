@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import datetime as dt
+import json
+import re
 from collections import Counter, defaultdict
 
 import pytest
@@ -129,6 +131,48 @@ def test_load_history(spark, folder, shop):
     assert all(r["loaded_at"] is not None for r in found)
 
 
+def answered(shop):
+    """``request_id, engineer, total_minutes, last_work_at``, one request after another."""
+    ledger, catalog, loaded = shop.ledger, shop.catalog, set()
+    for r in shop.requests:
+        at, choice, start, end = r["requested_at"], r["date_choice"], r["start_date"], r["end_date"]
+        if r["route"] == "/update_reports":
+            choice = None
+            try:
+                action = json.loads(r["json_body"])["action"]
+            except (TypeError, KeyError, ValueError):
+                action = None
+            kind = {"report": "work_log", "work-list": "catalog"}.get(action) if isinstance(action, str) else None
+            offers = [e for e in shop.exports if e["kind"] == kind and e["landed_at"] <= at and e["month"] in (None, f"{at:%Y-%m}")
+                      and (e["month"] or kind == "catalog")]
+            if offers and offers[-1]["valid"] and offers[-1]["export_id"] not in loaded:
+                loaded.add(offers[-1]["export_id"])
+                if kind == "catalog":
+                    catalog = {**catalog, **model.upserts(offers[-1]["rows"])[0]}
+                else:
+                    ledger = model.inserted(model.without_vanished(ledger, offers[-1]), offers[-1]["rows"])
+        elif r["route"] != "/":
+            continue
+        days = []
+        for text in (start, end) if choice == "custom" and start and end else ():
+            try:
+                days.append(dt.date(*map(int, text.split("-"))) if re.fullmatch(r"\d{4}-\d{1,2}-\d{1,2}", text) else None)
+            except ValueError:
+                days.append(None)
+        lines = [s for s in ledger if (None not in days and days[0] <= s[0].date() <= days[1] if days
+                                       else f"{s[0]:%Y-%m}" == f"{at:%Y-%m}")]
+        sums = defaultdict(list)
+        for s in lines:
+            if s[3] in catalog:
+                sums[s[1]].append(s[4] * catalog[s[3]])
+        last = max((s[0] for s in ledger), default=None)
+        yield from [(r["request_id"], e, model.rounded(v), last) for e, v in sums.items()] or [(r["request_id"], None, None, last)]
+
+
+def test_replay_request_log(spark, folder, shop):
+    assert rows(jobs.replay_request_log(spark, folder)) == Counter(answered(shop))
+
+
 def expected_matches(ledger, catalog: dict, names) -> Counter:
     services: dict = {}
     for work in sorted(catalog, key=lambda w: w.encode(), reverse=True):
