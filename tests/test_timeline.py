@@ -133,7 +133,7 @@ def test_load_history(spark, folder, shop):
 
 def answered(shop):
     """``request_id, engineer, total_minutes, last_work_at``, one request after another."""
-    ledger, catalog, loaded = shop.ledger, shop.catalog, set()
+    ledger, catalog, loaded, seen = shop.ledger, shop.catalog, set(), {}
     for r in shop.requests:
         at, choice, start, end = r["requested_at"], r["date_choice"], r["start_date"], r["end_date"]
         if r["route"] == "/update_reports":
@@ -159,14 +159,16 @@ def answered(shop):
                 days.append(dt.date(*map(int, text.split("-"))) if re.fullmatch(r"\d{4}-\d{1,2}-\d{1,2}", text) else None)
             except ValueError:
                 days.append(None)
-        lines = [s for s in ledger if (None not in days and days[0] <= s[0].date() <= days[1] if days
-                                       else f"{s[0]:%Y-%m}" == f"{at:%Y-%m}")]
-        sums = defaultdict(list)
-        for s in lines:
-            if s[3] in catalog:
-                sums[s[1]].append(s[4] * catalog[s[3]])
-        last = max((s[0] for s in ledger), default=None)
-        yield from [(r["request_id"], e, model.rounded(v), last) for e, v in sums.items()] or [(r["request_id"], None, None, last)]
+        key = len(loaded), tuple(days) or f"{at:%Y-%m}"
+        if key not in seen:  # the same question about the same tables
+            sums = defaultdict(list)
+            for s in ledger:
+                asked = None not in days and days[0] <= s[0].date() <= days[1] if days else f"{s[0]:%Y-%m}" == key[1]
+                if asked and s[3] in catalog:
+                    sums[s[1]].append(s[4] * catalog[s[3]])
+            last = max((s[0] for s in ledger), default=None)
+            seen[key] = [(e, model.rounded(v), last) for e, v in sums.items()] or [(None, None, last)]
+        yield from ((r["request_id"], *row) for row in seen[key])
 
 
 def test_replay_request_log(spark, folder, shop):
