@@ -12,6 +12,7 @@ more weight.
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
+from itertools import batched
 from typing import Any
 
 import numpy as np
@@ -68,7 +69,7 @@ class TermCounter:
         self.hasher, self.size = textops.SpanHasher(textops.LOWER_VALUES), len(terms)
         self.terms = np.append(terms, np.uint64(2**64 - 1))
         starts = np.arange(1 << BUCKET_BITS, dtype=np.uint64) << np.uint64(64 - BUCKET_BITS)
-        self.buckets = np.searchsorted(terms, starts)
+        self.buckets = np.searchsorted(terms, starts).astype(np.int32)
         self.deepest = int(np.diff(np.append(self.buckets, len(terms))).max())
 
     def places(self, hashes: np.ndarray) -> np.ndarray:
@@ -271,7 +272,8 @@ def score_work(index: ExampleIndex) -> TextWork:
     counter = TermCounter(index.terms)
 
     def work(texts: pa.Array) -> list[pa.Array]:
-        found = list(index.score_all(list(counter.count(texts))))
+        # A whole column's terms would take more memory than the index.
+        found = [x for own in batched(counter.count(texts), TEXTS) for x in index.score_all(own)]
         near = pa.struct([("doc_id", pa.int64()), ("similarity", pa.float64()), ("toxic", pa.float64())])
         return [pa.array([s for s, _ in found], pa.float64()), pa.array([e for _, e in found], pa.list_(near))]
 
