@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import tracemalloc
 
 import numpy as np
 import pyarrow as pa
@@ -60,3 +61,18 @@ def test_vectors_that_are_not_finite_take_no_part(spark, tmp_path):
 def test_odd_table_runs(spark, odd_dir):
     ranks = [r["rank"] for r in queries.closest_vectors(spark, odd_dir).collect()]
     assert ranks and set(ranks) <= {1, 2, 3, 4, 5}
+
+
+def test_memory_where_no_pair_can_be_dropped_early():
+    pick = np.random.default_rng(5)
+    vectors = pick.integers(-99, 100, (3000, 64)).astype(float)
+    ids, own = np.arange(2000), pa.array(list(vectors[2000:]), pa.list_(pa.float64()))
+    block = inner_products.Queries(ids, vectors[:2000], np.eye(64), np.full(2000, -np.inf))
+    run = inner_products.search(block, 5)
+    tracemalloc.start()
+    found = next(run([pa.RecordBatch.from_arrays([pa.array(np.arange(2000, 3000)), own], ["vec_id", "vector"])]))
+    most = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    want = -np.sort(-(vectors[:2000] @ vectors[2000:].T), axis=1)[:, :5]
+    assert found.column("score").to_pylist() == want.ravel().tolist()
+    assert most < 250e6
