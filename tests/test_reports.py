@@ -4,8 +4,11 @@ from __future__ import annotations
 
 import datetime as dt
 import random
+import re
+from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
 from minutebook.operators import reports as rp
 
@@ -172,3 +175,13 @@ def test_one_huge_quantity_does_not_stop_a_report(spark):
     joined = spark.createDataFrame(rows, "engineer string, quantity double, minutes double")
     found = {r["engineer"]: r["total_minutes"] for r in rp.minutes_by_engineer(joined).collect()}
     assert found == {"a": 2e30, "b": 0.313}
+
+
+def test_requests_for_the_same_days_are_answered_once(spark):
+    day = dt.date(2025, 1, 5)
+    prefix = spark.createDataFrame([("Ira", day, Decimal(90), 2)], "engineer string, day date, cum decimal(38,10), cnt bigint")
+    prefix = prefix.withColumn("huge", F.expr("cast(array() AS array<struct<day: date, huge: double>>)"))
+    bounds = spark.createDataFrame([(i, day, day) for i in (1, 2, 2)], "request_id bigint, lo date, hi date")
+    found = rp.answer_requests(bounds, prefix)
+    assert sorted(map(tuple, found.collect())) == [(1, "Ira", 90.0), (2, "Ira", 90.0), (2, "Ira", 90.0)]
+    assert re.search(r"Aggregate \[before#\d+, hi_c#\d+\]", found._jdf.queryExecution().optimizedPlan().toString())
