@@ -22,8 +22,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from minutebook.functions.timeparse import month_key, period_of_file_name
-from minutebook.operators.history import held_after, line_history, staged_copies
-from minutebook.operators.normalize import catalog_seq, filter_required, stage_snapshot
+from minutebook.operators.history import held_after, line_history
+from minutebook.operators.normalize import catalog_seq, filter_required, stage_exports, stage_snapshot
 from minutebook.operators.reconcile import (
     catalog_updates_by_export,
     fold_catalog,
@@ -85,17 +85,6 @@ def replay_plan(files: DataFrame, work_rows: DataFrame, catalog_rows: DataFrame)
                     .alias("months")))
 
 
-def stage_series(store: Store, files: DataFrame, work_rows: DataFrame, series: DataFrame) -> DataFrame:
-    """The rows of the work-log exports in ``series`` (``export_id``, ``step``),
-    staged in one pass and written to the store."""
-    path = store.staging_dir(f"series-{uuid.uuid4().hex[:12]}")
-    listing = files.join(series, "export_id", "left_semi")
-    rows = work_rows.join(listing.select("file_id"), "file_id", "left_semi")
-    staged = stage_snapshot(listing, rows, keep_export_id=True).join(series.select("export_id", "step"), "export_id")
-    staged_copies(staged).write.parquet(path)
-    return store.spark.read.parquet(path)
-
-
 def apply_work_log_exports(store: Store, files: DataFrame, work_rows: DataFrame, pending: list,
                            null_keys: str = "distinct", reports_path: str | None = None) -> list[tuple[int, str]]:
     """Apply the listed exports (rows of :func:`export_summary`) to the stored
@@ -130,16 +119,16 @@ def apply_work_log_exports(store: Store, files: DataFrame, work_rows: DataFrame,
     done = [(i, "applied" if valid(i, r["period"]) else "skipped") for i, r in zip(ids, listed) if i in new]
     log = [{"export_id": i, "kind": KIND_WORK_LOG, "status": status, "n_files": new[i]["n_files"],
             "detail": f"{new[i]['n_offences']} offences" if status == "skipped" else ""} for i, status in done]
-    copies = stage_series(store, files, work_rows, series)
+    staged = stage_exports(files, work_rows, series)
     fresh = series.where("new")
     # Calendar months, however many rows there are.
-    months = sorted({r[0] for r in filter_required(copies.join(fresh.select("step"), "step", "left_semi"))
+    months = sorted({r[0] for r in filter_required(staged.join(F.broadcast(fresh.select("step")), "step", "left_semi"))
                      .select(month_key("worked_at")).distinct().collect()} | {s[2] for s in steps if s[4] and s[2]})
     store.complete_publishing()
     store.keep_before_exports(months)
     stored = store.before_exports(months) if late else store.ledger_months(months).select(*LEDGER_COLUMNS)
     loads = series.where("valid")
-    own = copies.join(loads.select("step"), "step", "left_semi").where(month_key("worked_at").isin(months))
+    own = staged.join(F.broadcast(loads.select("step")), "step", "left_semi").where(month_key("worked_at").isin(months))
     history = line_history(stored, own, loads.select("step", "month"), null_keys)
     if reports_path:
         path = store.staging_dir(f"history-{uuid.uuid4().hex[:12]}")
@@ -160,7 +149,7 @@ def reports_after_loads(history: DataFrame, catalog: DataFrame, loads: DataFrame
     """The current-month report after each load (``export_id``, ``step``,
     ``month``): ``export_id, as_of, engineer, total_minutes``."""
     lines = join_standard_time(history.withColumn("month", month_key("worked_at")), catalog)
-    held = (lines.join(loads, "month").where("since <= step AND (until IS NULL OR until > step)")
+    held = (lines.join(F.broadcast(loads), "month").where("since <= step AND (until IS NULL OR until > step)")
             .withColumn("copy", F.explode(F.sequence(F.lit(1).cast("bigint"), "n"))))
     return (minutes_by_engineer(held, "export_id", "month")
             .select("export_id", F.to_date(F.concat("month", F.lit("-01"))).alias("as_of"), "engineer", "total_minutes"))
