@@ -116,3 +116,28 @@ def test_rows_that_repeat_an_id(spark, monkeypatch, slots):
 def test_empty_table(spark):
     assert near_copies.near_copy_components(empty(spark)).count() == 0
     assert near_copies.keep_one_of_each(empty(spark)).count() == 0
+
+
+def test_a_common_phrase_joins_no_family(spark):
+    """Made-up texts with one phrase in all of them, and a near copy of each third one."""
+    phrase = "this very phrase stands in all of them".split()
+    texts = [phrase + words(6, 700 + i) for i in range(300)]
+    texts += [[*text, "more"] for text in texts[::3]]
+    rows = documents(spark, [" ".join(text) for text in texts])
+    sets = near_copies.describe_sets(rows, 4, 85)
+    sizes = [r["count"] for r in near_copies.families(sets, 85).groupBy("family").count().collect()]
+    assert len(sizes) >= 100 and max(sizes) <= 20
+    assert found(near_copies.near_copy_components(rows, 4, 85)) == expected(
+        [(i, " ".join(text)) for i, text in enumerate(texts)], 4, 85)
+
+
+def test_keys_that_span_batches(spark):
+    texts = copies_of_all_sizes()
+    rows = documents(spark, texts)
+    batch = spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch")
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "3")
+    try:
+        result = found(near_copies.near_copy_components(rows, 5, 80))
+    finally:
+        spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", batch)
+    assert result == expected(list(enumerate(texts)), 5, 80)
