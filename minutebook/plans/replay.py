@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from minutebook.functions.timeparse import month_key, period_of_file_name
-from minutebook.operators.history import held_after, line_history
+from minutebook.operators.history import frequent_names, held_after, line_history
 from minutebook.operators.normalize import catalog_seq, filter_required, stage_exports, stage_snapshot
 from minutebook.operators.reconcile import (
     catalog_updates_by_export,
@@ -129,7 +129,8 @@ def apply_work_log_exports(store: Store, files: DataFrame, work_rows: DataFrame,
     stored = store.before_exports(months) if late else store.ledger_months(months).select(*LEDGER_COLUMNS)
     loads = series.where("valid")
     own = staged.join(F.broadcast(loads.select("step")), "step", "left_semi").where(month_key("worked_at").isin(months))
-    history = line_history(stored, own, loads.select("step", "month"), null_keys)
+    history = line_history(stored, own, loads.select("step", "month"), null_keys,
+                           frequent_names(staged.select("engineer", "work")))
     if reports_path:
         path = store.staging_dir(f"history-{uuid.uuid4().hex[:12]}")
         history.write.parquet(path)
