@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import tracemalloc
+
+import numpy as np
 import pytest
 from conftest import data_dir
 from corpora import documents, empty, odd_texts, read_rows
@@ -42,6 +45,20 @@ def test_blocks_are_skipped_without_loss(monkeypatch):
     assert [blocks.score(counts)[0] for _, _, counts in examples] == pytest.approx(scores)
 
 
+def test_term_table_is_built_in_little_memory():
+    """Workers build their tables at the same time, so none may need a multiple of what it keeps."""
+    terms = np.unique(np.random.default_rng(1).integers(0, 2**64 - 1, 200_000, np.uint64, endpoint=True))
+    tracemalloc.start()
+    try:
+        counter = toxicity.TermCounter(terms)
+        kept, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert peak < 1.5 * kept
+    assert counter.places(terms).tolist() == list(range(len(terms)))
+    assert (counter.places(terms[:-1] + np.uint64(1)) >= len(terms)).all()
+
+
 def test_odd_texts(spark):
     frame = documents(spark, odd_texts())
     labels = spark.createDataFrame([(i, i % 2) for i in range(8)] + [(3, None)], "doc_id long, toxic int")

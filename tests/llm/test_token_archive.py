@@ -9,7 +9,7 @@ import pytest
 from corpora import documents, empty, odd_texts, read_rows
 from tokenizers import Tokenizer
 
-from minutebook.llm import token_archive
+from minutebook.llm import encoding, token_archive
 
 
 def expected(rows) -> list[tuple[int, int, int, int]]:
@@ -28,6 +28,13 @@ def test_odd_texts(spark):
     assert sorted(map(tuple, result.collect())) == expected(list(enumerate(texts)))
 
 
+def test_encoder_remembers_chunks_in_little_memory():
+    """Idle workers keep this table too: 25 bytes for each of its places."""
+    with open(token_archive.default_tokenizer(), encoding="utf-8") as file:
+        own = encoding.Encoder(file.read())
+    assert own.names.nbytes + own.counts.nbytes + own.ids.nbytes <= 25 << encoding.TABLE_BITS
+
+
 @pytest.mark.parametrize("folder", ["small_dir", "odd_dir"])
 def test_whole_tables(spark, folder, request):
     folder = request.getfixturevalue(folder)
